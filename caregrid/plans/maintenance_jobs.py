@@ -91,3 +91,19 @@ def to_wire_payload(spark: SparkSession, root: str) -> DataFrame:
     the fields each change sets (explicit nulls kept)."""
     parsed = M.parse_changes(_changes(spark, root)).filter(F.col("parse_ok") & (F.col("op") == "upsert"))
     return parsed.select("change_id", "entity", "target_id", M.to_wire_payload(parsed).alias("payload"))
+
+
+def stream_directory_changes(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:
+    """Land the change feed as a stream (exactly once per change, surviving
+    restarts through the checkpoint) and apply it once drained; writes the new
+    tables and the quarantine, and returns the per-entity summary."""
+    from caregrid.sources.tables import stream_table
+    from caregrid.streaming import changes_stream as S
+    out = outputs or RunOutputs(spark, "stream_directory_changes")
+    source = stream_table(spark, root, "directory_changes", max_files_per_trigger=1)
+    S.run_change_stream(spark, source, f"{out.root}/log", f"{out.root}/checkpoint")
+    result = S.apply_landed(spark, load_directory(spark, root), f"{out.root}/log")
+    for name in ("orgs", "campuses", "programs", "links", "rejected", "summary"):
+        key = {"orgs": "org", "campuses": "campus", "programs": "program"}.get(name, name)
+        out.write(name, result[key])
+    return out.read("summary").select("entity", "id", "slug", "name", "last_seq")

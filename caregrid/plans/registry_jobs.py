@@ -116,3 +116,15 @@ def registry_prospects_with_ids(spark: SparkSession, root: str) -> DataFrame:
     """Bulk-ingest prospects with ids, without writing side outputs."""
     chosen = R.csv_prospects(read_registry_rows(spark, root))["chosen"]
     return with_sequential_ids(chosen, [F.col("npi_number")]).select(*R.PROSPECT_FIELDS)
+
+
+def ingest_registry_stream(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:
+    """Ingest registry rows as a file stream; the prospect table after the
+    stream drains equals a batch ingest of every row seen."""
+    from caregrid.sources.tables import REGISTRY_ROWS, stream_table
+    from caregrid.streaming import registry_stream as S
+    out = outputs or RunOutputs(spark, "ingest_registry_stream")
+    source = stream_table(spark, root, "registry_rows", schema=REGISTRY_ROWS, max_files_per_trigger=1)
+    S.run_ingest_stream(spark, source, f"{out.root}/prospects", f"{out.root}/rejected", f"{out.root}/checkpoint")
+    return S.current_prospects(spark, f"{out.root}/prospects").select(
+        "npi_number", "organization_name", "phone", "last_updated")

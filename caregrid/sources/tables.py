@@ -101,3 +101,26 @@ def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
     row is read."""
     df = read_registry_csv(spark, path)
     return check_columns(df, SEED_COLUMNS, "seed list")
+
+
+def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """One table of a table folder as a file stream: new files of the table
+    that land in the folder are picked up as they arrive. The folder is
+    watched with a glob filter, so a table stored as a single file works too."""
+    path = table_path(root, name)
+    schema = schema or spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
