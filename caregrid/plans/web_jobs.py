@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrid.functions.columns import site_origin as origin_of
+from caregrid.operators import extract as E
 from caregrid.operators import prospects as P
 from caregrid.operators import registry as R
 from caregrid.operators import web as W
@@ -125,3 +126,62 @@ def prospects_awaiting_enrichment(spark: SparkSession, root: str) -> DataFrame:
     prospects = R.csv_prospects(read_registry_rows(spark, root))["chosen"]
     orgs = read_table(spark, root, "directory_orgs").filter(F.col("npi_number").isNotNull())
     return P.awaiting_enrichment(prospects, orgs, passed_sites(spark, root))
+
+
+# ---------------------------------------------------------------- extraction
+
+def bucket_pages(spark: SparkSession, root: str) -> DataFrame:
+    """attach_pages rows that carry a page, the input of every extractor."""
+    return attach_pages(spark, root).filter("has_page")
+
+
+def pages_to_markdown(spark: SparkSession, root: str) -> DataFrame:
+    """Markdown of every fetched HTML page (latest usable fetch per URL)."""
+    pages = (_latest(spark, root).filter(F.col("ok") & F.lower(F.coalesce("content_type", F.lit(""))).contains("html"))
+             .select("url", "body"))
+    return E.pages_to_markdown(pages)
+
+
+def extract_program_features(spark: SparkSession, root: str) -> DataFrame:
+    """Care features each provider's program pages mention."""
+    pages = bucket_pages(spark, root).filter(F.col("bucket") == "PROGRAMS_CARE")
+    return E.extract_program_features(pages, read_table(spark, root, "vocab_terms"))
+
+
+def extract_payers(spark: SparkSession, root: str) -> DataFrame:
+    """Insurers each provider's admissions and financial pages name."""
+    pages = bucket_pages(spark, root).filter(F.col("bucket") == "ADMISSIONS_FINANCIAL")
+    return E.extract_payers(pages, read_table(spark, root, "vocab_terms"))
+
+
+def extract_org_info(spark: SparkSession, root: str) -> DataFrame:
+    """One organisation profile per provider from its organisation pages."""
+    return E.extract_org_info(bucket_pages(spark, root).filter(F.col("bucket") == "ORG_INFO"))
+
+
+def extract_campuses(spark: SparkSession, root: str) -> DataFrame:
+    """One record per distinct location of a provider from its location pages."""
+    return E.extract_campuses(bucket_pages(spark, root).filter(F.col("bucket") == "LOCATIONS_FACILITIES"))
+
+
+def _enrichment(spark: SparkSession, root: str, out: RunOutputs) -> DataFrame:
+    out.write("pages", bucket_pages(spark, root))
+    pages = out.read("pages")
+    terms = read_table(spark, root, "vocab_terms")
+    return E.assemble_enrichment(
+        pages.select("npi"),
+        E.extract_org_info(pages.filter(F.col("bucket") == "ORG_INFO")),
+        E.extract_campuses(pages.filter(F.col("bucket") == "LOCATIONS_FACILITIES")),
+        E.extract_program_features(pages.filter(F.col("bucket") == "PROGRAMS_CARE"), terms),
+        E.extract_payers(pages.filter(F.col("bucket") == "ADMISSIONS_FINANCIAL"), terms))
+
+
+def assemble_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """One enrichment document per confirmed NPI: profile, campuses,
+    features and payers."""
+    return _enrichment(spark, root, RunOutputs(spark, "assemble_enrichment"))
+
+
+def enrichment_to_org(spark: SparkSession, root: str) -> DataFrame:
+    """Enrichment documents reshaped into nested organisation create input."""
+    return E.enrichment_to_org(_enrichment(spark, root, RunOutputs(spark, "enrichment_to_org")))
