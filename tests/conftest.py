@@ -1,13 +1,16 @@
-"""Shared fixtures: one local session for the whole test run, with its
-checkpoint folder in a fresh temporary directory, and the table folders."""
+"""Shared fixtures: one local session for the whole run, with its checkpoint
+folder in a fresh temporary directory, and the table folders."""
 
 import os
+import sys
 import tempfile
 
 import pytest
 
 from caregrid.session import build_session
 
+sys.path.insert(0, os.path.dirname(__file__))
+
 
 @pytest.fixture(scope="session")
 def spark():
