@@ -490,3 +490,49 @@ def apply_changes(d: Directory, changes: DataFrame) -> dict[str, DataFrame]:
     for ent in tables:
         out[ent] = out[ent].drop("last_seq")
     return out
+
+
+def create_nested(d: Directory, changes: DataFrame) -> dict[str, DataFrame]:
+    """Split nested create documents (upserts without a target) into flat
+    rows: ``entities`` (entity, id, parent id, name, slug and the scalar
+    fields), ``links`` (amenity connections, resolved to term ids) and
+    ``rejected`` (documents that do not parse, hold non-whole integers, lack
+    the fields a create needs or reference something unknown). Ids derive
+    from the natural key, as in ``apply_changes``."""
+    parsed = parse_changes(changes).filter(F.col("target_id").isNull() & (F.col("op") == "upsert"))
+    refs = resolve_refs(reference_items(parsed.filter("parse_ok")), d)
+    unresolved = refs.filter(~F.col("resolved")).select("change_id").distinct().withColumn("_bad", F.lit(True))
+    single = refs.filter(F.col("field") != "amenities").groupBy("change_id").pivot(
+        "field", list(REFERENCE_FIELDS)).agg(F.first("resolved_id"))
+    docs = (parsed.join(unresolved, "change_id", "left").join(
+        single.select("change_id", *[F.col(w).alias(f"_ref_{w}") for w in REFERENCE_FIELDS]), "change_id", "left"))
+    missing = F.lit(False)
+    for ent, req in CREATE_REQUIRED.items():
+        lacks = F.lit(False)
+        for field in req:
+            lacks = lacks | (F.col(f"_ref_{field}").isNull() if field in REFERENCE_FIELDS
+                             else _typed(field, "string").isNull())
+        missing = missing | ((F.col("entity") == ent) & lacks)
+    reason = (F.when(~F.col("parse_ok"), F.lit("bad_json"))
+              .when(non_whole_fields(docs), F.lit("non_whole_number"))
+              .when(F.col("_bad"), F.lit("unresolved_reference"))
+              .when(missing, F.lit("missing_create_fields")))
+    docs = docs.withColumn("reason", reason)
+    good = docs.filter(F.col("reason").isNull())
+    key = F.when(F.col("entity") == "program", F.concat_ws("|", "_ref_campus", _typed("name", "string"))) \
+        .otherwise(_typed("slug", "string"))
+    prefix = F.element_at(F.create_map(*[x for k, v in ID_PREFIX.items() for x in (F.lit(k), F.lit(v))]), F.col("entity"))
+    new_id = F.concat(prefix, F.lit("_n"), F.substring(F.sha2(F.concat_ws("|", "entity", key), 256), 1, 12))
+    parent = F.when(F.col("entity") == "campus", F.col("_ref_rehabOrg")).when(F.col("entity") == "program",
+                                                                              F.col("_ref_campus"))
+    entities = good.select("change_id", "entity", new_id.alias("id"), parent.alias("parent_id"),
+                           *[_typed(w, t).alias(c) for w, (c, t) in WIRE_FIELDS.items()],
+                           F.col("_ref_levelOfCare").cast("bigint").alias("level_of_care_id"),
+                           F.col("_ref_primaryEnvironment").cast("bigint").alias("primary_environment_id"))
+    links = (good.select("change_id", "entity", new_id.alias("owner_id"))
+             .join(refs.filter((F.col("field") == "amenities") & F.col("resolved"))
+                   .select("change_id", F.col("resolved_id").cast("bigint").alias("term_id")), "change_id")
+             .select("change_id", F.col("entity").alias("owner_type"), "owner_id", F.lit("amenity").alias("kind"),
+                     "term_id").distinct())
+    rejected = docs.filter(F.col("reason").isNotNull()).select("change_id", "entity", "doc", "reason")
+    return {"entities": entities, "links": links, "rejected": rejected}

@@ -107,3 +107,20 @@ def stream_directory_changes(spark: SparkSession, root: str, outputs: RunOutputs
         key = {"orgs": "org", "campuses": "campus", "programs": "program"}.get(name, name)
         out.write(name, result[key])
     return out.read("summary").select("entity", "id", "slug", "name", "last_seq")
+
+
+def create_nested(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:
+    """Create documents of the change feed split into entity and link rows;
+    rejects are written aside. Returns entities and links as one long table
+    (``row_type`` entity or link)."""
+    result = M.create_nested(load_directory(spark, root), _changes(spark, root))
+    out = outputs or RunOutputs(spark, "create_nested")
+    out.write("rejected", result["rejected"])
+    ents = result["entities"].select(F.lit("entity").alias("row_type"), "change_id", "entity", "id", "parent_id",
+                                     "name", "slug", F.lit(None).cast("string").alias("kind"),
+                                     F.lit(None).cast("bigint").alias("term_id"))
+    links = result["links"].select(F.lit("link").alias("row_type"), "change_id", F.col("owner_type").alias("entity"),
+                                   F.col("owner_id").alias("id"), F.lit(None).cast("string").alias("parent_id"),
+                                   F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("slug"),
+                                   "kind", "term_id")
+    return ents.unionByName(links)

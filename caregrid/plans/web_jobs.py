@@ -185,3 +185,59 @@ def assemble_enrichment(spark: SparkSession, root: str) -> DataFrame:
 def enrichment_to_org(spark: SparkSession, root: str) -> DataFrame:
     """Enrichment documents reshaped into nested organisation create input."""
     return E.enrichment_to_org(_enrichment(spark, root, RunOutputs(spark, "enrichment_to_org")))
+
+
+def content_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Latest usable HTML fetch of every URL."""
+    return (_latest(spark, root).filter(F.col("ok") & F.lower(F.coalesce("content_type", F.lit(""))).contains("html"))
+            .select("url", "body"))
+
+
+def confirm_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Official websites of bulk-ingest prospects found by linking them to
+    fetched pages, with supporting URLs and a 1-5 score."""
+    from caregrid.operators.confirm import confirm_sites as link
+    prospects = R.csv_prospects(read_registry_rows(spark, root))["chosen"]
+    return link(prospects, content_pages(spark, root))
+
+
+def enrich_providers(spark: SparkSession, root: str) -> DataFrame:
+    """Enrich every bulk-ingest prospect end to end.
+
+    Confirmation: the latest saved confirmation where one passes, else the
+    site found by linking the prospect to fetched pages. Then the sitemap is
+    resolved, its URLs bucketed, pages attached and the four extractors run.
+    Each stage (confirmation, sitemap, categories, enrichment) is saved as a
+    stage dataset where a rerun replaces an NPI's earlier output; the
+    enrichment documents are returned.
+    """
+    from caregrid.operators.confirm import confirm_sites as link
+    out = RunOutputs(spark, "enrich_providers")
+    prospects = R.csv_prospects(read_registry_rows(spark, root))["chosen"]
+    out.write("prospects", prospects)
+    prospects = out.read("prospects")
+    latest = _latest(spark, root)
+    out.write("latest", latest)
+    latest = out.read("latest")
+    saved = W.gate_confirmations(_outputs(spark, root)).filter("passed").select("npi", "official_url")
+    saved = saved.join(prospects.select(F.col("npi_number").alias("npi")), "npi", "left_semi")
+    linked = (link(prospects, latest.filter("ok").select("url", "body"))
+              .filter(F.col("official_url").isNotNull() & (F.col("confidence_score") >= 3))
+              .join(saved.select("npi"), "npi", "left_anti").select("npi", "official_url"))
+    confirmed = saved.withColumn("source", F.lit("saved")).unionByName(linked.withColumn("source", F.lit("linked")))
+    stage = out.root + "/stages"
+    write_stage(spark, stage, "confirmation", confirmed)
+    resolved = write_stage(spark, stage, "sitemap", W.resolve_sitemaps(confirmed, latest))
+    labelled = W.bucket_by_first_segment(W.sitemap_urls(resolved), W.segment_rules(spark))
+    write_stage(spark, stage, "categories", labelled)
+    pages = W.attach_pages(W.bucket_urls(labelled), resolved.select("npi"), latest).filter("has_page")
+    out.write("pages", pages)
+    pages = out.read("pages")
+    terms = read_table(spark, root, "vocab_terms")
+    doc = E.assemble_enrichment(
+        resolved.select("npi"),
+        E.extract_org_info(pages.filter(F.col("bucket") == "ORG_INFO")),
+        E.extract_campuses(pages.filter(F.col("bucket") == "LOCATIONS_FACILITIES")),
+        E.extract_program_features(pages.filter(F.col("bucket") == "PROGRAMS_CARE"), terms),
+        E.extract_payers(pages.filter(F.col("bucket") == "ADMISSIONS_FINANCIAL"), terms))
+    return write_stage(spark, stage, "enrichment", doc)
