@@ -492,12 +492,76 @@ def apply_changes(d: Directory, changes: DataFrame) -> dict[str, DataFrame]:
     return out
 
 
+# Owned content a create document may nest: wire list field -> (content type,
+# item fields as (wire name, column, type)). Items of reviews, stories and
+# testimonials are objects; media are URL strings or profile objects.
+OWNED_CONTENT = {
+    "reviews": ("review", (("title", "title", "string"), ("body", "body", "string"),
+                           ("rating", "rating", "int"), ("reviewerName", "author", "string"),
+                           ("externalUrl", "url", "string"))),
+    "stories": ("story", (("title", "title", "string"), ("body", "body", "string"),
+                          ("slug", "label", "string"))),
+    "testimonials": ("testimonial", (("quote", "body", "string"), ("attributionName", "author", "string"),
+                                     ("source", "label", "string"))),
+    "socialMediaProfiles": ("media", (("url", "url", "string"), ("platform", "label", "string"))),
+}
+
+# Item fields that must be set, per content type (a story also needs its slug).
+OWNED_REQUIRED = {"review": ("body", "rating"), "story": ("title", "body", "label"),
+                  "testimonial": ("body",), "media": ("url", "label")}
+
+OWNED_COLUMNS = ["title", "body", "rating", "author", "url", "label"]
+
+
+def owned_content(docs: DataFrame) -> DataFrame:
+    """One row per nested review, story, testimonial or media item of each
+    document (``change_id``, ``entity``, ``_v``): content type, position in
+    its list, the item's fields and ``item_ok`` (required fields set, rating
+    1-5). Hero and gallery image URLs become media rows labelled ``hero`` and
+    ``gallery``. Every list is exploded in place, so a document's items never
+    meet another document's."""
+    parts = []
+    for wire, (ctype, fields) in OWNED_CONTENT.items():
+        items = F.try_variant_get("_v", f"$.{wire}", "array<variant>")
+        part = docs.select("change_id", "entity", F.posexplode(F.coalesce(items, F.array().cast("array<variant>")))
+                           .alias("position", "_item"))
+        cols = {c: F.lit(None).cast("int" if c == "rating" else "string") for c in OWNED_COLUMNS}
+        for name, col, typ in fields:
+            cols[col] = F.try_variant_get("_item", f"$.{name}", typ)
+        parts.append(part.select("change_id", "entity", F.lit(ctype).alias("content_type"), "position",
+                                 *[cols[c].alias(c) for c in OWNED_COLUMNS]))
+    gallery = docs.select("change_id", "entity", F.posexplode(F.coalesce(
+        F.try_variant_get("_v", "$.galleryImageUrls", "array<string>"), F.array().cast("array<string>")))
+        .alias("position", "url")).withColumn("label", F.lit("gallery"))
+    hero = (docs.select("change_id", "entity", F.lit(0).alias("position"),
+                        F.try_variant_get("_v", "$.heroImageUrl", "string").alias("url"))
+            .filter(F.col("url").isNotNull()).withColumn("label", F.lit("hero")))
+    for media in (gallery, hero):
+        parts.append(media.select("change_id", "entity", F.lit("media").alias("content_type"), "position",
+                                  *[(F.col(c) if c in ("url", "label") else
+                                     F.lit(None).cast("int" if c == "rating" else "string")).alias(c)
+                                    for c in OWNED_COLUMNS]))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    ok = F.lit(True)
+    for ctype, req in OWNED_REQUIRED.items():
+        lacks = F.lit(False)
+        for col in req:
+            lacks = lacks | F.col(col).isNull() | (strip(F.col(col).cast("string")) == "")
+        ok = ok & ~((F.col("content_type") == ctype) & lacks)
+    ok = ok & ~((F.col("content_type") == "review") & ~F.col("rating").between(1, 5))
+    return out.withColumn("item_ok", F.coalesce(ok, F.lit(False)))
+
+
 def create_nested(d: Directory, changes: DataFrame) -> dict[str, DataFrame]:
     """Split nested create documents (upserts without a target) into flat
     rows: ``entities`` (entity, id, parent id, name, slug and the scalar
-    fields), ``links`` (amenity connections, resolved to term ids) and
-    ``rejected`` (documents that do not parse, hold non-whole integers, lack
-    the fields a create needs or reference something unknown). Ids derive
+    fields), ``links`` (amenity connections, resolved to term ids),
+    ``content`` (nested reviews, stories, testimonials and media, owned by
+    the new entity) and ``rejected`` (documents that do not parse, hold
+    non-whole integers, lack the fields a create needs, reference something
+    unknown or nest an invalid item; a create is all or nothing). Ids derive
     from the natural key, as in ``apply_changes``."""
     parsed = parse_changes(changes).filter(F.col("target_id").isNull() & (F.col("op") == "upsert"))
     refs = resolve_refs(reference_items(parsed.filter("parse_ok")), d)
@@ -513,10 +577,15 @@ def create_nested(d: Directory, changes: DataFrame) -> dict[str, DataFrame]:
             lacks = lacks | (F.col(f"_ref_{field}").isNull() if field in REFERENCE_FIELDS
                              else _typed(field, "string").isNull())
         missing = missing | ((F.col("entity") == ent) & lacks)
+    content = owned_content(parsed.filter("parse_ok"))
+    bad_items = (content.filter(~F.col("item_ok")).select("change_id").distinct()
+                 .withColumn("_bad_item", F.lit(True)))
+    docs = docs.join(bad_items, "change_id", "left")
     reason = (F.when(~F.col("parse_ok"), F.lit("bad_json"))
               .when(non_whole_fields(docs), F.lit("non_whole_number"))
               .when(F.col("_bad"), F.lit("unresolved_reference"))
-              .when(missing, F.lit("missing_create_fields")))
+              .when(missing, F.lit("missing_create_fields"))
+              .when(F.col("_bad_item"), F.lit("invalid_nested_item")))
     docs = docs.withColumn("reason", reason)
     good = docs.filter(F.col("reason").isNull())
     key = F.when(F.col("entity") == "program", F.concat_ws("|", "_ref_campus", _typed("name", "string"))) \
@@ -534,5 +603,9 @@ def create_nested(d: Directory, changes: DataFrame) -> dict[str, DataFrame]:
                    .select("change_id", F.col("resolved_id").cast("bigint").alias("term_id")), "change_id")
              .select("change_id", F.col("entity").alias("owner_type"), "owner_id", F.lit("amenity").alias("kind"),
                      "term_id").distinct())
+    owned = (good.select("change_id", new_id.alias("owner_id"))
+             .join(content, "change_id")
+             .select("change_id", F.col("entity").alias("owner_type"), "owner_id", "content_type", "position",
+                     *OWNED_COLUMNS))
     rejected = docs.filter(F.col("reason").isNotNull()).select("change_id", "entity", "doc", "reason")
-    return {"entities": entities, "links": links, "rejected": rejected}
+    return {"entities": entities, "links": links, "content": owned, "rejected": rejected}

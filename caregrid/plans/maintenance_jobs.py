@@ -110,17 +110,26 @@ def stream_directory_changes(spark: SparkSession, root: str, outputs: RunOutputs
 
 
 def create_nested(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:
-    """Create documents of the change feed split into entity and link rows;
-    rejects are written aside. Returns entities and links as one long table
-    (``row_type`` entity or link)."""
+    """Create documents of the change feed split into entity, link and
+    owned-content rows; rejects are written aside. Returns all of them as one
+    long table: ``row_type`` entity, link, review, story, testimonial or
+    media, with the columns that row type fills."""
     result = M.create_nested(load_directory(spark, root), _changes(spark, root))
     out = outputs or RunOutputs(spark, "create_nested")
     out.write("rejected", result["rejected"])
+
+    def none(name, typ="string"):
+        return F.lit(None).cast(typ).alias(name)
+
+    content_cols = [none("position", "int")] + [none(c, "int" if c == "rating" else "string")
+                                                for c in M.OWNED_COLUMNS]
     ents = result["entities"].select(F.lit("entity").alias("row_type"), "change_id", "entity", "id", "parent_id",
-                                     "name", "slug", F.lit(None).cast("string").alias("kind"),
-                                     F.lit(None).cast("bigint").alias("term_id"))
+                                     "name", "slug", none("kind"), none("term_id", "bigint"), *content_cols)
     links = result["links"].select(F.lit("link").alias("row_type"), "change_id", F.col("owner_type").alias("entity"),
-                                   F.col("owner_id").alias("id"), F.lit(None).cast("string").alias("parent_id"),
-                                   F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("slug"),
-                                   "kind", "term_id")
-    return ents.unionByName(links)
+                                   F.col("owner_id").alias("id"), none("parent_id"), none("name"), none("slug"),
+                                   "kind", "term_id", *content_cols)
+    owned = result["content"].select(F.col("content_type").alias("row_type"), "change_id",
+                                     F.col("owner_type").alias("entity"), F.col("owner_id").alias("id"),
+                                     none("parent_id"), none("name"), none("slug"), none("kind"),
+                                     none("term_id", "bigint"), "position", *M.OWNED_COLUMNS)
+    return ents.unionByName(links).unionByName(owned)
