@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions.columns import site_origin, strip
-from caregrid.operators.common import first_per_key
+from caregrid.operators.common import checkpointed, first_per_key
 
 # An origin whose pages mention more prospects than this is a listing site.
 LISTING_MIN_PROSPECTS = 5
@@ -32,15 +32,18 @@ def _norm(c):
 def page_keys(pages: DataFrame) -> DataFrame:
     """Blocking keys of every page: the phone numbers and ten-digit numbers
     it shows and its normalised heading."""
-    text = F.regexp_replace("body", "<[^>]*>", " ")
-    phones = F.transform(F.regexp_extract_all(text, F.lit(r"\(?\d{3}\)?[-. ]?\d{3}[-. ]\d{4}"), 0),
+    # Tag-free text and the normalised heading are computed once per page in
+    # their own projection (Spark does not inline an expensive expression that
+    # is used twice).
+    stripped = pages.select("url", F.regexp_replace("body", "<[^>]*>", " ").alias("_text"),
+                            _norm(F.regexp_extract("body", r"(?is)<h1\b[^>]*>(.*?)</h1\s*>", 1)).alias("_head"))
+    phones = F.transform(F.regexp_extract_all("_text", F.lit(r"\(?\d{3}\)?[-. ]?\d{3}[-. ]\d{4}"), 0),
                          lambda p: F.concat(F.lit("p:"), F.regexp_replace(p, r"[^0-9]", "")))
-    numbers = F.transform(F.regexp_extract_all(F.concat_ws(" ", "url", text), F.lit(r"(?<!\d)\d{10}(?!\d)"), 0),
+    numbers = F.transform(F.regexp_extract_all(F.concat_ws(" ", "url", "_text"), F.lit(r"(?<!\d)\d{10}(?!\d)"), 0),
                           lambda n: F.concat(F.lit("n:"), n))
-    heading = F.regexp_extract("body", r"(?is)<h1\b[^>]*>(.*?)</h1\s*>", 1)
-    name = F.when(_norm(heading) != "", F.array(F.concat(F.lit("t:"), _norm(heading)))).otherwise(F.array())
+    name = F.when(F.col("_head") != "", F.array(F.concat(F.lit("t:"), F.col("_head")))).otherwise(F.array())
     keys = F.array_distinct(F.concat(phones, numbers, name))
-    return pages.select("url", site_origin("url").alias("origin"), F.explode(keys).alias("key"))
+    return stripped.select("url", site_origin("url").alias("origin"), F.explode(keys).alias("key"))
 
 
 def prospect_keys(prospects: DataFrame) -> DataFrame:
@@ -53,22 +56,31 @@ def prospect_keys(prospects: DataFrame) -> DataFrame:
 
 
 def confirm_sites(prospects: DataFrame, pages: DataFrame, listing_min: int = LISTING_MIN_PROSPECTS,
-                  key_max_origins: int = KEY_MAX_ORIGINS) -> DataFrame:
+                  key_max_origins: int = KEY_MAX_ORIGINS, targets: DataFrame | None = None) -> DataFrame:
     """Official website, supporting URLs, official name and a 1-5 score per
     prospect that any page mentions.
 
     ``prospects`` carries npi_number, organization_name, address, phone;
     ``pages`` url and body (the latest usable fetch of each URL). Keys seen on
     more than ``key_max_origins`` origins are dropped before the join, which
-    keeps the candidate pairs linear in the data.
+    keeps the candidate pairs linear in the data. ``targets`` (npi_number)
+    limits the answer, and the page evidence read for it, to those prospects;
+    listing sites are still judged against every prospect, so a target's
+    answer is the same as without the limit.
     """
-    pk = page_keys(pages)
+    # The keys are the only pass over every page body; materialise them once
+    # for the spread check and the join.
+    pk = checkpointed(page_keys(pages))
     spread = pk.groupBy("key").agg(F.count_distinct("origin").alias("_n")).filter(F.col("_n") <= key_max_origins)
     pk = pk.join(spread.select("key"), "key", "left_semi")
     hits = prospect_keys(prospects).join(pk, "key").select("npi_number", "origin", "url", "key")
     reach = hits.groupBy("origin").agg(F.count_distinct("npi_number").alias("_reach"))
     cand = hits.select("npi_number", "origin", "url").distinct()
     p = prospects.select("npi_number", "organization_name", "address", "phone")
+    if targets is not None:
+        wanted = targets.select("npi_number").distinct()
+        cand = cand.join(wanted, "npi_number", "left_semi")
+        p = p.join(wanted, "npi_number", "left_semi")
     evidence = (cand.join(pages.select("url", "body"), "url").join(p, "npi_number")
                 .select("npi_number", "origin", "url",
                         F.regexp_extract("body", r"(?is)<h1\b[^>]*>(.*?)</h1\s*>", 1).alias("heading"),
@@ -90,7 +102,7 @@ def confirm_sites(prospects: DataFrame, pages: DataFrame, listing_min: int = LIS
     best = first_per_key(scored.filter(~F.col("listing")), ["npi_number"],
                          [F.col("score").desc(), F.col("origin")])
     support = (scored.groupBy("npi_number").agg(F.sort_array(F.flatten(F.collect_list("urls"))).alias("all_urls")))
-    return (prospects.select("npi_number").distinct()
+    return (p.select("npi_number").distinct()
             .join(best.select("npi_number", F.col("origin").alias("official_url"), "official_name",
                               F.col("score").alias("confidence_score")), "npi_number", "left")
             .join(support, "npi_number", "left")

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregrid.functions.columns import EARTH_RADIUS_KM, haversine_km
+from caregrid.functions.columns import EARTH_RADIUS_KM, haversine_km, strip
 from caregrid.operators.common import checkpointed, first_per_key
 from caregrid.operators.search import Directory
 
@@ -119,6 +119,35 @@ def integrity_report(d: Directory) -> DataFrame:
     return out.distinct()
 
 
+# Organisation profile fields that enrichment aims to fill.
+PROFILE_FIELDS = ("legal_name", "npi_number", "description", "website_url", "main_phone", "year_founded",
+                  "full_private_price", "is_non_profit")
+
+
+def org_profile_completeness(d: Directory) -> DataFrame:
+    """Per organisation: which profile fields are filled (text counts only
+    when it is not blank), their share, and how many campuses, programs and
+    distinct linked terms it has, so enrichment can start with the emptiest
+    profiles. Each relation is counted on its own key before the join."""
+    o = d.orgs
+    filled = [F.length(strip(F.col(c).cast("string"))) > 0 for c in PROFILE_FIELDS]
+    missing = F.array_compact(F.array(*[F.when(~F.coalesce(f, F.lit(False)), F.lit(c))
+                                        for c, f in zip(PROFILE_FIELDS, filled)]))
+    campuses = d.campuses.groupBy(F.col("org_id").alias("id")).agg(F.count(F.lit(1)).alias("campuses"))
+    programs = (d.programs.join(d.campuses.select(F.col("id").alias("campus_id"), "org_id"), "campus_id")
+                .groupBy(F.col("org_id").alias("id")).agg(F.count(F.lit(1)).alias("programs")))
+    terms = (d.links.filter(F.col("owner_type") == "org").groupBy(F.col("owner_id").alias("id"))
+             .agg(F.count_distinct("kind", "term_id").alias("linked_terms")))
+    n = len(PROFILE_FIELDS)
+    return (o.select("id", "name", "state", missing.alias("missing_fields"))
+            .join(campuses, "id", "left").join(programs, "id", "left").join(terms, "id", "left")
+            .select("id", "name", "state",
+                    (F.lit(n) - F.size("missing_fields")).cast("int").alias("filled_fields"),
+                    F.round((F.lit(n) - F.size("missing_fields")) / F.lit(n), 4).alias("completeness"),
+                    "missing_fields",
+                    *[F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("campuses", "programs", "linked_terms")]))
+
+
 def bed_quantiles(campuses: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median and 90th percentile of total beds per state (NULL its own
     group), with exact counts. ``percentile_approx`` keeps a mergeable
@@ -131,75 +160,118 @@ def bed_quantiles(campuses: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 # ---------------------------------------------------------------- nearest neighbours
 
-def _cells(lat, lng, cell_deg):
-    return (F.floor((lat + F.lit(90.0)) / cell_deg).cast("int"),
-            F.floor((lng + F.lit(180.0)) / cell_deg).cast("int"))
-
-
-def nearest_neighbors(probes: DataFrame, points: DataFrame, k: int = 5, cell_deg: float = 1.0,
-                      first_ring: int = 1) -> DataFrame:
+def nearest_neighbors(probes: DataFrame, points: DataFrame, k: int = 5, base_deg: float = 1.0,
+                      levels: int = 12) -> DataFrame:
     """Exact ``k`` nearest ``points`` of every probe (great-circle distance),
     excluding the probe itself; ties go to the smaller candidate id.
 
-    Both sides carry ``id``, ``lat``, ``lng``. Points are indexed on a grid of
-    ``cell_deg`` degrees. A probe looks at the cells within ``m`` rings of its
-    own, an equi-join on the cell key. Its answer is final once the k-th
-    distance is below the radius that ring is known to cover (a lower bound
-    on the distance of any point outside it); otherwise ``m`` doubles for that
-    probe only. No probe is ever paired with all points.
+    Both sides carry ``id``, ``lat``, ``lng``. Two steps keep the work per
+    probe bounded however the points cluster:
+
+    * Points at one exact coordinate are all at the same distance from any
+      probe, so only the ``k + 1`` smallest ids of each coordinate can ever
+      be chosen; only those are candidates (a per-coordinate top-``k+1``,
+      which Spark limits map-side, so a hot coordinate costs one group).
+    * Candidates are indexed on grids of ``base_deg / 2**level`` degrees for
+      every level up to ``levels``. Each probe starts at the finest level
+      whose 3x3 cell neighbourhood holds at least ``k + 1`` candidates, so a
+      probe inside a dense area looks at a small neighbourhood. Its answer is
+      final once the k-th distance is below the radius that neighbourhood is
+      known to cover; otherwise it moves one level coarser (twice the reach,
+      still 9 cells), and at the coarsest level the ring doubles. No probe is
+      ever paired with all points.
     """
-    n_lat = int(math.ceil(180.0 / cell_deg))
-    n_lng = int(math.ceil(360.0 / cell_deg))
     pts = points.select(F.col("id").alias("cand_id"), F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
-    ci, cj = _cells(F.col("c_lat"), F.col("c_lng"), cell_deg)
-    pts = checkpointed(pts.withColumn("ci", F.least(ci, F.lit(n_lat - 1))).withColumn("cj", F.pmod(cj, F.lit(n_lng))))
-    total = pts.count()
+    w = Window.partitionBy("c_lat", "c_lng").orderBy("cand_id")
+    cands = pts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k + 1).drop("_r")
+
+    def size(level):
+        return F.lit(base_deg) / F.pow(F.lit(2.0), level.cast("double"))
+
+    def grid(level):
+        s = size(level)
+        return s, F.ceil(F.lit(180.0) / s).cast("int"), F.ceil(F.lit(360.0) / s).cast("int")
+
+    def cell(lat, lng, level):
+        s, n_lat, n_lng = grid(level)
+        ci = F.least(F.floor((lat + F.lit(90.0)) / s).cast("int"), n_lat - 1)
+        cj = F.pmod(F.floor((lng + F.lit(180.0)) / s).cast("int"), n_lng)
+        return ci, cj
+
+    lv = F.col("lvl")
+    idx = cands.select("*", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("lvl"))
+    ci, cj = cell(F.col("c_lat"), F.col("c_lng"), lv)
+    idx = checkpointed(idx.withColumn("ci", ci).withColumn("cj", cj))
+    total = idx.filter(lv == 0).count()
+    counts = idx.groupBy("lvl", "ci", "cj").agg(F.count(F.lit(1)).alias("_n"))
+
+    # Starting level of every probe: the finest with k+1 candidates around it.
+    pr = probes.select("id", "lat", "lng")
+    around = pr.select("id", "lat", "lng", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("lvl"))
+    pi, pj = cell(F.col("lat"), F.col("lng"), lv)
+    _, n_lat, n_lng = grid(lv)
+    offs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
+    around = (around.withColumn("pi", pi).withColumn("pj", pj).withColumn("_n_lat", n_lat).withColumn("_n_lng", n_lng)
+              .select("id", "lvl", "pi", "pj", "_n_lat", "_n_lng", F.explode(offs).alias("o"))
+              .select("id", "lvl", (F.col("pi") + F.col("o.a")).alias("ci"),
+                      F.pmod(F.col("pj") + F.col("o.b"), F.col("_n_lng")).alias("cj"), "_n_lat")
+              .filter((F.col("ci") >= 0) & (F.col("ci") < F.col("_n_lat")))
+              .dropDuplicates(["id", "lvl", "ci", "cj"])
+              .join(counts, ["lvl", "ci", "cj"])
+              .groupBy("id", "lvl").agg(F.sum("_n").alias("_near"))
+              .filter(F.col("_near") >= k + 1)
+              .groupBy("id").agg(F.max("lvl").alias("lvl")))
+    is_point = cands.select(F.col("cand_id").alias("id")).withColumn("_self", F.lit(1))
+    todo = checkpointed(pr.join(around, "id", "left").withColumn("lvl", F.coalesce("lvl", F.lit(0)))
+                        .withColumn("m", F.lit(1))
+                        .join(is_point, "id", "left").withColumn("_self", F.coalesce("_self", F.lit(0))))
     want = F.least(F.lit(k), F.lit(total) - F.col("_self"))
-    pi, pj = _cells(F.col("lat"), F.col("lng"), cell_deg)
-    todo = checkpointed(probes.select("id", "lat", "lng")
-                        .withColumn("pi", F.least(pi, F.lit(n_lat - 1))).withColumn("pj", F.pmod(pj, F.lit(n_lng))))
-    is_point = pts.select(F.col("cand_id").alias("id")).withColumn("_self", F.lit(1))
-    todo = checkpointed(todo.join(is_point, "id", "left").withColumn("_self", F.coalesce("_self", F.lit(0))))
     done = None
-    m = first_ring
     while todo.limit(1).count() > 0:
-        full_lng = 2 * m + 1 >= n_lng
-        di = F.sequence(F.greatest(F.col("pi") - m, F.lit(0)), F.least(F.col("pi") + m, F.lit(n_lat - 1)))
-        dj = (F.sequence(F.lit(0), F.lit(n_lng - 1)) if full_lng
-              else F.transform(F.sequence(F.lit(-m), F.lit(m)), lambda x: F.pmod(F.col("pj") + x, F.lit(n_lng))))
-        cells = todo.select("*", F.explode(di).alias("ci")).select("*", F.explode(dj).alias("cj"))
-        cand = (cells.join(pts, ["ci", "cj"]).filter(F.col("cand_id") != F.col("id"))
+        s, n_lat, n_lng = grid(lv)
+        pi, pj = cell(F.col("lat"), F.col("lng"), lv)
+        cur = todo.withColumn("pi", pi).withColumn("pj", pj).withColumn("_s", s) \
+            .withColumn("_n_lat", n_lat).withColumn("_n_lng", n_lng) \
+            .withColumn("_full", F.col("m") * 2 + 1 >= F.col("_n_lng"))
+        m = F.col("m")
+        di = F.sequence(F.greatest(F.col("pi") - m, F.lit(0)), F.least(F.col("pi") + m, F.col("_n_lat") - 1))
+        dj = F.when(F.col("_full"), F.sequence(F.lit(0), F.col("_n_lng") - 1)).otherwise(
+            F.transform(F.sequence(-m, m), lambda x: F.pmod(F.col("pj") + x, F.col("_n_lng"))))
+        cells = cur.select("id", "lat", "lng", "lvl", F.explode(di).alias("ci"), dj.alias("_dj")) \
+            .select("id", "lat", "lng", "lvl", "ci", F.explode("_dj").alias("cj"))
+        cand = (cells.join(idx, ["lvl", "ci", "cj"]).filter(F.col("cand_id") != F.col("id"))
                 .withColumn("distance_km", haversine_km(F.col("lat"), F.col("lng"), F.col("c_lat"), F.col("c_lng"))))
-        w = Window.partitionBy("id").orderBy("distance_km", "cand_id")
-        top = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-        lat_lo = (F.greatest(F.col("pi") - m, F.lit(0))) * cell_deg - 90.0
-        lat_hi = (F.least(F.col("pi") + m, F.lit(n_lat - 1)) + 1) * cell_deg - 90.0
+        wr = Window.partitionBy("id").orderBy("distance_km", "cand_id")
+        top = cand.withColumn("rank", F.row_number().over(wr)).filter(F.col("rank") <= k)
+        sd = F.col("_s")
+        lat_lo = F.greatest(F.col("pi") - m, F.lit(0)) * sd - 90.0
+        lat_hi = (F.least(F.col("pi") + m, F.col("_n_lat") - 1) + 1) * sd - 90.0
         lat_cov_deg = F.least(F.when(lat_lo <= -90.0, F.lit(1e9)).otherwise(F.col("lat") - lat_lo),
                               F.when(lat_hi >= 90.0, F.lit(1e9)).otherwise(lat_hi - F.col("lat")))
         lat_cov = lat_cov_deg * math.pi / 180.0 * EARTH_RADIUS_KM
-        if full_lng:
-            lng_cov = F.lit(1e12)
-        else:
-            lng_lo = (F.col("pj") - m) * cell_deg - 180.0
-            lng_hi = (F.col("pj") + m + 1) * cell_deg - 180.0
-            d_deg = F.least(F.col("lng") - lng_lo, lng_hi - F.col("lng"))
-            phi_max = F.least(F.greatest(F.abs(lat_lo), F.abs(lat_hi)), F.lit(90.0))
-            lng_cov = 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.cos(F.radians(phi_max))
-                                                           * F.sin(F.radians(d_deg) / 2)))
+        lng_lo = (F.col("pj") - m) * sd - 180.0
+        lng_hi = (F.col("pj") + m + 1) * sd - 180.0
+        d_deg = F.least(F.col("lng") - lng_lo, lng_hi - F.col("lng"))
+        phi_max = F.least(F.greatest(F.abs(lat_lo), F.abs(lat_hi)), F.lit(90.0))
+        lng_cov = F.when(F.col("_full"), F.lit(1e12)).otherwise(
+            2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.cos(F.radians(phi_max)) * F.sin(F.radians(d_deg) / 2))))
         covered = F.least(lat_cov, lng_cov)
-        stats = (top.groupBy("id").agg(F.count(F.lit(1)).alias("_found"), F.max("distance_km").alias("_kth")))
-        judged = (todo.join(stats, "id", "left")
+        stats = top.groupBy("id").agg(F.count(F.lit(1)).alias("_found"), F.max("distance_km").alias("_kth"))
+        judged = (cur.join(stats, "id", "left")
                   .withColumn("_found", F.coalesce("_found", F.lit(0)))
                   .withColumn("_final", ((F.col("_found") >= want) & (F.col("_kth") < covered))
-                              | ((lat_cov >= 1e8 * math.pi / 180.0 * EARTH_RADIUS_KM) & F.lit(full_lng))))
+                              | ((lat_cov >= 1e8 * math.pi / 180.0 * EARTH_RADIUS_KM) & F.col("_full"))))
         judged = checkpointed(judged)
         finished = judged.filter("_final").select("id")
         res = checkpointed(top.join(finished, "id", "left_semi")
                            .select(F.col("id").alias("probe_id"), F.col("rank").cast("int"),
                                    F.col("cand_id").alias("neighbor_id"), "distance_km"))
         done = res if done is None else done.unionByName(res)
-        todo = checkpointed(judged.filter(~F.col("_final")).select("id", "lat", "lng", "pi", "pj", "_self"))
-        m *= 2
+        coarser = F.col("lvl") > 0
+        todo = checkpointed(judged.filter(~F.col("_final")).select(
+            "id", "lat", "lng", "_self",
+            F.when(coarser, F.col("lvl") - 1).otherwise(F.col("lvl")).alias("lvl"),
+            F.when(coarser, F.col("m")).otherwise(F.col("m") * 2).alias("m")))
     return done
 
 

@@ -232,27 +232,35 @@ def awaiting_enrichment(prospects: DataFrame, orgs: DataFrame, passed: DataFrame
 
 
 def cluster_by_shared_keys(nodes: DataFrame, node_col: str, keys: DataFrame,
-                           max_rounds: int = 64) -> DataFrame:
+                           max_rounds: int | None = None) -> DataFrame:
     """Connected components of nodes that share a key, transitively.
 
     ``keys`` has one row per (node, key). Each round every key takes the
     smallest label among its members and every node the smallest label among
     its keys; no pair of members is ever emitted, so a key shared by a large
-    share of the nodes costs one aggregate, not a quadratic fan-out. Rounds
-    stop when no label changes; each round's labels are checkpointed to keep
-    the plan short. Returns ``node_col`` and ``label`` (the smallest node id
-    of its component).
+    share of the nodes costs one aggregate, not a quadratic fan-out. Each node
+    then also takes its label's own label (pointer jumping), so a long chain
+    of shared keys converges in about log(length) rounds. A label is always a
+    node of the same component, so the result is exact. Rounds run until no
+    label changes (or ``max_rounds``, for callers that want a bound); each
+    round's labels are checkpointed to keep the plan short. Returns
+    ``node_col`` and ``label`` (the smallest node id of its component).
     """
     labels = nodes.select(F.col(node_col), F.col(node_col).alias("label")).distinct()
     member = keys.select(F.col(node_col), F.col("key")).distinct()
     member = checkpointed(member)
     labels = checkpointed(labels)
-    for _ in range(max_rounds):
+    rounds = 0
+    while max_rounds is None or rounds < max_rounds:
+        rounds += 1
         key_min = (member.join(labels, node_col).groupBy("key").agg(F.min("label").alias("klabel")))
         node_min = (member.join(key_min, "key").groupBy(node_col).agg(F.min("klabel").alias("nlabel")))
-        new = (labels.join(node_min, node_col, "left")
-               .select(node_col, F.least(F.col("label"), F.coalesce("nlabel", "label")).alias("label")))
-        new = checkpointed(new)
+        step = (labels.join(node_min, node_col, "left")
+                .select(node_col, F.least(F.col("label"), F.coalesce("nlabel", "label")).alias("label")))
+        step = checkpointed(step)
+        parent = step.select(F.col(node_col).alias("label"), F.col("label").alias("_plabel"))
+        new = checkpointed(step.join(parent, "label", "left")
+                           .select(node_col, F.least(F.col("label"), F.coalesce("_plabel", "label")).alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "_old"), node_col).filter(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = new

@@ -136,32 +136,47 @@ def assign_prospect_ids(prospects: DataFrame, start=1) -> DataFrame:
     return with_ids.select(*PROSPECT_FIELDS)
 
 
-def csv_prospects(raw: DataFrame, codes: Sequence[str] = TREATMENT_TAXONOMY_CODES) -> dict[str, DataFrame]:
-    """The bulk ingest as lazy frames: matched, deduped, checked rows, the
-    chosen prospects (without ids) and the rejects."""
-    matched = filter_by_taxonomy(raw, codes)
-    deduped = dedupe_rows(matched, copies=None)
+def csv_stages(deduped: DataFrame) -> dict[str, DataFrame]:
+    """Checked rows, chosen prospects (without ids) and rejects of distinct
+    matching bulk rows."""
     checked = validate_prospects(normalize_csv(deduped, keep=("release_file",)))
     valid = checked.filter("valid").drop("errors", "valid")
     rejected = checked.filter(~F.col("valid")).withColumn("reason", F.array_join("errors", ","))
-    return {"matched": matched, "deduped": deduped, "checked": checked,
-            "chosen": pick_csv_prospects(valid), "rejected": rejected}
+    return {"deduped": deduped, "checked": checked, "chosen": pick_csv_prospects(valid), "rejected": rejected}
 
 
-def ingest_summary(raw: DataFrame, codes: Sequence[str] = TREATMENT_TAXONOMY_CODES,
-                   description: str = "csv") -> DataFrame:
-    """Row counts of one bulk ingest at each stage, as a single row.
+def csv_prospects(raw: DataFrame, codes: Sequence[str] = TREATMENT_TAXONOMY_CODES) -> dict[str, DataFrame]:
+    """The bulk ingest as lazy frames: matched, deduped, checked rows, the
+    chosen prospects (without ids) and the rejects. The taxonomy filter
+    reaches the Parquet scan, so only matching rows are shuffled."""
+    matched = filter_by_taxonomy(raw, codes)
+    return {"matched": matched, **csv_stages(dedupe_rows(matched, copies=None))}
 
-    Two global aggregates (raw and matched counts in one scan; deduped, valid,
-    rejected and distinct prospects over the deduped rows), joined on the run's
-    description. Empty input gives one row of zeros.
+
+def dedupe_with_counts(raw: DataFrame, codes: Sequence[str] = TREATMENT_TAXONOMY_CODES) -> DataFrame:
+    """One pass over the raw rows for a whole bulk ingest: every distinct
+    matching row with its ``copies``, plus one row (all columns NULL,
+    ``_matched`` false) whose ``copies`` counts the rows that match no code.
+
+    Non-matching rows are blanked before the aggregate, so partial
+    aggregation folds them into one row per task before the shuffle, and the
+    stage counts need no second scan. A matching row always holds a code, so
+    it never meets the blank row.
     """
     slots = [c for c in TAXONOMY_SLOTS if c in raw.columns]
-    match = any_of([F.col(c).isin(list(codes)) for c in slots])
-    scan = raw.agg(F.count(F.lit(1)).alias("raw_rows"),
-                   F.coalesce(F.count_if(F.coalesce(match, F.lit(False))), F.lit(0)).alias("matched_rows"))
-    stages = csv_prospects(raw, codes)
-    checked = stages["checked"]
+    cols = raw.columns
+    flagged = raw.withColumn("_matched", F.coalesce(any_of([F.col(c).isin(list(codes)) for c in slots]),
+                                                    F.lit(False)))
+    return (flagged.groupBy(*[F.when(F.col("_matched"), F.col(c)).alias(c) for c in cols], "_matched")
+            .agg(F.count(F.lit(1)).alias("copies")))
+
+
+def summarise_ingest(counted: DataFrame, description: str = "csv") -> DataFrame:
+    """Row counts of one bulk ingest at each stage, as a single row, from the
+    output of ``dedupe_with_counts``. Empty input gives one row of zeros."""
+    scan = counted.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("raw_rows"),
+                       F.coalesce(F.sum(F.when(F.col("_matched"), F.col("copies"))), F.lit(0)).alias("matched_rows"))
+    checked = csv_stages(counted.filter("_matched").drop("_matched", "copies"))["checked"]
     later = checked.agg(
         F.count(F.lit(1)).alias("deduped_rows"),
         F.coalesce(F.count_if(F.col("valid")), F.lit(0)).alias("valid_rows"),
@@ -176,6 +191,15 @@ def ingest_summary(raw: DataFrame, codes: Sequence[str] = TREATMENT_TAXONOMY_COD
                        "prospects")]))
 
 
+def ingest_summary(raw: DataFrame, codes: Sequence[str] = TREATMENT_TAXONOMY_CODES,
+                   description: str = "csv") -> DataFrame:
+    """Row counts of one bulk ingest at each stage, as a single row.
+
+    Both aggregates read the same one-pass dedupe, whose shuffle Spark runs
+    once and reuses."""
+    return summarise_ingest(dedupe_with_counts(raw, codes), description)
+
+
 def approx_facilities_by_state(raw: DataFrame, codes: Sequence[str] = TREATMENT_TAXONOMY_CODES,
                                rsd: float = 0.01) -> DataFrame:
     """Estimated distinct facility NPIs per mailing state (HyperLogLog++).

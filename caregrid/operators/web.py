@@ -71,18 +71,54 @@ def _ok(status: str = "status", body: str = "body"):
 
 # ---------------------------------------------------------------- fetches
 
-def latest_fetch_per_url(fetches: DataFrame) -> DataFrame:
+def latest_fetches(fetches: DataFrame) -> DataFrame:
     """The latest fetch of every exact URL (latest ``fetched_at``, ties to the
-    larger ``fetch_id``), how often it was fetched, and whether it is usable.
+    larger ``fetch_id``), how often it was fetched, and whether it is usable,
+    without its body.
 
-    One aggregate with ``max_by``: the choice is combined map-side, so a URL
-    fetched very often costs no more than one fetched once.
+    One aggregate with ``max_by`` over narrow columns: the choice is combined
+    map-side, so a URL fetched very often costs no more than one fetched once,
+    and page bodies are neither read nor shuffled. ``with_bodies`` attaches
+    them afterwards to just the rows that need them.
     """
-    latest = F.max_by(F.struct("fetch_id", "status", "fetched_at", "body", "content_type"),
+    has_body = F.col("body").isNotNull() & (F.col("body") != "")
+    latest = F.max_by(F.struct("fetch_id", "status", "fetched_at", "content_type", has_body.alias("has_body")),
                       F.struct("fetched_at", "fetch_id"))
     agg = fetches.groupBy("url").agg(latest.alias("f"), F.count(F.lit(1)).alias("n_fetches"))
-    return agg.select("url", "f.fetch_id", "f.status", "f.fetched_at", "f.body", "f.content_type",
-                      "n_fetches").withColumn("ok", F.coalesce(_ok(), F.lit(False)))
+    return agg.select("url", "f.fetch_id", "f.status", "f.fetched_at", "f.content_type", "n_fetches",
+                      F.coalesce((F.col("f.status") == 200) & F.col("f.has_body"), F.lit(False)).alias("ok"))
+
+
+def with_bodies(rows: DataFrame, fetches: DataFrame | None) -> DataFrame:
+    """``rows`` (with ``fetch_id``) plus the ``body`` of that fetch.
+
+    The rows (narrow, no bodies) are materialised first, so their size is
+    known and their lineage runs once. The wanted ids then filter the fetch
+    table before any body moves: they are broadcast when the size check shows
+    they are few (a map-side filter, so unwanted bodies never leave the
+    scan), else semi-joined by shuffle. Rows that already carry a body are
+    returned as they are.
+    """
+    if "body" in rows.columns:
+        return rows
+    if fetches is None:
+        raise ValueError("rows carry no body and no fetch table was given")
+    from caregrid.operators.extract import sized_broadcast
+    rows = checkpointed(rows)
+    wanted = rows.select("fetch_id").filter(F.col("fetch_id").isNotNull()).distinct()
+    bodies = fetches.select("fetch_id", "body").join(sized_broadcast(wanted), "fetch_id", "left_semi")
+    return rows.join(bodies, "fetch_id", "left")
+
+
+def _fetch_cols(latest: DataFrame) -> list[str]:
+    """The columns that lead to a fetch's body: the body itself when
+    ``latest`` carries it, else the fetch id."""
+    return [c for c in ("fetch_id", "body") if c in latest.columns]
+
+
+def latest_fetch_per_url(fetches: DataFrame) -> DataFrame:
+    """``latest_fetches`` with every body attached."""
+    return latest_fetches(fetches).join(fetches.select("fetch_id", "body"), "fetch_id", "left")
 
 
 def fetch_outcomes_by_host(fetches: DataFrame) -> DataFrame:
@@ -100,15 +136,16 @@ def fetch_outcomes_by_host(fetches: DataFrame) -> DataFrame:
     )
 
 
-def robots_sitemaps(latest: DataFrame) -> DataFrame:
+def robots_sitemaps(latest: DataFrame, fetches: DataFrame | None = None) -> DataFrame:
     """Sitemap locations declared in robots files, in line order.
 
     Robots files are latest fetches of a ``/robots.txt`` path with status
     200. Every line containing ``sitemap:`` in any case yields the stripped
-    text after its first colon, commented-out lines included.
+    text after its first colon, commented-out lines included. ``latest``
+    without bodies takes them from ``fetches``, for robots files only.
     """
-    robots = latest.filter((url_path("url") == "/robots.txt") & (F.col("status") == 200)
-                           & F.col("body").isNotNull())
+    robots = latest.filter((url_path("url") == "/robots.txt") & (F.col("status") == 200))
+    robots = with_bodies(robots, fetches).filter(F.col("body").isNotNull())
     lines = robots.select("url", F.posexplode(F.split("body", r"\r\n|\n|\r")).alias("i", "line"))
     return (lines.filter(F.lower("line").contains("sitemap:"))
             .select("url", (F.col("i") + 1).cast("int").alias("line_no"),
@@ -183,6 +220,37 @@ def validate_confirmations(outputs: DataFrame) -> DataFrame:
     )
 
 
+def confirmation_reruns(outputs: DataFrame) -> DataFrame:
+    """How each NPI's saved confirmations changed across reruns.
+
+    Per NPI: all runs, valid runs, distinct official URLs among valid runs,
+    the latest valid run's URL and score, the previous valid run's URL, and
+    whether the official URL changed between those two (NULL with fewer than
+    two valid runs). Runs are ordered by ``produced_at`` then ``output_id``.
+    Only aggregates are used (``max_by`` and counts combine map-side), so an
+    NPI rerun very many times never lands whole in one task.
+    """
+    typed = validate_confirmations(outputs)
+    order = F.struct("produced_at", "output_id")
+    url = F.nullif(strip(F.col("official_url")), F.lit(""))
+    valid = typed.filter("valid").withColumn("_url", url)
+    runs = typed.groupBy("npi").agg(F.count(F.lit(1)).alias("runs"),
+                                    F.count_if(F.col("valid")).alias("valid_runs"))
+    latest = valid.groupBy("npi").agg(
+        F.max_by(F.struct("output_id", "_url", "confidence_score"), order).alias("_l"),
+        F.count_distinct("_url").alias("distinct_urls"))
+    previous = (valid.join(latest.select("npi", F.col("_l.output_id").alias("_lid")), "npi")
+                .filter(F.col("output_id") != F.col("_lid"))
+                .groupBy("npi").agg(F.max_by(F.struct("_url"), order).alias("_p"), F.count(F.lit(1)).alias("_n")))
+    return (runs.join(latest, "npi", "left").join(previous, "npi", "left")
+            .select("npi", F.col("runs").cast("int"), F.col("valid_runs").cast("int"),
+                    F.coalesce(F.col("distinct_urls"), F.lit(0)).cast("int").alias("distinct_urls"),
+                    F.col("_l._url").alias("latest_url"), F.col("_l.confidence_score").alias("latest_score"),
+                    F.col("_p._url").alias("previous_url"),
+                    F.when(F.col("_n").isNotNull(), ~F.col("_l._url").eqNullSafe(F.col("_p._url")))
+                    .alias("url_changed")))
+
+
 def gate_confirmations(outputs: DataFrame, min_score: int | None = None) -> DataFrame:
     """Pass NPIs whose latest confirmation is valid, names an official URL and
     meets ``min_score`` (off by default). Others get a ``drop_reason``."""
@@ -198,27 +266,28 @@ def gate_confirmations(outputs: DataFrame, min_score: int | None = None) -> Data
 
 # ---------------------------------------------------------------- sitemaps
 
-def resolve_sitemaps(passed: DataFrame, latest: DataFrame) -> DataFrame:
+def resolve_sitemaps(passed: DataFrame, latest: DataFrame, fetches: DataFrame | None = None) -> DataFrame:
     """The first sitemap candidate of each confirmed site that was fetched
     with content.
 
     Candidates: the fixed locations under the site's origin, then the robots
     declarations of ``origin/robots.txt`` in line order. A candidate counts
-    when its latest fetch has status 200 and a non-empty body.
+    when its latest fetch has status 200 and a non-empty body. Bodies are
+    attached only to the chosen sitemaps (and robots files).
     """
     sites = passed.select("npi", site_origin("official_url").alias("origin")).filter(F.col("origin").isNotNull())
     fixed = sites.select("npi", F.posexplode(F.array(*[F.concat("origin", F.lit(c)) for c in SITEMAP_CANDIDATES]))
                          .alias("i", "sitemap_url")).select("npi", "sitemap_url", (F.col("i") + 1).alias("rank"))
-    declared = robots_sitemaps(latest)
+    declared = robots_sitemaps(latest, fetches)
     w = Window.partitionBy("url").orderBy("line_no")
     declared = declared.withColumn("k", F.row_number().over(w))
     from_robots = (sites.withColumn("url", F.concat("origin", F.lit("robots.txt")))
                    .join(declared, "url")
                    .select("npi", "sitemap_url", (F.lit(len(SITEMAP_CANDIDATES)) + F.col("k")).alias("rank")))
     candidates = fixed.unionByName(from_robots)
-    usable = latest.filter("ok").select(F.col("url").alias("sitemap_url"), "body")
+    usable = latest.filter("ok").select(F.col("url").alias("sitemap_url"), *_fetch_cols(latest))
     hits = candidates.join(usable, "sitemap_url")
-    best = first_per_key(hits, ["npi"], [F.col("rank")])
+    best = with_bodies(first_per_key(hits, ["npi"], [F.col("rank")]), fetches)
     return best.select("npi", "sitemap_url", F.col("rank").cast("int").alias("candidate_rank"), "body")
 
 
@@ -250,7 +319,8 @@ def sitemap_urls(resolved: DataFrame) -> DataFrame:
     return first.select("npi", (F.row_number().over(w) - 1).cast("int").alias("pos"), "url")
 
 
-def sitemap_index_crawl(resolved: DataFrame, latest: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def sitemap_index_crawl(resolved: DataFrame, latest: DataFrame, max_rounds: int | None = None,
+                        fetches: DataFrame | None = None) -> DataFrame:
     """Follow nested sitemaps (entries ending in .xml) until none is left
     unread, collecting every page URL per NPI with its smallest depth.
 
@@ -259,7 +329,7 @@ def sitemap_index_crawl(resolved: DataFrame, latest: DataFrame, max_rounds: int
     of read (NPI, sitemap) pairs only grows, so the loop ends; each round is
     checkpointed to keep plans short.
     """
-    usable = latest.filter("ok").select(F.col("url").alias("sitemap_url"), "body")
+    usable = latest.filter("ok").select(F.col("url").alias("sitemap_url"), *_fetch_cols(latest))
     frontier = checkpointed(resolved.select("npi", "sitemap_url", F.lit(0).alias("depth"), "body"))
     seen = frontier.select("npi", "sitemap_url")
     pages = None
@@ -276,6 +346,7 @@ def sitemap_index_crawl(resolved: DataFrame, latest: DataFrame, max_rounds: int
                     .groupBy("npi", "sitemap_url").agg(F.min("depth").alias("depth"))
                     .join(seen, ["npi", "sitemap_url"], "left_anti")
                     .join(usable, "sitemap_url"))
+        children = with_bodies(children, fetches)
         frontier = checkpointed(children.select("npi", "sitemap_url", "depth", "body"))
         rounds += 1
         if frontier.limit(1).count() == 0 or (max_rounds is not None and rounds >= max_rounds):
@@ -328,12 +399,18 @@ def bucket_urls(labelled: DataFrame) -> DataFrame:
                           F.size("_u").cast("int").alias("n_urls"))
 
 
-def attach_pages(buckets: DataFrame, npis: DataFrame, latest: DataFrame) -> DataFrame:
+def attach_pages(buckets: DataFrame, npis: DataFrame, latest: DataFrame,
+                 fetches: DataFrame | None = None) -> DataFrame:
     """Every bucketed URL with its latest fetched body (when status 200), and
-    one row with a null URL for each of the four buckets an NPI lacks."""
+    one row with a null URL for each of the four buckets an NPI lacks.
+    Bodies are read only for bucketed URLs fetched with status 200."""
     rows = buckets.select("npi", "bucket", F.explode("urls").alias("url"))
-    fetched = latest.select("url", "status", "body")
-    with_pages = rows.join(fetched, "url", "left").select(
+    fetched = latest.select("url", "status", *_fetch_cols(latest))
+    joined = rows.join(fetched, "url", "left")
+    if "body" not in joined.columns:
+        joined = with_bodies(joined.withColumn("fetch_id", F.when(F.col("status") == 200, F.col("fetch_id"))),
+                             fetches)
+    with_pages = joined.select(
         "npi", "bucket", "url",
         F.coalesce(F.col("status") == 200, F.lit(False)).alias("has_page"),
         F.when(F.col("status") == 200, F.col("body")).alias("body"))

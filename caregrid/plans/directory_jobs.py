@@ -234,3 +234,8 @@ def directory_integrity_report(spark: SparkSession, root: str) -> DataFrame:
 def approx_bed_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Median and 90th percentile of total beds per campus state."""
     return D.bed_quantiles(read_table(spark, root, "directory_campuses"))
+
+
+def org_profile_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Filled profile fields and relation counts per organisation."""
+    return D.org_profile_completeness(load_directory(spark, root))

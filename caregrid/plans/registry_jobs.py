@@ -51,11 +51,15 @@ def ingest_registry_csv(spark: SparkSession, root: str, outputs: RunOutputs | No
     stage counts; returns the prospect table as written.
     """
     raw = read_registry_rows(spark, root)
-    stages = R.csv_prospects(raw)
     out = outputs or RunOutputs(spark, "ingest_registry_csv")
+    # One scan and one shuffle of the raw rows; everything else reads the
+    # small table of distinct matching rows written here.
+    out.write("deduped", R.dedupe_with_counts(raw))
+    counted = out.read("deduped")
+    stages = R.csv_stages(counted.filter("_matched").drop("_matched", "copies"))
     out.write("prospects", R.assign_prospect_ids(stages["chosen"]))
     out.write("rejected", stages["rejected"].drop("valid", "errors"))
-    out.write("counts", R.ingest_summary(raw))
+    out.write("counts", R.summarise_ingest(counted))
     return out.read("prospects")
 
 

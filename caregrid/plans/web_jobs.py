@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caregrid.functions.columns import site_origin as origin_of
 from caregrid.operators import extract as E
+from caregrid.operators.common import checkpointed
 from caregrid.operators import prospects as P
 from caregrid.operators import registry as R
 from caregrid.operators import web as W
@@ -20,7 +21,9 @@ def _fetches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:
-    return W.latest_fetch_per_url(_fetches(spark, root))
+    """Latest fetch per URL without bodies; jobs attach bodies from
+    ``_fetches`` to just the rows that need them."""
+    return W.latest_fetches(_fetches(spark, root))
 
 
 def _outputs(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +47,7 @@ def fetch_outcomes_by_host(spark: SparkSession, root: str) -> DataFrame:
 
 def robots_sitemaps(spark: SparkSession, root: str) -> DataFrame:
     """Sitemap locations declared in fetched robots files."""
-    return W.robots_sitemaps(_latest(spark, root))
+    return W.robots_sitemaps(_latest(spark, root), _fetches(spark, root))
 
 
 def stage_confirmations(spark: SparkSession, root: str, stage_root: str | None = None) -> DataFrame:
@@ -70,6 +73,11 @@ def gate_confirmations(spark: SparkSession, root: str) -> DataFrame:
     return W.gate_confirmations(_outputs(spark, root))
 
 
+def confirmation_reruns(spark: SparkSession, root: str) -> DataFrame:
+    """How each NPI's saved confirmations changed across reruns."""
+    return W.confirmation_reruns(_outputs(spark, root))
+
+
 def passed_sites(spark: SparkSession, root: str) -> DataFrame:
     return W.gate_confirmations(_outputs(spark, root)).filter("passed")
 
@@ -77,13 +85,13 @@ def passed_sites(spark: SparkSession, root: str) -> DataFrame:
 def resolve_sitemaps(spark: SparkSession, root: str, stage_root: str | None = None) -> DataFrame:
     """The first usable sitemap of every confirmed site; the raw sitemap text
     is saved per NPI as the sitemap stage."""
-    resolved = W.resolve_sitemaps(passed_sites(spark, root), _latest(spark, root))
+    resolved = W.resolve_sitemaps(passed_sites(spark, root), _latest(spark, root), _fetches(spark, root))
     target = stage_root or RunOutputs(spark, "stages").root
     return write_stage(spark, target, "sitemap", resolved)
 
 
 def _resolved(spark: SparkSession, root: str) -> DataFrame:
-    return W.resolve_sitemaps(passed_sites(spark, root), _latest(spark, root))
+    return W.resolve_sitemaps(passed_sites(spark, root), _latest(spark, root), _fetches(spark, root))
 
 
 def sitemap_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -93,8 +101,9 @@ def sitemap_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def sitemap_index_crawl(spark: SparkSession, root: str) -> DataFrame:
     """Page URLs per NPI, following nested sitemaps to any depth."""
-    latest = _latest(spark, root).cache()
-    return W.sitemap_index_crawl(W.resolve_sitemaps(passed_sites(spark, root), latest), latest)
+    latest, fetches = _latest(spark, root), _fetches(spark, root)
+    return W.sitemap_index_crawl(W.resolve_sitemaps(passed_sites(spark, root), latest, fetches), latest,
+                                 fetches=fetches)
 
 
 def categorize_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -114,10 +123,10 @@ def bucket_urls(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_pages(spark: SparkSession, root: str) -> DataFrame:
     """Bucketed URLs with their fetched content; empty buckets still appear."""
-    latest = _latest(spark, root)
-    resolved = W.resolve_sitemaps(passed_sites(spark, root), latest)
+    latest, fetches = _latest(spark, root), _fetches(spark, root)
+    resolved = W.resolve_sitemaps(passed_sites(spark, root), latest, fetches)
     buckets = W.bucket_urls(W.bucket_by_first_segment(W.sitemap_urls(resolved), W.segment_rules(spark)))
-    return W.attach_pages(buckets, resolved.select("npi"), latest)
+    return W.attach_pages(buckets, resolved.select("npi"), latest, fetches)
 
 
 def prospects_awaiting_enrichment(spark: SparkSession, root: str) -> DataFrame:
@@ -137,9 +146,7 @@ def bucket_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def pages_to_markdown(spark: SparkSession, root: str) -> DataFrame:
     """Markdown of every fetched HTML page (latest usable fetch per URL)."""
-    pages = (_latest(spark, root).filter(F.col("ok") & F.lower(F.coalesce("content_type", F.lit(""))).contains("html"))
-             .select("url", "body"))
-    return E.pages_to_markdown(pages)
+    return E.pages_to_markdown(content_pages(spark, root))
 
 
 def extract_program_features(spark: SparkSession, root: str) -> DataFrame:
@@ -189,15 +196,15 @@ def enrichment_to_org(spark: SparkSession, root: str) -> DataFrame:
 
 def content_pages(spark: SparkSession, root: str) -> DataFrame:
     """Latest usable HTML fetch of every URL."""
-    return (_latest(spark, root).filter(F.col("ok") & F.lower(F.coalesce("content_type", F.lit(""))).contains("html"))
-            .select("url", "body"))
+    html = _latest(spark, root).filter(F.col("ok") & F.lower(F.coalesce("content_type", F.lit(""))).contains("html"))
+    return W.with_bodies(html.select("url", "fetch_id"), _fetches(spark, root)).select("url", "body")
 
 
 def confirm_sites(spark: SparkSession, root: str) -> DataFrame:
     """Official websites of bulk-ingest prospects found by linking them to
     fetched pages, with supporting URLs and a 1-5 score."""
     from caregrid.operators.confirm import confirm_sites as link
-    prospects = R.csv_prospects(read_registry_rows(spark, root))["chosen"]
+    prospects = checkpointed(R.csv_prospects(read_registry_rows(spark, root))["chosen"])
     return link(prospects, content_pages(spark, root))
 
 
@@ -216,21 +223,24 @@ def enrich_providers(spark: SparkSession, root: str) -> DataFrame:
     prospects = R.csv_prospects(read_registry_rows(spark, root))["chosen"]
     out.write("prospects", prospects)
     prospects = out.read("prospects")
-    latest = _latest(spark, root)
-    out.write("latest", latest)
+    fetches = _fetches(spark, root)
+    out.write("latest", _latest(spark, root))
     latest = out.read("latest")
     saved = W.gate_confirmations(_outputs(spark, root)).filter("passed").select("npi", "official_url")
     saved = saved.join(prospects.select(F.col("npi_number").alias("npi")), "npi", "left_semi")
-    linked = (link(prospects, latest.filter("ok").select("url", "body"))
+    usable_pages = W.with_bodies(latest.filter("ok").select("url", "fetch_id"), fetches).select("url", "body")
+    unsaved = prospects.select("npi_number").join(saved.select(F.col("npi").alias("npi_number")), "npi_number",
+                                                  "left_anti")
+    linked = (link(prospects, usable_pages, targets=unsaved)
               .filter(F.col("official_url").isNotNull() & (F.col("confidence_score") >= 3))
-              .join(saved.select("npi"), "npi", "left_anti").select("npi", "official_url"))
+              .select("npi", "official_url"))
     confirmed = saved.withColumn("source", F.lit("saved")).unionByName(linked.withColumn("source", F.lit("linked")))
     stage = out.root + "/stages"
     write_stage(spark, stage, "confirmation", confirmed)
-    resolved = write_stage(spark, stage, "sitemap", W.resolve_sitemaps(confirmed, latest))
+    resolved = write_stage(spark, stage, "sitemap", W.resolve_sitemaps(confirmed, latest, fetches))
     labelled = W.bucket_by_first_segment(W.sitemap_urls(resolved), W.segment_rules(spark))
     write_stage(spark, stage, "categories", labelled)
-    pages = W.attach_pages(W.bucket_urls(labelled), resolved.select("npi"), latest).filter("has_page")
+    pages = W.attach_pages(W.bucket_urls(labelled), resolved.select("npi"), latest, fetches).filter("has_page")
     out.write("pages", pages)
     pages = out.read("pages")
     terms = read_table(spark, root, "vocab_terms")

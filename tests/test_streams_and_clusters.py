@@ -111,3 +111,32 @@ def test_provider_clusters_equal_a_union_find(spark, sf01):
     expected = {n: min(ms) for ms in groups.values() for n in ms}
     assert labels == expected
     assert any(len(ms) > 1 for ms in groups.values())
+
+
+def test_clusters_of_a_long_chain_match_union_find(spark):
+    # A chain of 200 nodes where each neighbour pair shares one key, a hub key
+    # shared by ten nodes, isolated nodes and a repeated membership row.
+    chain = [(f"n{i:04d}", f"k{i}") for i in range(200)] + [(f"n{i + 1:04d}", f"k{i}") for i in range(199)]
+    hub = [(f"h{i:02d}", "hub") for i in range(10)]
+    rows = chain + hub + [("n0005", "k5")]
+    nodes = sorted({n for n, _ in rows} | {"solo1", "solo2"})
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    by_key = {}
+    for n, k in rows:
+        by_key.setdefault(k, []).append(n)
+    for members in by_key.values():
+        for m in members[1:]:
+            a, b = find(members[0]), find(m)
+            parent[max(a, b)] = min(a, b)
+    want = {n: min(m for m in nodes if find(m) == find(n)) for n in nodes}
+
+    node_df = spark.createDataFrame([(n,) for n in nodes], "npi_number string")
+    key_df = spark.createDataFrame(rows, "npi_number string, key string")
+    got = {r.npi_number: r.label for r in P.cluster_by_shared_keys(node_df, "npi_number", key_df).collect()}
+    assert got == want
