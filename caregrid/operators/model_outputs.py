@@ -42,27 +42,51 @@ def cite_sources(text: Column, supports: Column, chunks: Column) -> Column:
     """Insert numbered source links into ``text``.
 
     Every support (``end_index``, ``chunk_indices``) adds ``[i+1](uri)``
-    links, joined by ", ", at its end offset (in characters), applied from
-    the highest offset down so earlier offsets stay valid; supports at the
-    same offset are applied in input order, so they read in reverse. Chunk
-    indices past the chunk list are skipped.
+    links, joined by ", ", at its end offset (in characters), as if applied
+    from the highest offset down so earlier offsets stay valid; supports at
+    the same offset are applied in input order, so they read in reverse.
+    Chunk indices past the chunk list are skipped; negative offsets count as 0.
+
+    When every offset lies inside the text the result is built in one pass:
+    the text is cut at the sorted offsets and each piece is followed by its
+    links, so the cost is linear in the text. An offset past the end lands
+    inside the links already appended there, which depends on the order of
+    insertion; only such rows take the step-by-step insertion.
     """
-    indexed = F.transform(supports, lambda s, i: F.struct(s["end_index"].alias("end"), i.alias("pos"),
-                                                          s["chunk_indices"].alias("idx")))
-    ordered = F.array_sort(indexed, lambda a, b: F.when(a["end"] > b["end"], -1).when(a["end"] < b["end"], 1)
-                           .when(a["pos"] < b["pos"], -1).when(a["pos"] > b["pos"], 1).otherwise(0))
-
-    def links(s):
-        valid = F.filter(s["idx"], lambda i: (i >= 0) & (i < F.size(chunks)))
-        return F.array_join(F.transform(valid, lambda i: F.concat(
+    def valid_idx(idx):
+        return F.filter(idx, lambda i: (i >= 0) & (i < F.size(chunks)))
+
+    def links(idx):
+        return F.array_join(F.transform(valid_idx(idx), lambda i: F.concat(
             F.lit("["), (i + 1).cast("string"), F.lit("]("), F.get(chunks, i)["uri"], F.lit(")"))), ", ")
 
+    indexed = F.transform(supports, lambda s, i: F.struct(
+        F.greatest(s["end_index"], F.lit(0)).alias("end"), i.alias("pos"), s["chunk_indices"].alias("idx")))
+    cited = F.filter(indexed, lambda s: F.size(valid_idx(s["idx"])) > 0)
+    n = F.length(text)
+
+    # One pass: ascending offset, later input first at one offset.
+    asc = F.array_sort(cited, lambda a, b: F.when(a["end"] < b["end"], -1).when(a["end"] > b["end"], 1)
+                       .when(a["pos"] > b["pos"], -1).when(a["pos"] < b["pos"], 1).otherwise(0))
+    ends = F.transform(asc, lambda s: s["end"])
+    pieces = F.transform(asc, lambda s, i: F.concat(
+        F.substring(text, F.when(i == 0, F.lit(0)).otherwise(F.get(ends, i - 1)) + 1,
+                    s["end"] - F.when(i == 0, F.lit(0)).otherwise(F.get(ends, i - 1))),
+        links(s["idx"])))
+    last = F.coalesce(F.get(ends, F.size(ends) - 1), F.lit(0))
+    one_pass = F.concat(F.array_join(pieces, ""), F.substring(text, last + 1, n - last + 1))
+
+    # Step by step: highest offset first, input order at one offset.
+    desc = F.array_sort(cited, lambda a, b: F.when(a["end"] > b["end"], -1).when(a["end"] < b["end"], 1)
+                        .when(a["pos"] < b["pos"], -1).when(a["pos"] > b["pos"], 1).otherwise(0))
+
     def insert(acc, s):
-        cut = F.least(F.greatest(s["end"], F.lit(0)), F.length(acc))
-        return F.when(F.size(F.filter(s["idx"], lambda i: (i >= 0) & (i < F.size(chunks)))) == 0, acc).otherwise(
-            F.concat(F.substring(acc, 1, cut), links(s), F.substring(acc, cut + 1, F.length(acc) + 1)))
+        cut = F.least(s["end"], F.length(acc))
+        return F.concat(F.substring(acc, 1, cut), links(s["idx"]), F.substring(acc, cut + 1, F.length(acc) + 1))
 
-    return F.aggregate(ordered, text, lambda acc, s: insert(acc, s))
+    stepwise = F.aggregate(desc, text, insert)
+    past_end = F.exists(cited, lambda s: s["end"] > n)
+    return F.when(past_end, stepwise).otherwise(one_pass)
 
 
 def normalize_investigations(responses: DataFrame) -> DataFrame:

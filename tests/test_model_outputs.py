@@ -81,3 +81,26 @@ def test_inference_asks_once_per_prompt_and_types_answers(spark):
     assert [r.result.label for r in by["a"]] == ["NAME: A", "NAME: A"]
     assert by["boom"][0].error.startswith("RuntimeError") and by["broken"][0].error == "bad_json"
     assert by[None][0].result is None
+
+
+def test_citations_match_step_by_step_insertion_on_random_rows(spark):
+    import random
+    rnd = random.Random(11)
+    rows, want = [], []
+    for _ in range(300):
+        text = "".join(rnd.choice("abcé .\n") for _ in range(rnd.randint(0, 40)))
+        chunks = [f"u{j}" for j in range(rnd.randint(0, 4))]
+        top = len(text) + (8 if rnd.random() < 0.2 else 0)
+        supports = [(rnd.randint(-2, top), [rnd.randint(-1, 5) for _ in range(rnd.randint(0, 3))])
+                    for _ in range(rnd.randint(0, 6))]
+        w = text
+        for _, (e, ix) in sorted(enumerate(supports), key=lambda p: (-max(p[1][0], 0), p[0])):
+            links = [f"[{k + 1}]({chunks[k]})" for k in ix if 0 <= k < len(chunks)]
+            if links:
+                e = min(max(e, 0), len(w))
+                w = w[:e] + ", ".join(links) + w[e:]
+        want.append(w)
+        rows.append((text, [{"end_index": e, "chunk_indices": ix} for e, ix in supports], [{"uri": u} for u in chunks]))
+    df = spark.createDataFrame(rows, GROUNDED)
+    got = [r[0] for r in df.select(MO.cite_sources(F.col("text"), F.col("supports"), F.col("chunks"))).collect()]
+    assert got == want
