@@ -38,6 +38,35 @@ INVESTIGATION_ARGS = T.StructType([
 ])
 
 
+def cite_text(text: str | None, supports, chunks) -> str | None:
+    """Citation insertion for one answer (see ``cite_sources``)."""
+    if text is None:
+        return None
+    uris = [c["uri"] for c in chunks] if chunks is not None else []
+    cited = []
+    for pos, sup in enumerate(supports if supports is not None else []):
+        idx = sup["chunk_indices"]
+        links = [f"[{k + 1}]({uris[k]})" for k in (idx if idx is not None else [])
+                 if k is not None and 0 <= k < len(uris) and uris[k] is not None]
+        if any(k is not None and 0 <= k < len(uris) for k in (idx if idx is not None else [])):
+            cited.append((max(sup["end_index"] or 0, 0), pos, ", ".join(links)))
+    if any(end > len(text) for end, _, _ in cited):
+        # An offset past the end lands inside links appended before it, so
+        # the insertion order matters: highest offset first, input order.
+        out = text
+        for end, _, links in sorted(cited, key=lambda c: (-c[0], c[1])):
+            cut = min(end, len(out))
+            out = out[:cut] + links + out[cut:]
+        return out
+    pieces, prev = [], 0
+    for end, _, links in sorted(cited, key=lambda c: (c[0], -c[1])):
+        pieces.append(text[prev:end])
+        pieces.append(links)
+        prev = end
+    pieces.append(text[prev:])
+    return "".join(pieces)
+
+
 def cite_sources(text: Column, supports: Column, chunks: Column) -> Column:
     """Insert numbered source links into ``text``.
 
@@ -47,46 +76,19 @@ def cite_sources(text: Column, supports: Column, chunks: Column) -> Column:
     the same offset are applied in input order, so they read in reverse.
     Chunk indices past the chunk list are skipped; negative offsets count as 0.
 
-    When every offset lies inside the text the result is built in one pass:
-    the text is cut at the sorted offsets and each piece is followed by its
-    links, so the cost is linear in the text. An offset past the end lands
-    inside the links already appended there, which depends on the order of
-    insertion; only such rows take the step-by-step insertion.
+    Character offsets need constant-time indexing by character, which
+    Spark's UTF-8 strings lack (each substring scans from the start, making
+    long answers with many supports quadratic), so each Arrow batch is cut
+    in Python: the text is split at the sorted offsets once and each piece
+    followed by its links, linear in the text.
     """
-    def valid_idx(idx):
-        return F.filter(idx, lambda i: (i >= 0) & (i < F.size(chunks)))
-
-    def links(idx):
-        return F.array_join(F.transform(valid_idx(idx), lambda i: F.concat(
-            F.lit("["), (i + 1).cast("string"), F.lit("]("), F.get(chunks, i)["uri"], F.lit(")"))), ", ")
-
-    indexed = F.transform(supports, lambda s, i: F.struct(
-        F.greatest(s["end_index"], F.lit(0)).alias("end"), i.alias("pos"), s["chunk_indices"].alias("idx")))
-    cited = F.filter(indexed, lambda s: F.size(valid_idx(s["idx"])) > 0)
-    n = F.length(text)
-
-    # One pass: ascending offset, later input first at one offset.
-    asc = F.array_sort(cited, lambda a, b: F.when(a["end"] < b["end"], -1).when(a["end"] > b["end"], 1)
-                       .when(a["pos"] > b["pos"], -1).when(a["pos"] < b["pos"], 1).otherwise(0))
-    ends = F.transform(asc, lambda s: s["end"])
-    pieces = F.transform(asc, lambda s, i: F.concat(
-        F.substring(text, F.when(i == 0, F.lit(0)).otherwise(F.get(ends, i - 1)) + 1,
-                    s["end"] - F.when(i == 0, F.lit(0)).otherwise(F.get(ends, i - 1))),
-        links(s["idx"])))
-    last = F.coalesce(F.get(ends, F.size(ends) - 1), F.lit(0))
-    one_pass = F.concat(F.array_join(pieces, ""), F.substring(text, last + 1, n - last + 1))
-
-    # Step by step: highest offset first, input order at one offset.
-    desc = F.array_sort(cited, lambda a, b: F.when(a["end"] > b["end"], -1).when(a["end"] < b["end"], 1)
-                        .when(a["pos"] < b["pos"], -1).when(a["pos"] > b["pos"], 1).otherwise(0))
-
-    def insert(acc, s):
-        cut = F.least(s["end"], F.length(acc))
-        return F.concat(F.substring(acc, 1, cut), links(s["idx"]), F.substring(acc, cut + 1, F.length(acc) + 1))
-
-    stepwise = F.aggregate(desc, text, insert)
-    past_end = F.exists(cited, lambda s: s["end"] > n)
-    return F.when(past_end, stepwise).otherwise(one_pass)
+    from pyspark.sql import SparkSession
+    ship_package(SparkSession.active())
+
+    def cite_batch(texts: pd.Series, sups: pd.Series, chs: pd.Series) -> pd.Series:
+        return pd.Series([cite_text(t, s, c) for t, s, c in zip(texts, sups, chs)], dtype=object)
+
+    return F.pandas_udf(cite_batch, "string")(text, supports, chunks)
 
 
 def normalize_investigations(responses: DataFrame) -> DataFrame:
