@@ -95,7 +95,11 @@ _PHONE = r"\(?(\d{3})\)?[-. ]?(\d{3})[-. ](\d{4})"
 _EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 _YEAR = r"(?i)(?:founded|established|since|opened)\s+(?:in\s+)?((?:18|19|20)\d{2})"
 _PRICE = r"\$\s?(\d{1,3}(?:,\d{3})+|\d+)(?:\.\d{2})?"
-_CITY_STATE_ZIP = r"([\p{L}][\p{L} .'-]*),\s*([A-Z]{2})\s+(\d{5}(?:-\d{4})?)"
+# "City, ST 12345": the city is a run of letters, spaces, dots, apostrophes
+# and hyphens starting with a letter. A match may only begin where such a run
+# begins (and runs are taken whole), so every run is scanned once; trying each
+# letter inside a long run would make the search quadratic in the run.
+_CITY_STATE_ZIP = r"(?<![\p{L} .'-])[ .'-]*+([\p{L}][\p{L} .'-]*+),\s*([A-Z]{2})\s+(\d{5}(?:-\d{4})?)"
 
 
 def slugify(c: Column) -> Column:
@@ -118,19 +122,23 @@ def extract_org_info(pages: DataFrame) -> DataFrame:
     and combined per NPI with ``mode`` (ties broken deterministically), so a
     value that most pages agree on wins; fields no page states stay NULL.
     """
+    # Tag texts and the address match are extracted once per page in their
+    # own projection; the fields below read those short strings.
+    pages = pages.select("npi", "url", "body", _text_of("h1").alias("_h1"), _text_of("title").alias("_title"),
+                         _text_of("p").alias("_p"), F.regexp_extract("body", _CITY_STATE_ZIP, 0).alias("_csz"))
     p = pages.select(
         "npi", "url",
-        F.coalesce(F.when(_text_of("h1") != "", _text_of("h1")),
-                   F.when(_text_of("title") != "", _text_of("title"))).alias("_name"),
-        F.when(_text_of("p") != "", F.regexp_replace(_text_of("p"), "&nbsp;", " ")).alias("_desc"),
+        F.coalesce(F.when(F.col("_h1") != "", F.col("_h1")),
+                   F.when(F.col("_title") != "", F.col("_title"))).alias("_name"),
+        F.when(F.col("_p") != "", F.regexp_replace("_p", "&nbsp;", " ")).alias("_desc"),
         F.regexp_extract_all("body", F.lit(_PHONE), 0).alias("_phones"),
         F.regexp_extract_all("body", F.lit(_EMAIL), 0).alias("_emails"),
         F.regexp_extract("body", _YEAR, 1).alias("_year"),
         F.regexp_extract("body", _PRICE, 1).alias("_price"),
         F.regexp_extract_all("body", F.lit(r"""(?i)<img\b[^>]*src\s*=\s*["']([^"']+)["']"""), 1).alias("_imgs"),
-        F.regexp_extract("body", _CITY_STATE_ZIP, 1).alias("_city"),
-        F.regexp_extract("body", _CITY_STATE_ZIP, 2).alias("_state"),
-        F.regexp_extract("body", _CITY_STATE_ZIP, 3).alias("_zip"),
+        F.regexp_extract("_csz", _CITY_STATE_ZIP, 1).alias("_city"),
+        F.regexp_extract("_csz", _CITY_STATE_ZIP, 2).alias("_state"),
+        F.regexp_extract("_csz", _CITY_STATE_ZIP, 3).alias("_zip"),
         F.col("body").rlike(r"(?i)non-?profit|501\(c\)\(3\)").alias("_nonprofit"),
         F.regexp_extract("body", r"(?i)(?:a member of|part of|owned by)\s+(?:the\s+)?([\p{Lu}][\p{L}&' ]+?(?:Group|Health|Network|Partners))", 1).alias("_parent"),
     )

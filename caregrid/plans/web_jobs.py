@@ -236,10 +236,11 @@ def enrich_providers(spark: SparkSession, root: str) -> DataFrame:
               .select("npi", "official_url"))
     confirmed = saved.withColumn("source", F.lit("saved")).unionByName(linked.withColumn("source", F.lit("linked")))
     stage = out.root + "/stages"
-    write_stage(spark, stage, "confirmation", confirmed)
+    # Each stage reads the version just written, so no step's plan runs twice.
+    confirmed = write_stage(spark, stage, "confirmation", confirmed)
     resolved = write_stage(spark, stage, "sitemap", W.resolve_sitemaps(confirmed, latest, fetches))
-    labelled = W.bucket_by_first_segment(W.sitemap_urls(resolved), W.segment_rules(spark))
-    write_stage(spark, stage, "categories", labelled)
+    labelled = write_stage(spark, stage, "categories",
+                           W.bucket_by_first_segment(W.sitemap_urls(resolved), W.segment_rules(spark)))
     pages = W.attach_pages(W.bucket_urls(labelled), resolved.select("npi"), latest, fetches).filter("has_page")
     out.write("pages", pages)
     pages = out.read("pages")
