@@ -81,6 +81,12 @@ def confirm_sites(prospects: DataFrame, pages: DataFrame, listing_min: int = LIS
         wanted = targets.select("npi_number").distinct()
         cand = cand.join(wanted, "npi_number", "left_semi")
         p = p.join(wanted, "npi_number", "left_semi")
+    # Supporting URLs are every candidate page. Evidence is read only for
+    # pages of sites that could be chosen: a listing site never is, and its
+    # pages, each naming many prospects, would otherwise be read once per
+    # prospect they name.
+    support = cand.groupBy("npi_number").agg(F.sort_array(F.collect_set("url")).alias("all_urls"))
+    cand = cand.join(reach.filter(F.col("_reach") <= listing_min).select("origin"), "origin", "left_semi")
     evidence = (cand.join(pages.select("url", "body"), "url").join(p, "npi_number")
                 .select("npi_number", "origin", "url",
                         F.regexp_extract("body", r"(?is)<h1\b[^>]*>(.*?)</h1\s*>", 1).alias("heading"),
@@ -94,14 +100,9 @@ def confirm_sites(prospects: DataFrame, pages: DataFrame, listing_min: int = LIS
         F.max(F.coalesce("m_npi", F.lit(False)).cast("int")).alias("i"),
         F.max(F.col("m_addr").cast("int")).alias("a"),
         F.max(F.col("m_phone").cast("int")).alias("t"),
-        F.mode(F.when(F.col("heading") != "", F.col("heading")), deterministic=True).alias("official_name"),
-        F.sort_array(F.collect_set("url")).alias("urls"))
-    scored = (per_origin.join(reach, "origin")
-              .withColumn("score", (F.lit(1) + F.col("n") + F.col("i") + F.col("a") + F.col("t")).cast("int"))
-              .withColumn("listing", F.col("_reach") > listing_min))
-    best = first_per_key(scored.filter(~F.col("listing")), ["npi_number"],
-                         [F.col("score").desc(), F.col("origin")])
-    support = (scored.groupBy("npi_number").agg(F.sort_array(F.flatten(F.collect_list("urls"))).alias("all_urls")))
+        F.mode(F.when(F.col("heading") != "", F.col("heading")), deterministic=True).alias("official_name"))
+    scored = per_origin.withColumn("score", (F.lit(1) + F.col("n") + F.col("i") + F.col("a") + F.col("t")).cast("int"))
+    best = first_per_key(scored, ["npi_number"], [F.col("score").desc(), F.col("origin")])
     return (p.select("npi_number").distinct()
             .join(best.select("npi_number", F.col("origin").alias("official_url"), "official_name",
                               F.col("score").alias("confidence_score")), "npi_number", "left")
