@@ -11,6 +11,8 @@ FETCHES = "fetch_id bigint, url string, status int, content_type string, body st
 
 
 def fetches(spark):
+    # Made-up fetches for this test: a URL refetched with a failure, an empty
+    # body, and two fetches of one URL at the same time (the larger id wins).
     t = dt.datetime(2025, 1, 1)
     rows = [
         (1, "https://a.example/", 200, "text/html", "<h1>A</h1>", t),
