@@ -103,10 +103,14 @@ def with_bodies(rows: DataFrame, fetches: DataFrame | None) -> DataFrame:
         return rows
     if fetches is None:
         raise ValueError("rows carry no body and no fetch table was given")
-    from caregrid.operators.extract import sized_broadcast
+    from caregrid.operators.extract import BROADCAST_MAX_ROWS
     rows = checkpointed(rows)
     wanted = rows.select("fetch_id").filter(F.col("fetch_id").isNotNull()).distinct()
-    bodies = fetches.select("fetch_id", "body").join(sized_broadcast(wanted), "fetch_id", "left_semi")
+    # The materialised row count bounds the number of distinct ids, and
+    # counting it needs no shuffle.
+    if rows.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
+        wanted = F.broadcast(wanted)
+    bodies = fetches.select("fetch_id", "body").join(wanted, "fetch_id", "left_semi")
     return rows.join(bodies, "fetch_id", "left")
 
 
