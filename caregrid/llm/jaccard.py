@@ -204,7 +204,8 @@ def _verified(docs: DataFrame, members: DataFrame, n: int, threshold: float) ->
     """Exact links inside clusters: ``node, linked`` (documents of other sets) and ``class``."""
     members = saved(members, "duplicates")
     wanted = members.select("node", "cluster", "copies", F.col("one.doc_id").alias("id"), F.col("one.text_hash").alias("hash"))
-    rows = (docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+    # The wanted texts grow with the corpus, so they are never broadcast.
+    rows = (docs.join(wanted.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
             .withColumn("one", F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy("node")))
             .where("one = 1").select("node", "cluster", "copies", "text"))
 
