@@ -7,9 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregrid.llm import jaccard, languages, matrices, mixing, packing
+from caregrid.llm import (jaccard, languages, matrices, mixing, neighbours, packing, products, reputation,
+                          warc)
+from caregrid.session import run_dir
 from caregrid.sources.tables import table_path
 
+#: Urls that are allowed or blocked whatever their host's reputation.
+URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+             ("block", "net/es/"), ("block", "net/fr/")]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
@@ -53,3 +59,43 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mixture takes from every document, its sources weighing 1, 2 and 3 in turn."""
     mixture = mixing.mix_sources(_table(spark, folder, "documents"))
     return mixture.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page's url, by rules and by how many of its host's pages are junk."""
+    pages = _table(spark, folder, "pages")
+    reputations = reputation.host_reputations(reputation.page_outcomes(pages))
+    return reputation.filter_urls(pages, URL_RULES, reputations)
+
+
+def _number(digits: Column) -> Column:
+    return F.when(digits != "", digits).cast("long")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives, then list the records that are read back from them."""
+    path = run_dir(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), path)
+    page = r"^<urn:page:(-?\d+)>$"
+    records = warc.read_archives(spark, path, with_payload=False).where("gap is null")
+    return records.select(
+        _number(F.regexp_extract("record_id", page, 1)).alias("page_id"),
+        "payload_bytes", "payload_digest", F.col("warc_type").alias("record_type"),
+        _number(F.regexp_extract("refers_to", page, 1)).alias("refers_to"))
+
+
+def _embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors by cosine for every 50th id."""
+    return neighbours.nearest_vectors(_embeddings(spark, folder), F.col("vec_id") % 50 == 0)
+
+
+def top_product_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products with other vectors for every 50th id, on components as whole 256ths."""
+    whole = F.transform("vector", lambda x: F.floor(x.cast("double") * 256))
+    vectors = _embeddings(spark, folder)
+    return products.top_products(vectors.where(neighbours.is_complete(F.col("vector"))).withColumn("vector", whole),
+                                 F.col("vec_id") % 50 == 0)
