@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregrid.llm import (jaccard, languages, matrices, mixing, neighbours, packing, products, reputation,
-                          warc)
+from caregrid.llm import (classlm, jaccard, languages, matrices, mixing, neighbours, packing, products,
+                          reputation, warc)
 from caregrid.session import run_dir
 from caregrid.sources.tables import table_path
 
@@ -45,6 +45,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", "held_out", "lang_pred", "score", F.size("spans").alias("n_spans")))
 
 
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document, learned from the six folds that aren't held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = (_fold(7) == 2).alias("held_out")
+    model = classlm.learn_classes(docs.where(~held_out))
+    return (classlm.score_texts(docs, model, "doc_id", held_out)
+            .withColumn("train_tokens", F.lit(model.tokens).cast("long")))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's near-duplicate class and number of links, at five words and 0.8."""
     return jaccard.near_duplicates(_table(spark, folder, "documents")).drop("text_hash", "class_key")
