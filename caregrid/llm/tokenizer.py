@@ -22,7 +22,7 @@ class TextEncoder:
     have no ids.
     """
 
-    def __init__(self, definition: str, limit: int = 250_000):
+    def __init__(self, definition: str, limit: int = 600_000):
         self.tokenizer, self.limit = Tokenizer.from_str(definition), limit
         self.bytes_as_letters = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.known: dict[str, bytes] = {}
@@ -39,7 +39,7 @@ class TextEncoder:
     def _merge(self, letters: str) -> bytes:
         if not letters.isascii():
             letters = self.bytes_as_letters(letters)[0][0]
-        return b"".join(token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(letters))
+        return np.fromiter((token.id for token in self.tokenizer.model.tokenize(letters)), "<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
         if self.by_letters:
