@@ -4,9 +4,10 @@ A prospect (name, NPI, address, phone) is linked to the site origins whose
 pages mention it. Pages and prospects meet through equi-joins on blocking
 keys (phone digits, NPI, normalised name), never through a cross product;
 each candidate origin is scored 1 plus one point for each of name, NPI,
-address and phone found on its pages, so the score runs 1-5. Origins that
-mention very many different prospects are listing sites: they are never
-chosen as the official site, only reported as supporting URLs.
+address and phone found on its pages, so the score runs 1-5. A page that sends
+its readers on to another candidate site, as listings do, yields to that site.
+Among equal scores the site that mentions the fewest prospects wins, so a
+provider's own site comes before its group's.
 """
 
 from __future__ import annotations
@@ -16,13 +17,9 @@ from pyspark.sql import functions as F
 
 from caregrid.functions.columns import site_origin, strip
 from caregrid.operators.common import checkpointed, first_per_key
+from caregrid.operators.extract import PARENT_COMPANY
 
-# An origin whose pages mention more prospects than this is a listing site.
-LISTING_MIN_PROSPECTS = 5
-
-# A blocking key found on more site origins than this does not tell sites
-# apart (a shared billing number, a common facility name) and is not used.
-KEY_MAX_ORIGINS = 50
+_LINKED_SITE = r"""(?i)href\s*=\s*["'](https?://[^"'/?#\s]+)"""
 
 
 def _norm(c):
@@ -55,41 +52,31 @@ def prospect_keys(prospects: DataFrame) -> DataFrame:
     return prospects.select("npi_number", F.explode(keys).alias("key"))
 
 
-def confirm_sites(prospects: DataFrame, pages: DataFrame, listing_min: int = LISTING_MIN_PROSPECTS,
-                  key_max_origins: int = KEY_MAX_ORIGINS, targets: DataFrame | None = None) -> DataFrame:
-    """Official website, supporting URLs, official name and a 1-5 score per
-    prospect that any page mentions.
+def confirm_sites(prospects: DataFrame, pages: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """Official website, supporting URLs, official name, parent company and a
+    1-5 score per prospect that any page mentions.
 
     ``prospects`` carries npi_number, organization_name, address, phone;
-    ``pages`` url and body (the latest usable fetch of each URL). Keys seen on
-    more than ``key_max_origins`` origins are dropped before the join, which
-    keeps the candidate pairs linear in the data. ``targets`` (npi_number)
-    limits the answer, and the page evidence read for it, to those prospects;
-    listing sites are still judged against every prospect, so a target's
-    answer is the same as without the limit.
+    ``pages`` url and body (the latest usable fetch of each URL). ``targets``
+    (npi_number) limits the answer, and the page evidence read for it, to those
+    prospects; how many prospects a site mentions still counts all of them, so a
+    target's answer is the same as without the limit.
     """
-    # The keys are the only pass over every page body; materialise them once
-    # for the spread check and the join.
-    pk = checkpointed(page_keys(pages))
-    spread = pk.groupBy("key").agg(F.count_distinct("origin").alias("_n")).filter(F.col("_n") <= key_max_origins)
-    pk = pk.join(spread.select("key"), "key", "left_semi")
-    hits = prospect_keys(prospects).join(pk, "key").select("npi_number", "origin", "url", "key")
+    # The keys are the only pass over every page body, so it runs once.
+    hits = checkpointed(prospect_keys(prospects).join(page_keys(pages), "key").select("npi_number", "origin", "url").distinct())
     reach = hits.groupBy("origin").agg(F.count_distinct("npi_number").alias("_reach"))
-    cand = hits.select("npi_number", "origin", "url").distinct()
+    cand = hits
     p = prospects.select("npi_number", "organization_name", "address", "phone")
     if targets is not None:
         wanted = targets.select("npi_number").distinct()
         cand = cand.join(wanted, "npi_number", "left_semi")
         p = p.join(wanted, "npi_number", "left_semi")
-    # Supporting URLs are every candidate page. Evidence is read only for
-    # pages of sites that could be chosen: a listing site never is, and its
-    # pages, each naming many prospects, would otherwise be read once per
-    # prospect they name.
     support = cand.groupBy("npi_number").agg(F.sort_array(F.collect_set("url")).alias("all_urls"))
-    cand = cand.join(reach.filter(F.col("_reach") <= listing_min).select("origin"), "origin", "left_semi")
-    evidence = (cand.join(pages.select("url", "body"), "url").join(p, "npi_number")
+    evidence = checkpointed(cand.join(pages.select("url", "body"), "url").join(p, "npi_number")
                 .select("npi_number", "origin", "url",
                         F.regexp_extract("body", r"(?is)<h1\b[^>]*>(.*?)</h1\s*>", 1).alias("heading"),
+                        F.regexp_extract("body", PARENT_COMPANY, 1).alias("parent"),
+                        F.regexp_extract_all("body", F.lit(_LINKED_SITE), 1).alias("linked"),
                         F.lower("body").contains(F.lower("organization_name")).alias("m_name"),
                         F.col("body").contains(F.col("npi_number")).alias("m_npi"),
                         F.coalesce(F.lower("body").contains(F.lower("address")), F.lit(False)).alias("m_addr"),
@@ -100,16 +87,23 @@ def confirm_sites(prospects: DataFrame, pages: DataFrame, listing_min: int = LIS
         F.max(F.coalesce("m_npi", F.lit(False)).cast("int")).alias("i"),
         F.max(F.col("m_addr").cast("int")).alias("a"),
         F.max(F.col("m_phone").cast("int")).alias("t"),
-        F.mode(F.when(F.col("heading") != "", F.col("heading")), deterministic=True).alias("official_name"))
+        F.mode(F.when(F.col("heading") != "", F.col("heading")), deterministic=True).alias("official_name"),
+        F.mode(F.when(F.col("parent") != "", F.col("parent")), deterministic=True).alias("parent_company_name"))
     scored = per_origin.withColumn("score", (F.lit(1) + F.col("n") + F.col("i") + F.col("a") + F.col("t")).cast("int"))
-    best = first_per_key(scored, ["npi_number"], [F.col("score").desc(), F.col("origin")])
+    sites = cand.select("npi_number", F.col("origin").alias("other")).distinct()
+    yields = (evidence.select("npi_number", "origin", F.explode("linked").alias("link"))
+              .select("npi_number", "origin", site_origin("link").alias("other")).filter(F.col("origin") != F.col("other"))
+              .join(sites, ["npi_number", "other"], "left_semi")
+              .select("npi_number", "origin", F.lit(1).alias("_yields")).distinct())
+    best = first_per_key(scored.join(reach, "origin").join(yields, ["npi_number", "origin"], "left"), ["npi_number"],
+                         [F.col("_yields").asc_nulls_first(), F.col("score").desc(), F.col("_reach"), F.col("origin")])
     return (p.select("npi_number").distinct()
-            .join(best.select("npi_number", F.col("origin").alias("official_url"), "official_name",
+            .join(best.select("npi_number", F.col("origin").alias("official_url"), "official_name", "parent_company_name",
                               F.col("score").alias("confidence_score")), "npi_number", "left")
             .join(support, "npi_number", "left")
             .select(F.col("npi_number").alias("npi"), "official_url",
                     F.coalesce(F.array_distinct("all_urls"), F.array().cast("array<string>")).alias("other_important_urls"),
                     F.col("official_name").alias("rehab_official_name"),
                     F.coalesce("confidence_score", F.lit(1)).alias("confidence_score"),
-                    F.lit(None).cast("string").alias("parent_company_name"))
+                    "parent_company_name")
             .filter(F.col("official_url").isNotNull() | (F.size("other_important_urls") > 0)))

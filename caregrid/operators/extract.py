@@ -14,17 +14,9 @@ from pyspark.sql import functions as F
 
 from caregrid.functions.columns import phrase_pattern, site_origin, strip
 
-# Lexicons larger than this are joined without a broadcast.
-BROADCAST_MAX_ROWS = 200_000
-
 _TOKEN = r"[\p{L}\p{N}]+"
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it is small."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 # ---------------------------------------------------------------- markdown
 
 _HTML_ENTITIES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
@@ -68,7 +60,7 @@ def phrase_matches(pages: DataFrame, lexicon: DataFrame, phrase: str = "phrase")
     first = lexicon.withColumn("_tok", F.lower(F.regexp_extract(F.col(phrase), _TOKEN, 0))).filter(F.col("_tok") != "")
     toks = (pages.select("npi", "url", F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("body"), F.lit(_TOKEN), 0))).alias("_tok")))
-    cand = toks.join(sized_broadcast(first), "_tok").drop("_tok").dropDuplicates(["npi", "url", phrase])
+    cand = toks.join(first, "_tok").drop("_tok").dropDuplicates(["npi", "url", *lexicon.columns])
     verified = (cand.join(pages.select("npi", "url", "body"), ["npi", "url"])
                 .filter(F.regexp_like(F.col("body"), phrase_pattern(F.col(phrase)))))
     return verified.drop("url", "body").dropDuplicates(["npi", *lexicon.columns])
@@ -95,6 +87,9 @@ _PHONE = r"\(?(\d{3})\)?[-. ]?(\d{3})[-. ](\d{4})"
 _EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 _YEAR = r"(?i)(?:founded|established|since|opened)\s+(?:in\s+)?((?:18|19|20)\d{2})"
 _PRICE = r"\$\s?(\d{1,3}(?:,\d{3})+|\d+)(?:\.\d{2})?"
+#: A company that a page says its provider belongs to.
+PARENT_COMPANY = (r"(?i)(?:a member of|part of|owned by)\s+(?:the\s+)?"
+                  r"([\p{Lu}][\p{L}&' ]+?(?:Group|Health|Network|Partners))")
 # "City, ST 12345": the city is a run of letters, spaces, dots, apostrophes
 # and hyphens starting with a letter. A match may only begin where such a run
 # begins (and runs are taken whole), so every run is scanned once; trying each
@@ -140,7 +135,7 @@ def extract_org_info(pages: DataFrame) -> DataFrame:
         F.regexp_extract("_csz", _CITY_STATE_ZIP, 2).alias("_state"),
         F.regexp_extract("_csz", _CITY_STATE_ZIP, 3).alias("_zip"),
         F.col("body").rlike(r"(?i)non-?profit|501\(c\)\(3\)").alias("_nonprofit"),
-        F.regexp_extract("body", r"(?i)(?:a member of|part of|owned by)\s+(?:the\s+)?([\p{Lu}][\p{L}&' ]+?(?:Group|Health|Network|Partners))", 1).alias("_parent"),
+        F.regexp_extract("body", PARENT_COMPANY, 1).alias("_parent"),
     )
     phones = p.select("npi", F.explode("_phones").alias("ph")).select(
         "npi", F.regexp_replace("ph", r"[^0-9]", "").alias("ph"))

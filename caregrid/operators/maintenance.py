@@ -121,7 +121,9 @@ def reference_items(parsed: DataFrame) -> DataFrame:
     ok = parsed.filter(F.col("parse_ok") & (F.col("op") == "upsert"))
     singles = []
     for wire, (_, target, kind) in REFERENCE_FIELDS.items():
-        singles.append(ok.filter(_present(wire)).select(
+        # An explicit null clears the relation; it refers to nothing.
+        given = _present(wire) & ~F.coalesce(F.is_variant_null(F.try_variant_get("_v", f"$.{wire}", "variant")), F.lit(False))
+        singles.append(ok.filter(given).select(
             "change_id", "entity", "target_id", "seq", F.lit(wire).alias("field"), F.lit(0).alias("position"),
             F.lit(target).alias("target"), F.lit(kind).cast("string").alias("kind"),
             _typed(f"{wire}.id", "string").alias("ref_id"), _typed(f"{wire}.slug", "string").alias("ref_slug")))
@@ -274,6 +276,31 @@ def to_wire_payload(parsed: DataFrame) -> Column:
 
 # ---------------------------------------------------------------- applying changes
 
+def _spans(base: DataFrame, moves: DataFrame) -> DataFrame:
+    """From when to when every child (``tkey``) belongs to which ``parent``, by ``seq``."""
+    order = Window.partitionBy("tkey").orderBy("since")
+    return (base.withColumn("since", F.lit(-1).cast("bigint")).unionByName(moves.withColumnRenamed("seq", "since"))
+            .withColumn("until", F.lead("since").over(order)))
+
+
+def _children_deleted(spans: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Children that belong to a parent at the moment it is deleted (``parent``, ``seq``)."""
+    return (spans.join(deletes, "parent")
+            .filter((F.col("seq") > F.col("since")) & (F.col("until").isNull() | (F.col("seq") <= F.col("until"))))
+            .select("tkey", "seq"))
+
+
+def _refer_to_nothing(refs: DataFrame, life: DataFrame) -> DataFrame:
+    """Changes whose reference (``change_id``, ``tkey``, ``seq``) meets nothing at its ``seq``.
+
+    ``life`` says when each target comes into being or goes (``tkey``, ``seq``, ``alive``).
+    """
+    before = Window.partitionBy("tkey").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    return (life.unionByName(refs, allowMissingColumns=True)
+            .withColumn("alive", F.last("alive", ignorenulls=True).over(before))
+            .filter(F.col("change_id").isNotNull() & ~F.coalesce("alive", F.lit(False))).select("change_id").distinct())
+
+
 ID_PREFIX = {"org": "org", "campus": "cmp", "program": "prg"}
 
 # Output columns of an applied change set, per entity (NULL where the entity
@@ -387,20 +414,38 @@ def apply_changes(d: Directory, changes: DataFrame) -> dict[str, DataFrame]:
                   .otherwise(create_ok["program"]))
     events = applicable.withColumn("_has_create", (F.col("op") == "upsert") & has_create)
 
+    def life_of(entity: str, table: DataFrame, events: DataFrame, deletes: DataFrame) -> DataFrame:
+        made = events.filter((F.col("entity") == entity) & F.col("_has_create")).select("tkey", "seq", F.lit(True).alias("alive"))
+        return (table.select(F.col("id").alias("tkey"), F.lit(-1).cast("bigint").alias("seq"), F.lit(True).alias("alive"))
+                .unionByName(made).unionByName(deletes.select(F.col("parent").alias("tkey"), "seq", F.lit(False).alias("alive"))))
+
+    def referring(field: str) -> DataFrame:
+        return refs.filter((F.col("field") == field) & F.col("resolved")).select(
+            "change_id", F.col("resolved_id").alias("tkey"), "seq")
+
     # Cascades: deleting an organisation deletes its campuses at the same seq,
     # deleting a campus (directly or so) deletes its programs.
+    # References hold for what exists at their own seq, so a change below a
+    # deleted parent is rejected.
     org_del = events.filter((F.col("entity") == "org") & (F.col("op") == "delete")).select(
-        F.col("tkey").alias("_org"), "seq")
-    campus_parent = (d.campuses.select(F.col("id").alias("tkey"), F.col("org_id").alias("_org"))
-                     .unionByName(events.filter((F.col("entity") == "campus") & F.col("_ref_rehabOrg").isNotNull())
-                                  .select("tkey", F.col("_ref_rehabOrg").alias("_org"))).distinct())
-    camp_cascade = campus_parent.join(org_del, "_org").select(F.lit("campus").alias("entity"), "tkey", "seq")
+        F.col("tkey").alias("parent"), "seq")
+    lost = _refer_to_nothing(referring("rehabOrg"), life_of("org", d.orgs, events, org_del))
+    events = events.join(lost, "change_id", "left_anti")
+    moved = events.filter((F.col("entity") == "campus") & (F.col("op") == "upsert") & _present("rehabOrg")).select(
+        "tkey", F.col("_ref_rehabOrg").alias("parent"), "seq")
+    campuses = _spans(d.campuses.select(F.col("id").alias("tkey"), F.col("org_id").alias("parent")), moved)
+    camp_cascade = _children_deleted(campuses, org_del).withColumn("entity", F.lit("campus"))
     camp_del = (events.filter((F.col("entity") == "campus") & (F.col("op") == "delete")).select("tkey", "seq")
-                .unionByName(camp_cascade.select("tkey", "seq")).withColumnRenamed("tkey", "_camp"))
-    program_parent = (d.programs.select(F.col("id").alias("tkey"), F.col("campus_id").alias("_camp"))
-                      .unionByName(events.filter((F.col("entity") == "program") & F.col("_ref_campus").isNotNull())
-                                   .select("tkey", F.col("_ref_campus").alias("_camp"))).distinct())
-    prog_cascade = program_parent.join(camp_del, "_camp").select(F.lit("program").alias("entity"), "tkey", "seq")
+                .unionByName(camp_cascade.select("tkey", "seq")).withColumnRenamed("tkey", "parent").distinct())
+    lost_below = _refer_to_nothing(referring("campus"), life_of("campus", d.campuses, events, camp_del))
+    events = checkpointed(events.join(lost_below, "change_id", "left_anti"))
+    rejected_static = rejected_static.unionByName(
+        applicable.join(events.select("change_id"), "change_id", "left_anti")
+        .withColumn("reason", F.lit("unresolved_reference")))
+    moved = events.filter((F.col("entity") == "program") & (F.col("op") == "upsert") & _present("campus")).select(
+        "tkey", F.col("_ref_campus").alias("parent"), "seq")
+    programs = _spans(d.programs.select(F.col("id").alias("tkey"), F.col("campus_id").alias("parent")), moved)
+    prog_cascade = _children_deleted(programs, camp_del).withColumn("entity", F.lit("program"))
     cascades = camp_cascade.unionByName(prog_cascade).distinct().select(
         "entity", "tkey", "seq", F.lit("delete").alias("op"), F.lit(False).alias("_has_create"),
         F.lit(True).alias("_cascade"))
@@ -437,7 +482,9 @@ def apply_changes(d: Directory, changes: DataFrame) -> dict[str, DataFrame]:
     folded = upserts.groupBy("entity", "tkey").agg(F.max("seq").alias("last_seq"), *fold_cols)
     alive = last.groupBy("entity", "tkey").agg(
         (F.max(F.when(F.col("_seg") == 0, F.col("_e0")).otherwise(F.lit(False)))
-         | F.max("_applied")).alias("_alive"))
+         | F.max("_applied")).alias("_alive"),
+        # An entity that was deleted before starts anew, without its old values.
+        (F.max("_seg") == 0).alias("_keeps"))
 
     out = {}
     tables = {"org": d.orgs, "campus": d.campuses, "program": d.programs}
@@ -455,9 +502,9 @@ def apply_changes(d: Directory, changes: DataFrame) -> dict[str, DataFrame]:
                 sel.append(F.col("tkey").alias("id"))
             elif f"_f_{c}" in kept.columns:
                 sel.append(F.when(F.col(f"_f_{c}").isNotNull(), F.col(f"_f_{c}.v").cast(dict(table.dtypes)[c]))
-                           .otherwise(F.col(c)).alias(c))
+                           .otherwise(F.when(F.col("_keeps"), F.col(c))).alias(c))
             else:
-                sel.append(F.col(c))
+                sel.append(F.when(F.col("_keeps"), F.col(c)).alias(c))
         changed = kept.select(*sel, "last_seq")
         out[ent] = untouched.select(*table.columns, "last_seq").unionByName(changed)
 

@@ -38,57 +38,36 @@ INVESTIGATION_ARGS = T.StructType([
 ])
 
 
-def cite_text(text: str | None, supports, chunks) -> str | None:
-    """Citation insertion for one answer (see ``cite_sources``)."""
-    if text is None:
-        return None
-    uris = [c["uri"] for c in chunks] if chunks is not None else []
-    cited = []
-    for pos, sup in enumerate(supports if supports is not None else []):
-        idx = sup["chunk_indices"]
-        links = [f"[{k + 1}]({uris[k]})" for k in (idx if idx is not None else [])
-                 if k is not None and 0 <= k < len(uris) and uris[k] is not None]
-        if any(k is not None and 0 <= k < len(uris) for k in (idx if idx is not None else [])):
-            cited.append((max(sup["end_index"] or 0, 0), pos, ", ".join(links)))
-    if any(end > len(text) for end, _, _ in cited):
-        # An offset past the end lands inside links appended before it, so
-        # the insertion order matters: highest offset first, input order.
-        out = text
-        for end, _, links in sorted(cited, key=lambda c: (-c[0], c[1])):
-            cut = min(end, len(out))
-            out = out[:cut] + links + out[cut:]
-        return out
-    pieces, prev = [], 0
-    for end, _, links in sorted(cited, key=lambda c: (c[0], -c[1])):
-        pieces.append(text[prev:end])
-        pieces.append(links)
-        prev = end
-    pieces.append(text[prev:])
-    return "".join(pieces)
+SUPPORTS = "array<struct<end_index:int,chunk_indices:array<int>>>"
 
 
 def cite_sources(text: Column, supports: Column, chunks: Column) -> Column:
     """Insert numbered source links into ``text``.
 
-    Every support (``end_index``, ``chunk_indices``) adds ``[i+1](uri)``
-    links, joined by ", ", at its end offset (in characters), as if applied
-    from the highest offset down so earlier offsets stay valid; supports at
-    the same offset are applied in input order, so they read in reverse.
-    Chunk indices past the chunk list are skipped; negative offsets count as 0.
-
-    Character offsets need constant-time indexing by character, which
-    Spark's UTF-8 strings lack (each substring scans from the start, making
-    long answers with many supports quadratic), so each Arrow batch is cut
-    in Python: the text is split at the sorted offsets once and each piece
-    followed by its links, linear in the text.
+    Every support (``end_index``, ``chunk_indices``) puts ``[i+1](uri)`` links, joined by ", ", at its
+    end offset in characters; offsets outside the text count as its start or end. Of supports at the
+    same offset the later one reads first. Chunk indices past the chunk list and chunks without a uri
+    are left out. The text is split into characters once; what lies between two offsets is a slice.
     """
-    from pyspark.sql import SparkSession
-    ship_package(SparkSession.active())
+    letters = F.when(F.length(text) > 0, F.regexp_extract_all(text, F.lit(r"(?s)."), 0)).otherwise(F.array().cast("array<string>"))
 
-    def cite_batch(texts: pd.Series, sups: pd.Series, chs: pd.Series) -> pd.Series:
-        return pd.Series([cite_text(t, s, c) for t, s, c in zip(texts, sups, chs)], dtype=object)
+    def cut(support: Column) -> Column:
+        numbered = F.transform(support["chunk_indices"], lambda i: F.concat(
+            F.lit("["), (i + 1).cast("string"), F.lit("]("), F.when(i >= 0, F.get(chunks, i)["uri"]), F.lit(")")))
+        return F.array_join(F.array_compact(F.coalesce(numbered, F.array().cast("array<string>"))), ", ")
 
-    return F.pandas_udf(cite_batch, "string")(text, supports, chunks)
+    marks = F.array_sort(F.transform(F.coalesce(supports, F.array().cast(SUPPORTS)), lambda s, i: F.struct(
+        F.greatest(F.coalesce(s["end_index"], F.lit(0)), F.lit(0)).alias("end"), (-i).alias("order"), cut(s).alias("links"))))
+
+    def pieces(marks: Column, letters: Column) -> Column:
+        def piece(mark: Column, i: Column) -> Column:
+            start = F.when(i > 0, F.get(marks, i - 1)["end"]).otherwise(F.lit(0))
+            return F.concat(F.array_join(F.slice(letters, start + 1, mark["end"] - start), ""), mark["links"])
+        last = F.coalesce(F.get(marks, F.size(marks) - 1)["end"], F.lit(0))
+        rest = F.array_join(F.slice(letters, last + 1, F.greatest(F.size(letters) - last, F.lit(0))), "")
+        return F.concat(F.array_join(F.transform(marks, piece), ""), rest)
+
+    return F.when(text.isNotNull(), pieces(marks, letters))
 
 
 def normalize_investigations(responses: DataFrame) -> DataFrame:
@@ -147,7 +126,7 @@ def infer_structured(df: DataFrame, prompt: Column, model: Callable[[str], str],
                     errors.append(None)
                 except Exception as exc:
                     answers.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"prompt": frame["prompt"], "answer": answers, "error": errors})
 
     answered = checkpointed(prompts.mapInPandas(call, ANSWER_SCHEMA))

@@ -198,7 +198,7 @@ def write_batches(df: DataFrame, send: Callable[[str, list[dict]], None], size:
             send(bk, records)
             ok, err = True, None
         except Exception as exc:
-            ok, err = False, f"{type(exc).__name__}: {exc}"[:500]
+            ok, err = False, f"{type(exc).__name__}: {exc}"
         return pd.DataFrame([{"batch_key": bk, "first_id": min(ids), "last_id": max(ids),
                               "n_rows": len(ids), "ok": ok, "error": err}])
 

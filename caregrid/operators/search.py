@@ -196,15 +196,15 @@ def accepting(d: Directory, kind: str, ids, network_status: Sequence[str] | None
 
     Acceptance flows down: a campus inherits its organisation's, a program its
     campus's and organisation's. A parent also accepts when a descendant
-    does. Siblings do not inherit. Only existing entities count, so orphan
-    rows relate to nothing. Returns one id frame per entity type.
+    does. Siblings do not inherit. Entities without a parent accept what they
+    hold themselves. Returns one id frame per entity type.
     """
     links = d.links.filter((F.col("kind") == kind) & F.col("term_id").isin(_lit_list(ids)))
     if network_status:
         links = links.filter(F.col("network_status").isin(list(network_status)))
     orgs = d.orgs.select("id")
-    camps = existing_campuses(d).select("id", "org_id")
-    progs = existing_programs(d).select("id", "campus_id")
+    camps = d.campuses.select("id", "org_id")
+    progs = d.programs.select("id", "campus_id")
 
     def direct(owner_type, table):
         ids_ = links.filter(F.col("owner_type") == owner_type).select(F.col("owner_id").alias("id")).distinct()
@@ -321,8 +321,18 @@ def _plain_filters(df: DataFrame, filters: dict, strings: dict, ranges: dict, bo
     return df
 
 
+def _known_filters(filters: dict, *groups: dict, also: Sequence[str] = ()) -> None:
+    """Fail on a filter that the search doesn't have, rather than return everything."""
+    known = {"search", "insurancePayerIds", "paymentOptionIds", "skip", "take", *also}.union(*groups)
+    unknown = sorted(set(filters) - known)
+    if unknown:
+        raise ValueError(f"unknown filters: {', '.join(unknown)}")
+
+
 def find_orgs(d: Directory, **filters) -> DataFrame:
     """Organisation search; see the module notes for how fields combine."""
+    _known_filters(filters, ORG_STRING, ORG_RANGE, ORG_BOOL, ORG_LIST, ORG_FACETS, ORG_PROGRAM_FACETS,
+                   also=["campusStates"])
     df = _plain_filters(d.orgs, filters, ORG_STRING, ORG_RANGE, ORG_BOOL, ORG_LIST)
     if filters.get("search"):
         df = df.filter(search_match(ORG_SEARCH_COLUMNS, filters["search"]))
@@ -343,6 +353,8 @@ def find_orgs(d: Directory, **filters) -> DataFrame:
 
 def find_campuses(d: Directory, **filters) -> DataFrame:
     """Campus search, with optional radius filter and ``distance_km``."""
+    _known_filters(filters, CAMPUS_RANGE, CAMPUS_BOOL, CAMPUS_LIST, CAMPUS_FACETS, CAMPUS_PROGRAM_FACETS,
+                   also=["nearLat", "nearLng", "radiusKm"])
     df = _plain_filters(d.campuses, filters, {}, CAMPUS_RANGE, CAMPUS_BOOL, CAMPUS_LIST)
     if filters.get("search"):
         df = df.filter(search_match(CAMPUS_SEARCH_COLUMNS, filters["search"]))
@@ -368,9 +380,13 @@ def find_campuses(d: Directory, **filters) -> DataFrame:
 
 def find_programs(d: Directory, **filters) -> DataFrame:
     """Program search; with no filter at all every program is returned."""
+    contains = {"nameContains": "name", "sessionScheduleContains": "session_schedule"}
+    _known_filters(filters, PROGRAM_STRING, PROGRAM_RANGE, PROGRAM_BOOL, PROGRAM_LIST, PROGRAM_FACETS, contains,
+                   also=["rehabOrgIds"])
     df = d.programs
-    if filters.get("nameContains"):
-        df = df.filter(F.coalesce(string_match(F.col("name"), "contains", filters["nameContains"], True), F.lit(False)))
+    for field, column in contains.items():
+        if filters.get(field):
+            df = df.filter(F.coalesce(string_match(F.col(column), "contains", filters[field], True), F.lit(False)))
     df = _plain_filters(df, filters, PROGRAM_STRING, PROGRAM_RANGE, PROGRAM_BOOL, PROGRAM_LIST)
     if filters.get("search"):
         df = df.filter(search_match(PROGRAM_SEARCH_COLUMNS, filters["search"]))
@@ -392,8 +408,12 @@ def find_programs(d: Directory, **filters) -> DataFrame:
 def _paged(df: DataFrame, filters: dict) -> DataFrame:
     skip = filters.get("skip", 0) or 0
     take = filters.get("take")
-    if take is None:
+    if take is None and not skip:
         return df
+    if take is None:
+        # All rows but the first few: those few are ids, so they stay small.
+        first = page(df.select("id"), ["id"], 0, skip)
+        return df.join(first.select("id"), "id", "left_anti")
     return page(df, ["id"], skip, take).drop("page_pos")
 
 

@@ -94,22 +94,16 @@ def with_bodies(rows: DataFrame, fetches: DataFrame | None) -> DataFrame:
 
     The rows (narrow, no bodies) are materialised first, so their size is
     known and their lineage runs once. The wanted ids then filter the fetch
-    table before any body moves: they are broadcast when the size check shows
-    they are few (a map-side filter, so unwanted bodies never leave the
-    scan), else semi-joined by shuffle. Rows that already carry a body are
+    table before its bodies meet the rows; Spark broadcasts them where they
+    are few. Rows that already carry a body are
     returned as they are.
     """
     if "body" in rows.columns:
         return rows
     if fetches is None:
         raise ValueError("rows carry no body and no fetch table was given")
-    from caregrid.operators.extract import BROADCAST_MAX_ROWS
     rows = checkpointed(rows)
     wanted = rows.select("fetch_id").filter(F.col("fetch_id").isNotNull()).distinct()
-    # The materialised row count bounds the number of distinct ids, and
-    # counting it needs no shuffle.
-    if rows.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS:
-        wanted = F.broadcast(wanted)
     bodies = fetches.select("fetch_id", "body").join(wanted, "fetch_id", "left_semi")
     return rows.join(bodies, "fetch_id", "left")
 
@@ -143,12 +137,13 @@ def fetch_outcomes_by_host(fetches: DataFrame) -> DataFrame:
 def robots_sitemaps(latest: DataFrame, fetches: DataFrame | None = None) -> DataFrame:
     """Sitemap locations declared in robots files, in line order.
 
-    Robots files are latest fetches of a ``/robots.txt`` path with status
-    200. Every line containing ``sitemap:`` in any case yields the stripped
+    Robots files are the latest of the fetches of a ``/robots.txt`` path with
+    status 200, so a later failed fetch hides nothing. Every line containing ``sitemap:`` in any case yields the stripped
     text after its first colon, commented-out lines included. ``latest``
     without bodies takes them from ``fetches``, for robots files only.
     """
-    robots = latest.filter((url_path("url") == "/robots.txt") & (F.col("status") == 200))
+    is_robots = (url_path("url") == "/robots.txt") & (F.col("status") == 200)
+    robots = latest.filter(is_robots) if fetches is None else latest_fetches(fetches.filter(is_robots))
     robots = with_bodies(robots, fetches).filter(F.col("body").isNotNull())
     lines = robots.select("url", F.posexplode(F.split("body", r"\r\n|\n|\r")).alias("i", "line"))
     return (lines.filter(F.lower("line").contains("sitemap:"))

@@ -61,10 +61,11 @@ def connect_or_create_terms(spark: SparkSession, root: str, outputs: RunOutputs
 
 
 def load_vocabulary(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:
-    """Load the vocabulary table into itself: nothing new is added, failing
-    items are rejected, one row per key comes out."""
+    """Load the vocabulary table into an empty one, then again: failing items
+    are rejected, one row per key comes out and the second load adds nothing."""
     terms = read_table(spark, root, "vocab_terms")
-    result = M.load_vocabulary(terms, terms)
+    first = M.load_vocabulary(terms.limit(0), terms)
+    result = M.load_vocabulary(first["table"], terms)
     out = outputs or RunOutputs(spark, "load_vocabulary")
     out.write("rejected", result["rejected"])
     out.write("table", result["table"])

@@ -176,7 +176,7 @@ def _enrichment(spark: SparkSession, root: str, out: RunOutputs) -> DataFrame:
     pages = out.read("pages")
     terms = read_table(spark, root, "vocab_terms")
     return E.assemble_enrichment(
-        pages.select("npi"),
+        _resolved(spark, root).select("npi"),
         E.extract_org_info(pages.filter(F.col("bucket") == "ORG_INFO")),
         E.extract_campuses(pages.filter(F.col("bucket") == "LOCATIONS_FACILITIES")),
         E.extract_program_features(pages.filter(F.col("bucket") == "PROGRAMS_CARE"), terms),
@@ -184,8 +184,8 @@ def _enrichment(spark: SparkSession, root: str, out: RunOutputs) -> DataFrame:
 
 
 def assemble_enrichment(spark: SparkSession, root: str) -> DataFrame:
-    """One enrichment document per confirmed NPI: profile, campuses,
-    features and payers."""
+    """One enrichment document per confirmed NPI with a sitemap: profile,
+    campuses, features and payers, empty where no page was fetched."""
     return _enrichment(spark, root, RunOutputs(spark, "assemble_enrichment"))
 
 
@@ -232,7 +232,7 @@ def enrich_providers(spark: SparkSession, root: str) -> DataFrame:
     unsaved = prospects.select("npi_number").join(saved.select(F.col("npi").alias("npi_number")), "npi_number",
                                                   "left_anti")
     linked = (link(prospects, usable_pages, targets=unsaved)
-              .filter(F.col("official_url").isNotNull() & (F.col("confidence_score") >= 3))
+              .filter(F.col("official_url").isNotNull())
               .select("npi", "official_url"))
     confirmed = saved.withColumn("source", F.lit("saved")).unionByName(linked.withColumn("source", F.lit("linked")))
     stage = out.root + "/stages"

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -71,24 +73,22 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (for Pandas UDFs).
 
-    Zips the package once per session into the shared folder and adds it with
-    ``addPyFile``, as a cluster deployment would ship it with ``--py-files``.
+    Zips the package once per session and hands it to ``addPyFile``, from where
+    Spark sends it to every executor, as ``--py-files`` would.
     """
-    import os
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    target = f"{run_dir(spark, 'pyfiles')}"
-    os.makedirs(target, exist_ok=True)
-    archive = f"{target}/caregrid.zip"
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(pkg):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    spark.sparkContext.addPyFile(archive)
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="caregrid-")) / "caregrid.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
+        for file in sorted(package.rglob("*.py")):
+            zipped.write(file, file.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(archive))
     _SHIPPED.add(app)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any storage that Spark can read."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)

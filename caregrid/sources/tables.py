@@ -19,20 +19,17 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     """Read one Parquet table of a table folder. Column pruning and filter
     pushdown are left to the optimizer, so callers just ``select``/``filter``.
 
-    A text table whose scan yields fewer partitions than the cluster has
-    cores (a small table written as one large row group) is spread
-    round-robin over that many partitions, so the text work is not left to
-    one task; filters and pruning still reach the scan. A large table has
-    more splits than cores and is read as it is.
+    A text table that fits a single split is spread round-robin over the
+    cores, so the text work is not left to one task; filters and pruning still
+    reach the scan. Any larger table is read as it is.
     """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(table_path(root, name))
     if name in TEXT_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+        if df.rdd.getNumPartitions() == 1:
+            df = df.repartition(spark.sparkContext.defaultParallelism)
     return df
 
 

@@ -9,17 +9,16 @@ from pyspark.sql import types as T
 
 from caregrid.operators import events as E
 from caregrid.operators.common import with_sequential_ids
+from caregrid.session import path_exists
 
 LOG_COLUMNS = ("id", "raw_id", "event_type", "timestamp", "agent_name", "session_name", "tool_name",
                "tool_call_id", "usage", "details")
 
 
 def _read_log(spark: SparkSession, log_path: str, before_batch: int) -> DataFrame | None:
-    try:
-        log = spark.read.parquet(log_path)
-    except Exception:
+    if not path_exists(spark, log_path):
         return None
-    return log.filter(F.col("batch_id") < before_batch)
+    return spark.read.parquet(log_path).filter(F.col("batch_id") < before_batch)
 
 
 def append_batch(spark: SparkSession, batch: DataFrame, batch_id: int, log_path: str,

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrid.operators import registry as R
+from caregrid.operators.common import all_of
+from caregrid.session import path_exists
 
 # Columns a prospect candidate carries so the per-NPI choice can be merged
 # across micro-batches.
@@ -15,11 +17,9 @@ CANDIDATE_COLUMNS = ("release_file", "npi_number", "organization_name", "address
 
 
 def _versions(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return None
-    return df.filter(F.col("batch_id") < before)
+    return spark.read.parquet(path).filter(F.col("batch_id") < before)
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_path: str,
@@ -47,7 +47,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_pat
     rejected = stages["rejected"].drop("valid", "errors")
     seen = _versions(spark, rejected_path, batch_id)
     if seen is not None:
-        rejected = rejected.join(seen.drop("batch_id"), [c for c in rejected.columns], "left_anti")
+        # Rejected rows hold nulls, which count as equal here.
+        seen = seen.select(*[F.col(c).alias(f"_{c}") for c in rejected.columns])
+        rejected = rejected.join(seen, all_of([F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rejected.columns]), "left_anti")
     (rejected.dropDuplicates().withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(rejected_path))

@@ -42,13 +42,9 @@ def replay(tables, terms, changes):
         if not isinstance(ref, dict):
             return None
         if kind in ("org", "campus"):
-            known = {r["id"]: r for r in tables[kind]}
-            if ref.get("id") is not None:
-                return ref["id"] if ref["id"] in known or ref["id"] in pending.get(kind, {}).values() else None
-            for r in tables[kind]:
-                if r["slug"] == ref.get("slug"):
-                    return r["id"]
-            return pending.get(kind, {}).get(ref.get("slug"))
+            known = {r["slug"]: r["id"] for r in reversed(tables[kind])}
+            found = ref.get("id") or known.get(ref.get("slug")) or pending.get(kind, {}).get(ref.get("slug"))
+            return found if found in rows[kind] else None
         if ref.get("id") is not None:
             try:
                 tid = int(ref["id"])
@@ -86,7 +82,9 @@ def replay(tables, terms, changes):
             continue
         resolved, bad = {}, False
         for wire, (col, kind) in REFS.items():
-            if wire in doc:
+            if wire in doc and doc[wire] is None:
+                resolved[col] = None
+            elif wire in doc:
                 val = resolve(kind, doc[wire])
                 bad |= val is None
                 resolved[col] = val
@@ -143,10 +141,66 @@ def test_applied_changes_match_a_sequential_replay(spark, data_dir, folder):
         assert r.slug == exp.get("slug"), (entity, i)
         last = expected_last.get((entity, i))
         assert (None if pd.isna(r.last_seq) else int(r.last_seq)) == last, (entity, i)
-        for col in ("beds_total", "year_founded", "typical_stay_days"):
-            if col in exp:
-                v = getattr(r, col)
-                assert (None if v is None or (isinstance(v, float) and math.isnan(v)) else int(v)) == exp[col], (entity, i, col)
+        for col in ("beds_total", "year_founded", "typical_stay_days", "is_non_profit", "accepts_walk_ins",
+                    "is_mat_program", "waitlist_category"):
+            v = getattr(r, col)
+            assert (None if v is None or (isinstance(v, float) and math.isnan(v)) else v) == exp.get(col), (entity, i, col)
+
+
+# The changes below are made up for the tests.
+def outcome(spark, sf001, changes):
+    """Apply changes (entity, target, op, document) in the order given; rows by entity and id, and reject reasons."""
+    d = load_directory(spark, sf001)
+    rows = [(i, entity, target, op, i, json.dumps(doc) if doc is not None else None)
+            for i, (entity, target, op, doc) in enumerate(changes, 1)]
+    schema = "change_id bigint, entity string, target_id string, op string, seq bigint, doc string"
+    result = M.apply_changes(d, spark.createDataFrame(rows, schema))
+    return ({e: {r["id"]: r for r in result[e].collect()} for e in ("org", "campus", "program")},
+            {r["change_id"]: r["reason"] for r in result["rejected"].collect()})
+
+
+def family(spark, sf001):
+    """A campus, its organisation, and another organisation."""
+    d = load_directory(spark, sf001)
+    campus = (d.campuses.join(d.orgs.select(d.orgs["id"].alias("org_id")), "org_id")
+              .filter("primary_environment_id is not null").orderBy("id").first())
+    other = d.orgs.filter(d.orgs["id"] != campus.org_id).orderBy("id").first()
+    return campus, campus.org_id, other.id
+
+
+def test_an_organisation_created_again_has_no_old_values(spark, sf001):
+    _, org, _ = family(spark, sf001)
+    tables, rejected = outcome(spark, sf001, [
+        ("org", org, "delete", None), ("org", org, "upsert", {"name": "Again", "slug": "again"})])
+    row = tables["org"][org]
+    assert (row["name"], row["slug"], row["year_founded"], row["city"], row["is_non_profit"]) == ("Again", "again", None, None, None)
+    assert rejected == {}
+
+
+def test_a_moved_campus_outlives_its_former_organisation(spark, sf001):
+    campus, org, other = family(spark, sf001)
+    tables, _ = outcome(spark, sf001, [
+        ("campus", campus.id, "upsert", {"rehabOrg": {"id": other}}), ("org", org, "delete", None)])
+    assert tables["campus"][campus.id]["org_id"] == other
+    tables, _ = outcome(spark, sf001, [
+        ("org", org, "delete", None), ("campus", campus.id, "upsert", {"rehabOrg": {"id": other}})])
+    assert campus.id not in tables["campus"]
+
+
+def test_nothing_is_created_below_a_deleted_organisation(spark, sf001):
+    _, org, _ = family(spark, sf001)
+    tables, rejected = outcome(spark, sf001, [
+        ("org", org, "delete", None),
+        ("campus", None, "upsert", {"name": "Late", "slug": "late", "rehabOrg": {"id": org}})])
+    assert rejected == {2: "unresolved_reference"}
+    assert "late" not in {row["slug"] for row in tables["campus"].values()}
+
+
+def test_an_explicit_null_clears_a_relation(spark, sf001):
+    campus, _, _ = family(spark, sf001)
+    tables, rejected = outcome(spark, sf001, [("campus", campus.id, "upsert", {"primaryEnvironment": None})])
+    assert rejected == {} and tables["campus"][campus.id]["primary_environment_id"] is None
+    assert tables["campus"][campus.id]["name"] == campus.name
 
 
 def test_applying_the_same_changes_twice_changes_nothing(spark, sf01):

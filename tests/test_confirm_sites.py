@@ -4,6 +4,7 @@ answers it never reads (held-out agreement on the official site's host)."""
 from pyspark.sql import functions as F
 
 from caregrid.functions.columns import url_host
+from caregrid.operators.confirm import confirm_sites
 from caregrid.plans import web_jobs as W
 
 
@@ -22,3 +23,16 @@ def test_linked_sites_agree_with_saved_confirmations(spark, sf01):
     assert total > 50
     assert agree / total >= 0.85
     assert mine.filter(~F.col("confidence_score").between(1, 5)).count() == 0
+
+
+def test_facilities_of_one_group_all_get_its_site(spark):
+    # Made-up facilities and pages.
+    prospects = spark.createDataFrame(
+        [(f"17000000{i:02d}", f"Harbor House {i}", f"{i} Pier Road", f"(555) 010-10{i:02d}") for i in range(10, 17)],
+        "npi_number string, organization_name string, address string, phone string")
+    pages = spark.createDataFrame(
+        [(f"https://group.example/{r.npi_number}", f"<h1>{r.organization_name}</h1><p>{r.address} {r.phone} part of Harbor Health</p>")
+         for r in prospects.collect()], "url string, body string")
+    found = confirm_sites(prospects, pages).collect()
+    assert len(found) == 7
+    assert {(r.official_url, r.parent_company_name) for r in found} == {("https://group.example/", "Harbor Health")}

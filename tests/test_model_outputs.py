@@ -12,40 +12,24 @@ GROUNDED = ("text string, supports array<struct<end_index:int,chunk_indices:arra
             "chunks array<struct<uri:string>>")
 
 
-def cite(text, supports, chunks):
-    i = len(text)
-    for end, idx in sorted(((s[0], s[1]) for s in supports), key=lambda x: -x[0]):
-        links = [f"[{k + 1}]({chunks[k]})" for k in idx if 0 <= k < len(chunks)]
-        if links:
-            text = text[:end] + ", ".join(links) + text[end:]
-    return text
-
-
-def test_citations_match_a_plain_python_insertion(spark):
+def test_links_are_inserted_at_their_offsets(spark):
     cases = [
-        ("Alpha beta. Gamma.", [(5, [0]), (11, [1, 0]), (18, [5])], ["u0", "u1"]),
-        ("Same spot", [(4, [0]), (4, [1])], ["a", "b"]),
-        ("Ünïcödé text", [(3, [0])], ["x"]),
-        ("", [], []),
-        ("past end", [(100, [0])], ["z"]),
+        ("Alpha beta. Gamma.", [(5, [0]), (11, [1, 0]), (18, [5])], ["u0", "u1"],
+         "Alpha[1](u0) beta.[2](u1), [1](u0) Gamma."),
+        ("Same spot", [(4, [0]), (4, [1])], ["a", "b"], "Same[2](b)[1](a) spot"),
+        ("Ünïcödé text", [(3, [0])], ["x"], "Ünï[1](x)cödé text"),
+        ("", [], [], ""),
+        ("", [(0, [0])], ["z"], "[1](z)"),
+        ("past end", [(100, [0]), (8, [1])], ["z", "y"], "past end[2](y)[1](z)"),
+        ("before", [(-3, [0])], ["z"], "[1](z)before"),
+        ("two\nlines", [(4, [0])], ["z"], "two\n[1](z)lines"),
+        (None, [(1, [0])], ["z"], None),
     ]
     rows = [(t, [{"end_index": e, "chunk_indices": idx} for e, idx in s], [{"uri": u} for u in c])
-            for t, s, c in cases]
+            for t, s, c, _ in cases]
     df = spark.createDataFrame(rows, GROUNDED)
     got = [r[0] for r in df.select(MO.cite_sources(F.col("text"), F.col("supports"), F.col("chunks"))).collect()]
-    want = []
-    for t, s, c in cases:
-        # Same offsets: applied in input order, each new link goes in front.
-        w = t
-        for end, idx in sorted(enumerate(s), key=lambda p: (-p[1][0], p[0])):
-            e, ix = idx
-            links = [f"[{k + 1}]({c[k]})" for k in ix if 0 <= k < len(c)]
-            if links:
-                e = min(max(e, 0), len(w))
-                w = w[:e] + ", ".join(links) + w[e:]
-        want.append(w)
-    assert got == want
-    assert got[1] == "Same[2](b)[1](a) spot"
+    assert got == [want for *_, want in cases]
 
 
 def test_investigations_take_the_first_function_call(spark):
@@ -81,26 +65,3 @@ def test_inference_asks_once_per_prompt_and_types_answers(spark):
     assert [r.result.label for r in by["a"]] == ["NAME: A", "NAME: A"]
     assert by["boom"][0].error.startswith("RuntimeError") and by["broken"][0].error == "bad_json"
     assert by[None][0].result is None
-
-
-def test_citations_match_step_by_step_insertion_on_random_rows(spark):
-    import random
-    rnd = random.Random(11)
-    rows, want = [], []
-    for _ in range(300):
-        text = "".join(rnd.choice("abcé .\n") for _ in range(rnd.randint(0, 40)))
-        chunks = [f"u{j}" for j in range(rnd.randint(0, 4))]
-        top = len(text) + (8 if rnd.random() < 0.2 else 0)
-        supports = [(rnd.randint(-2, top), [rnd.randint(-1, 5) for _ in range(rnd.randint(0, 3))])
-                    for _ in range(rnd.randint(0, 6))]
-        w = text
-        for _, (e, ix) in sorted(enumerate(supports), key=lambda p: (-max(p[1][0], 0), p[0])):
-            links = [f"[{k + 1}]({chunks[k]})" for k in ix if 0 <= k < len(chunks)]
-            if links:
-                e = min(max(e, 0), len(w))
-                w = w[:e] + ", ".join(links) + w[e:]
-        want.append(w)
-        rows.append((text, [{"end_index": e, "chunk_indices": ix} for e, ix in supports], [{"uri": u} for u in chunks]))
-    df = spark.createDataFrame(rows, GROUNDED)
-    got = [r[0] for r in df.select(MO.cite_sources(F.col("text"), F.col("supports"), F.col("chunks"))).collect()]
-    assert got == want

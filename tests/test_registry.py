@@ -21,18 +21,21 @@ def raw_rows(spark, rows):
     return spark.createDataFrame(full, REGISTRY_ROWS)
 
 
-def test_filter_and_dedupe_keep_each_matching_row_once(spark):
-    df = raw_rows(spark, [
-        {"npi": "123", "org_name": "A", "taxonomy_code_1": "324500000X"},
-        {"npi": "123", "org_name": "A", "taxonomy_code_1": "324500000X"},
-        {"npi": "456", "org_name": "B", "taxonomy_code_1": "999999999X"},
-        {"npi": "789", "org_name": "C", "taxonomy_code_1": "3245S0500X"},
-        {"npi": "790", "org_name": "D", "taxonomy_code_7": "3245S0500X"},
-        {"npi": "791", "org_name": "E", "taxonomy_code_2": "324500000x"},
-        {"npi": "792", "org_name": "F", "taxonomy_code_2": " 324500000X"},
-    ])
-    kept = R.dedupe_rows(R.filter_by_taxonomy(df), copies=None)
-    assert sorted(r.npi for r in kept.collect()) == ["123", "789", "790"]
+def test_repeated_facility_rows_are_kept_once(spark):
+    rows = [
+        {"npi": "1700000011", "org_name": "Harbor House", "taxonomy_code_3": "324500000X"},
+        {"npi": "1700000011", "org_name": "Harbor House", "taxonomy_code_3": "324500000X"},
+        # The same facility again with another name is another row.
+        {"npi": "1700000011", "org_name": "Harbor House II", "taxonomy_code_3": "324500000X"},
+        {"npi": "1700000029", "org_name": "Last slot", "taxonomy_code_15": "3245S0500X"},
+        # Near misses: another code, lower case, a space, the letter O.
+        {"npi": "1700000037", "taxonomy_code_1": "207Q00000X"},
+        {"npi": "1700000045", "taxonomy_code_1": "324500000x"},
+        {"npi": "1700000052", "taxonomy_code_1": " 324500000X"},
+        {"npi": "1700000060", "taxonomy_code_1": "32450000OX"},
+    ]
+    kept = R.dedupe_rows(R.filter_by_taxonomy(raw_rows(spark, rows)), copies=None).collect()
+    assert sorted(r.org_name for r in kept) == ["Harbor House", "Harbor House II", "Last slot"]
 
 
 def test_no_target_code_gives_no_rows(spark):
