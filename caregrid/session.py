@@ -88,7 +88,8 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any storage that Spark can read."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop)
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path pattern, on any storage that Spark can read."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found is not None and len(found) > 0

@@ -16,7 +16,8 @@ LOG_COLUMNS = ("id", "raw_id", "event_type", "timestamp", "agent_name", "session
 
 
 def _read_log(spark: SparkSession, log_path: str, before_batch: int) -> DataFrame | None:
-    if not path_exists(spark, log_path):
+    # A batch without rows leaves a folder without data.
+    if not path_exists(spark, f"{log_path}/batch_id=*"):
         return None
     return spark.read.parquet(log_path).filter(F.col("batch_id") < before_batch)
 

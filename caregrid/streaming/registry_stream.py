@@ -17,7 +17,8 @@ CANDIDATE_COLUMNS = ("release_file", "npi_number", "organization_name", "address
 
 
 def _versions(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    if not path_exists(spark, path):
+    # A batch without rows leaves a folder without data.
+    if not path_exists(spark, f"{path}/batch_id=*"):
         return None
     return spark.read.parquet(path).filter(F.col("batch_id") < before)
 
