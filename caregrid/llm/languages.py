@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caregrid.llm.words import in_slices
+from caregrid.session import ship_package
 
 #: First and last code point of scripts, after Unicode's block chart; letters elsewhere are script 0.
 SCRIPTS = [
@@ -167,6 +168,7 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = 2000) -> Lang
     The texts are picked by a hash of their content, so the same table gives the same model. Rows
     with a null text or language don't count.
     """
+    ship_package(labelled.sparkSession)
     known = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).dropna()
     counts = {row.lang: row["count"] for row in labelled.select("lang").dropna().groupBy("lang").count().collect()}
     if not counts:
@@ -247,6 +249,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *keep: Column | st
     texts without a letter are ``und`` with score 0, and so is every text if the model has no
     language. Letters in a script that no learned language uses make spans of ``und``.
     """
+    ship_package(docs.sparkSession)
     text = "_text_to_label"
     rows = docs.select(*keep, F.col("text").cast("string").alias(text))
     kept = rows.drop(text).schema

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from caregrid.llm.tokenizer import text_encoder, tokenizer_definition
 from caregrid.llm.words import in_slices
+from caregrid.session import ship_package
 
 MATRICES = ("matrix_id long, n_rows int, n_columns int, token_ids binary, position_ids binary, "
             "cu_seqlens array<int>, doc_ids array<long>, starts array<long>")
@@ -92,6 +93,7 @@ def token_matrices(docs: DataFrame, tokenizer_file: str, n_columns: int = 2048,
     rows are packed as often as they occur, and no documents give no matrices. A task packs about
     ``window`` ids at a time.
     """
+    ship_package(docs.sparkSession)
     end, definition = int(end_id).to_bytes(4, "little"), tokenizer_definition(tokenizer_file)
 
     def matrices(pieces: list[tuple[int | None, int, np.ndarray]], width: str) -> Iterator[tuple]:

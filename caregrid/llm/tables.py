@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from caregrid.session import run_dir
+from caregrid.session import run_dir, ship_package
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -17,6 +17,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     Costly steps run once however often their rows are used, and an executor that is lost later
     takes nothing with it.
     """
+    ship_package(df.sparkSession)
     path = run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregrid.llm.tables import whole_groups
+from caregrid.session import ship_package
 
 #: Vectors that one task searches, and queries that it searches them for.
 BLOCK, QUERIES = 16_384, 4_096
@@ -31,6 +32,7 @@ def search_blocks(vectors: DataFrame, is_query: Column, search: Search, k: int,
     in a task that holds one block of vectors and one of queries, and returns k rows for each query.
     Vectors of different length don't meet. Returns ``query_id, rank, vec_id, score``; ties go to the smaller id.
     """
+    ship_package(vectors.sparkSession)
     rows = vectors.select("vec_id", F.col("vector").cast("array<double>").alias("vector"),
                           F.size("vector").alias("size"), is_query.alias("asks"))
     counts = rows.agg(F.count("*").alias("n"), F.count_if("asks").alias("asking")).first()

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrid.llm.words import in_slices
+from caregrid.session import ship_package
 
 _MEMBER, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
 _START = re.compile(re.escape(_MEMBER) + b"|" + re.escape(_VERSION))
@@ -52,6 +53,7 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = 5000) ->
     Of rows with equal html, those with the largest page_id are responses and the others revisit it.
     Null html is an empty payload; a null page_id is never referred to unless all ids are null, and then nothing is.
     """
+    ship_package(pages.sparkSession)
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                          F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     digest = F.sha2("html", 256)
@@ -195,5 +197,6 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)], names)
 
+    ship_package(spark)
     files = spark.read.format("binaryFile").load(path)
     return files.select("path", "content").mapInArrow(read, RECORDS)

@@ -20,10 +20,10 @@ from caregrid.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter and those of which no language has half the letters."""
+    """Drop documents without a letter and those of which no language has two fifths of the letters."""
     whole = F.struct(*[F.col(name) for name in docs.columns]).alias("doc")
     labelled = identify_languages(docs, learn_languages(docs), whole)
-    return labelled.where((F.col("lang_pred") != "und") & (F.col("score") >= 0.5)).select("doc.*")
+    return labelled.where((F.col("lang_pred") != "und") & (F.col("score") >= 0.4)).select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
