@@ -74,7 +74,8 @@ def nearest_by_cosine(certainty: float):
         for i, point in enumerate(asked @ projection):
             leaves, distance = tree.nearest_leaves(point)
             seen, cosines, at, best = [], [], 0, -np.inf
-            while at < len(leaves) and not (best > -np.inf and distance[at] >= limit * max(0.0, 2 - 2 * best)):
+            # Copies of the query are all at distance 0 but for rounding; the smallest ids can be in any of their leaves.
+            while at < len(leaves) and not (best > -np.inf and distance[at] > limit * max(0.0, 2 - 2 * best) + 1e-12):
                 # More leaves at a time the longer it takes.
                 take = max(4, at)
                 own = np.concatenate([np.arange(*tree.leaves[leaf]) for leaf in leaves[at:at + take]])

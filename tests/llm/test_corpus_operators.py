@@ -276,6 +276,18 @@ def test_vector_searches_match_brute_force(spark):
         assert top[query] == [(i, int(scores[i])) for i in best(scores, query)]
 
 
+def test_many_copies_of_a_query_tie_by_id():
+    rng = np.random.default_rng(8)
+    # The cosine of a vector and its copy is rounded to 1 for some vectors only, so there are several.
+    for _ in range(8):
+        vectors, ids = rng.normal(size=(3000, 16)), rng.permutation(3000)
+        vectors[ids < 1000] = vectors[0]
+        asked = np.flatnonzero(np.isin(ids, [0, 500, 999]))
+        query, other, _ = neighbours.nearest_by_cosine(0.97)(ids[asked], vectors[asked], ids, vectors, 5)
+        for i, row in enumerate(asked):
+            assert ids[other[query == i]].tolist() == [x for x in range(6) if x != ids[row]][:5]
+
+
 def test_empty_tables_give_empty_results(docs, tokenizer_file, spark):
     none = docs.limit(0)
     assert matrices.token_matrices(none, tokenizer_file).count() == 0
