@@ -22,7 +22,10 @@ from caregrid.llm.words import in_slices
 from caregrid.session import ship_package
 
 _MEMBER, _VERSION = b"\x1f\x8b\x08", b"WARC/1."
+_VERSION_LINE = re.compile(re.escape(_VERSION))
 _START = re.compile(re.escape(_MEMBER) + b"|" + re.escape(_VERSION))
+#: Compressed bytes that are read at a time.
+_STEP = 65_536
 
 
 def sha1_base32(data: bytes) -> str:
@@ -108,46 +111,64 @@ def _record(data: bytes, at: int) -> tuple[int, dict[str, str], bytes]:
     return min(end + 4, len(data)), headers, block
 
 
-def _member(data: bytes, at: int) -> tuple[int, bytes]:
-    """The gzip member at a place: where it ends and what it holds."""
-    opened = zlib.decompressobj(31)
+def _member(data: bytes, at: int) -> tuple[int, bytes, str | None]:
+    """The gzip member at a place: where it ends, what it holds and, if it isn't whole, why.
+
+    Of a member that isn't whole, this is where its fault shows and what came out before.
+    """
+    view, opened, held, place = memoryview(data), zlib.decompressobj(31), [], at
     try:
-        held = opened.decompress(memoryview(data)[at:])
-    except zlib.error as error:
-        raise ValueError("damaged member") from error
-    if not opened.eof:
-        raise ValueError("cut off")
-    return len(data) - len(opened.unused_data), held
+        while not opened.eof and place < len(data):
+            held.append(opened.decompress(view[place:place + _STEP]))
+            place = min(place + _STEP, len(data))
+        return place - len(opened.unused_data), b"".join(held), None if opened.eof else "cut off"
+    except zlib.error:
+        # A step that fails gives nothing, so it is taken again byte by byte.
+        opened = zlib.decompressobj(31)
+        opened.decompress(view[at:place])
+        try:
+            while True:
+                held.append(opened.decompress(view[place:place + 1]))
+                place += 1
+        except zlib.error:
+            return place, b"".join(held), "damaged member"
 
 
-def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes, str | None]]:
+def salvage(data: bytes, members: bool = True) -> Iterator[tuple[int, int, dict[str, str] | None, bytes, str | None]]:
     """Read the records of an archive, whether its members are compressed or not.
 
     Yields (start, end, headers, block, None) for each record and (start, end, None, b"", reason)
-    for each gap, in order; together they cover every byte but blank lines. In a compressed member, places are the member's.
+    for each gap; together they cover every byte but blank lines. In a compressed member, places are the member's.
+    A member that isn't whole is a gap, and the records that came out of it are given too. Where its bytes
+    are damaged, only a block digest shows that a record isn't, so those without one are left out.
+    ``members`` says whether to look for compressed members.
     """
     at, gap, reason = 0, None, None
+    # The records of the last member that wasn't whole, and where its fault showed.
+    given, fault_at = set(), 0
     while at < len(data):
-        found = []
-        try:
-            if data.startswith(_MEMBER, at):
-                end, held = _member(data, at)
-                place = 0
-                while place < len(held):
-                    place, headers, block = _record(held, place)
-                    found.append((at, end, headers, block, None))
-            elif data.startswith(b"\r\n", at):
-                end = at + 2
-            else:
+        found, fault = [], None
+        if members and data.startswith(_MEMBER, at):
+            end, held, fault = _member(data, at)
+            found = [(at, end, *rest) for _, _, *rest in salvage(held, False)]
+            if fault:
+                found = [x for x in found if x[2] and (fault == "cut off" or x[2].get("warc-block-digest", "").startswith("sha1:"))]
+                given, fault_at = {x[2]["warc-record-id"] for x in found}, end
+        elif data.startswith(b"\r\n", at):
+            end = at + 2
+        else:
+            try:
                 end, headers, block = _record(data, at)
-                found.append((at, end, headers, block, None))
-        except ValueError as error:
+                # What a member stores uncompressed can be met again in the search after its fault.
+                if at >= fault_at or headers["warc-record-id"] not in given:
+                    found = [(at, end, headers, block, None)]
+            except ValueError as error:
+                fault = str(error)
+        if fault:
             if gap is None:
-                gap, reason = at, str(error)
-            # Records that came whole before the fault in a member are kept; the member is still reported.
-            if found:
-                yield from found
-            next_start = _START.search(data, at + 1)
+                gap, reason = at, fault
+            yield from found
+            next_start = (_START if members else _VERSION_LINE).search(data, at + 1)
             at = next_start.start() if next_start else len(data)
             continue
         if gap is not None and found:

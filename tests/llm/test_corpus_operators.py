@@ -221,6 +221,32 @@ def test_damaged_archives_lose_only_the_damaged_records(pack):
             assert sum(headers is not None for _, _, headers, _, _ in warc.salvage(damaged)) >= 10
 
 
+def test_a_member_of_many_records_loses_only_what_is_damaged():
+    # Records made up for the test, with bytes damaged on purpose.
+    rnd = random.Random(6)
+    records = [warc.warc_record(i, f"http://a.example/{i}", rnd.randbytes(3000).hex().encode(), None) for i in range(40)]
+
+    def ids(data):
+        return [headers["warc-record-id"] for _, _, headers, _, _ in warc.salvage(data) if headers]
+
+    every = [f"<urn:page:{i}>" for i in range(40)]
+    one_bad = records[:5] + [records[5].replace(b"Content-Length: 6", b"Content-Length: 7")] + records[6:]
+    found = list(warc.salvage(gzip.compress(b"".join(one_bad))))
+    assert [x[2]["warc-record-id"] for x in found if x[2]] == every[:5] + every[6:] and sum(x[2] is None for x in found) == 1
+    for level in (0, 6):
+        whole = gzip.compress(b"".join(records), level)
+        assert ids(whole) == every
+        # The end is missing, then only the checksum is wrong, then a byte in the middle.
+        half = ids(whole[:len(whole) // 2])
+        assert half == every[:len(half)] and len(half) >= 18
+        assert ids(whole[:-8] + bytes(8)) == every
+        middle = len(whole) // 2
+        damaged = ids(whole[:middle] + bytes([whole[middle] ^ 0x55]) + whole[middle + 1:])
+        assert len(damaged) == len(set(damaged)) >= 18
+        after = gzip.compress(warc.warc_record(40, "http://a.example/40", b"text", None))
+        assert ids(whole[:middle] + after)[-1] == "<urn:page:40>"
+
+
 def test_archived_pages_come_back(spark, tmp_path):
     pages = [(1, "http://a.example/", "<p>same</p>"), (2, None, "<p>same</p>"), (3, "x y\r\n", None), (4, "http://b.example/", "é" * 70000),
              (None, "http://c.example/", "alone")]
