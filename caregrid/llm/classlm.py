@@ -2,11 +2,11 @@
 
 A word's probability is that of its class after the class before, times that of the word within its
 class. Exchange clustering finds the classes: it moves words between them as long as the corpus becomes
-more likely. The most frequent words move by themselves and all others by their endings, so the
-clustering works on a table of fixed size, counted from every word pair of the corpus.
+more likely. A first round on a table of fixed size moves the most frequent words by themselves and all others
+by their endings. From there on every word moves by itself, by the classes of all its neighbours.
 
-Exact word counts serve words of any frequency. Those of frequent words go to every task; there
-are at most two million by definition. The words beyond meet their counts in a join.
+Counts and classes of frequent words go to every task; there are at most two million by definition.
+The words beyond meet theirs in a join.
 """
 
 from __future__ import annotations
@@ -17,17 +17,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caregrid.llm.tables import saved
 from caregrid.llm.words import in_slices, number_words, tally
 
-#: Words that are clustered by themselves (the text's end among them), groups of endings, and classes.
+#: Words that move by themselves in the first round (the text's end among them), groups of endings, and classes.
 OWN, ENDINGS, CLASSES = 256, 256, 32
 #: A word is frequent from this share of all tokens.
 FREQUENT = 2.0**-21
+#: Sweeps over all words end when one makes a token less than this much more likely (natural logarithm).
+LEAST_GAIN = 0.002
 #: The number of the token that ends every text.
 END = np.int64(1)
 
@@ -73,7 +75,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class Units:
-    """The unit by which each token is clustered: its own, or that of its ending."""
+    """The unit by which each token moves in the first round: its own, or that of its ending."""
 
     own: np.ndarray
 
@@ -153,15 +155,145 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 20
     return label
 
 
+def _is_frequent(tokens: int) -> Column:
+    """Whether a row of word counts goes to every task. The end of a text always does."""
+    return (F.col("n") >= tokens * FREQUENT) | (F.col("word") == int(END))
+
+
+def _find(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each token is among sorted words, and whether it is there."""
+    at = np.minimum(np.searchsorted(words, tokens), max(len(words) - 1, 0))
+    return at, words[at] == tokens if len(words) else np.zeros(len(tokens), bool)
+
+
+def count_word_pairs(texts: DataFrame, words: np.ndarray, ids: np.ndarray) -> DataFrame:
+    """How often each word follows each other one: ``left, right, n``.
+
+    Frequent ``words`` have the ``ids`` given, all others a negative id made of their number.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "text", 16_000_000):
+            tokens, _, _ = _tokens(batch.column("text"))
+            at, known = _find(words, np.concatenate(([END], tokens)))
+            own = np.where(known, ids[at], np.concatenate(([END], tokens)) | np.int64(-2**63))
+            order = np.lexsort((own[1:], own[:-1]))
+            left, right = own[:-1][order], own[1:][order]
+            first = np.flatnonzero(np.concatenate(([True], (left[1:] != left[:-1]) | (right[1:] != right[:-1]))))
+            times = np.diff(np.append(first, len(left)))
+            yield pa.RecordBatch.from_arrays([pa.array(left[first]), pa.array(right[first]), pa.array(times)], ["left", "right", "n"])
+
+    return (texts.select(F.col("text").cast("string")).mapInArrow(count, "left long, right long, n long")
+            .groupBy("left", "right").agg(F.sum("n").alias("n")))
+
+
+def _saved(df: DataFrame) -> DataFrame:
+    """Save a table and drop the shuffle files that it took, so that disk use doesn't add up over the sweeps."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name, None)
+    conf.set(name, "true")
+    try:
+        return saved(df, "classlm")
+    finally:
+        if before is None:
+            conf.unset(name)
+        else:
+            conf.set(name, before)
+
+
+def _neighbours(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``labels`` with the classes ``around`` each word: those before, from CLASSES on those after.
+
+    Twice CLASSES stands for the word itself, which moves along with it.
+    """
+    found = pairs.where("left = right").select(F.col("left").alias("to"), F.lit(2 * CLASSES).alias("key"), "n")
+    others = pairs.where("left <> right")
+    label = labels.select("id", "class")
+    for side, to, first in (("left", "right", 0), ("right", "left", CLASSES)):
+        for part in (others.where(F.col(side) >= 0).join(F.broadcast(label.where("id >= 0")), F.col(side) == F.col("id")),
+                     others.where(F.col(side) < 0).join(label.where("id < 0").hint("merge"), F.col(side) == F.col("id"))):
+            found = found.union(part.select(F.col(to).alias("to"), (F.col("class") + first).alias("key"), "n"))
+    around = (found.groupBy("to", "key").agg(F.sum("n").alias("n"))
+              .groupBy("to").agg(F.collect_list(F.struct("key", "n")).alias("around")))
+    return labels.join(around.hint("merge"), F.col("id") == F.col("to")).drop("to")
+
+
+def _x_log_x(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def best_classes(table: np.ndarray, own: np.ndarray, word: np.ndarray, key: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The class in which each word makes the pairs most likely while all others stay.
+
+    ``table`` counts the pairs of classes and ``own`` holds the words' classes; a word has ``n`` neighbours of a ``key``.
+    """
+    f, size, rows = _x_log_x, len(table), np.arange(len(own))
+    seen = np.zeros((len(own), 2 * size + 1))
+    seen[word, key] = n
+    before, after, itself = seen[:, :size], seen[:, size:-1], seen[:, -1]
+    mine = np.arange(size) == own[:, None]
+    gain = np.zeros((len(own), size))
+    for counts, others, pairs in ((before, after, table), (after, before, table.T)):
+        i, k = np.nonzero(counts)
+        times = counts[i, k][:, None]
+        # The pairs of class k with each class once the word is taken out of its own.
+        rest = pairs[k] - np.where((k == own[i])[:, None], others[i], 0) - np.where(mine[i], times, 0)
+        more = f(rest + times) - f(rest)
+        more[np.arange(len(k)), k] = 0
+        ends = np.flatnonzero(np.diff(i, prepend=-1))
+        if len(i):
+            gain[i[ends]] += np.add.reduceat(more, ends)
+    both = before + after + itself[:, None]
+    rest = np.diagonal(table) - np.where(mine, both, 0)
+    gain += f(rest + both) - f(rest)
+    for counts, sums in ((after, table.sum(axis=1)), (before, table.sum(axis=0))):
+        times = (counts.sum(axis=1) + itself)[:, None]
+        rest = sums - np.where(mine, times, 0)
+        gain -= f(rest + times) - f(rest)
+    best = gain.argmax(axis=1)
+    return np.where(gain[rows, best] > gain[rows, own] + 1e-6, best, own)
+
+
+def exchange_words(pairs: DataFrame, labels: DataFrame, tokens: int) -> tuple[DataFrame, np.ndarray]:
+    """Move every word to its best class, sweep by sweep; returns the labels and the pairs of their classes.
+
+    All words of a sweep move at once. The last sweep counts only if it made the pairs more likely.
+    """
+    kept, likely = None, -np.inf
+    while True:
+        around = _saved(_neighbours(pairs, labels))
+        found = (around.select("class", F.explode("around").alias("x")).where(F.col("x.key") >= CLASSES)
+                 .groupBy("class", "x.key").agg(F.sum("x.n").alias("n")).toPandas())
+        table = np.zeros((CLASSES, CLASSES))
+        after = found["key"].to_numpy(np.int64) - CLASSES
+        np.add.at(table, (found["class"], np.where(after == CLASSES, found["class"], after)), found["n"])
+        now = _x_log_x(table).sum() - _x_log_x(table.sum(axis=0)).sum() - _x_log_x(table.sum(axis=1)).sum()
+        before, likely = likely, max(now, likely)
+        if kept is None or now > before:
+            kept = labels, table
+        if now - before < LEAST_GAIN * max(tokens, 1) or not tokens:
+            return kept
+
+        def move(batches: Iterator[pa.RecordBatch], table: np.ndarray = table) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                lists = batch.column("around")
+                near = lists.flatten()
+                word = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
+                best = best_classes(table, batch.column("class").to_numpy(), word, near.field("key").to_numpy(), near.field("n").to_numpy())
+                yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("word", "ending", "n", "id")), pa.array(best.astype(np.int32))],
+                                                 ["word", "ending", "n", "id", "class"])
+
+        labels = _saved(around.mapInArrow(move, "word long, ending int, n long, id long, class int"))
+
+
 @dataclass
 class ClassModel:
-    """A learned model. ``counts`` holds every training token; the rest is of fixed size."""
+    """A learned model. ``counts`` holds every training token and its class; the rest is of fixed size."""
 
     counts: DataFrame
     tokens: int
     types: int
-    units: Units
-    classes: np.ndarray       # by unit
+    guesses: np.ndarray       # by group of endings: the class of words never seen
     transitions: np.ndarray   # log10 probability of a class (column) after another (row)
     mass: np.ndarray          # by class: log10 of its tokens
     discount: np.ndarray      # by class: taken off each word's count for words never seen
@@ -170,28 +302,40 @@ class ClassModel:
 
 def learn_classes(texts: DataFrame) -> ClassModel:
     """Learn word counts, classes and their transitions from all of ``text``; null texts are empty."""
-    counts = saved(count_words(texts), "classlm")
+    counts = _saved(count_words(texts))
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("types")).first()
     top = counts.where(F.col("word") != int(END)).orderBy(F.desc("n"), "word").limit(OWN - 1).select("word").collect()
     units = Units(np.sort(np.array([int(END), *[row.word for row in top]], np.int64)))
-    pairs = count_pairs(texts, units)
-    classes = exchange_classes(pairs)
+    first = exchange_classes(count_pairs(texts, units))
+
+    # The most frequent words get the smallest ids, which take the least room.
+    frequent = counts.where(_is_frequent(sums.n)).select("word", "n").toPandas().sort_values(["n", "word"], ascending=[False, True])
+    frequent["id"] = np.arange(len(frequent))
+    ids = texts.sparkSession.createDataFrame(frequent[["word", "id"]], "word long, id long")
+    by_word = frequent.sort_values("word")
+    labels = _saved(counts.join(F.broadcast(ids), "word", "left").select(
+        "word", "ending", "n", F.coalesce("id", F.col("word").bitwiseOR(F.lit(-2**63))).alias("id"),
+        F.element_at(F.lit(first.tolist()), _unit(units) + 1).cast("int").alias("class")))
+    pairs = _saved(count_word_pairs(texts, by_word["word"].to_numpy(np.int64), by_word["id"].to_numpy(np.int64)))
+    labels, table = exchange_words(pairs, labels, sums.n)
 
-    member = np.eye(CLASSES)[classes]
-    table = member.T @ pairs @ member
     share = (table.sum(axis=0) + 0.5) / (table.sum() + 0.5 * CLASSES)
     transitions = np.log10((table + 8 * share) / (table.sum(axis=1, keepdims=True) + 8))
 
-    # One row per unit.
-    by_unit = (counts.groupBy(_unit(units).alias("unit"))
-               .agg(F.sum("n").alias("n"), F.count("*").alias("types"), F.count_if(F.col("n") == 1).alias("once"),
-                    F.count_if(F.col("n") == 2).alias("twice")).toPandas())
+    # One row per class and group of endings.
+    groups = (labels.groupBy("class", "ending")
+              .agg(F.sum("n").alias("n"), F.count("*").alias("types"), F.count_if(F.col("n") == 1).alias("once"),
+                   F.count_if(F.col("n") == 2).alias("twice")).toPandas())
     found = np.zeros((CLASSES, 4))
-    np.add.at(found, classes[by_unit["unit"].to_numpy(np.int64)], by_unit[["n", "types", "once", "twice"]].to_numpy(float))
+    np.add.at(found, groups["class"].to_numpy(np.int64), groups[["n", "types", "once", "twice"]].to_numpy(float))
     n, types, once, twice = found.T
+    # A new word is most like those of its ending that were seen once.
+    guesses = first[OWN:].copy()
+    likest = groups[groups["once"] > 0].sort_values(["once", "class"]).drop_duplicates("ending", keep="last")
+    guesses[likest["ending"].to_numpy(np.int64)] = likest["class"]
     discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.9)
     empty = n == 0
-    return ClassModel(counts, sums.n, sums.types, units, classes, transitions, np.where(empty, 0, np.log10(np.maximum(n, 1))),
+    return ClassModel(labels, sums.n, sums.types, guesses, transitions, np.where(empty, 0, np.log10(np.maximum(n, 1))),
                       discount, np.where(empty, 0, np.log10(np.where(empty, 1, discount * types))))
 
 
@@ -209,45 +353,58 @@ def score_texts(docs: DataFrame, model: ClassModel, *keep: Column | str) -> Data
     classes. All words that were never seen count as one word, in each class for the latter. Null and empty texts have
     only their end. Repeated rows are scored alike.
     """
-    frequent = (model.counts.where(F.col("n") >= model.tokens * FREQUENT)
-                .select("word", "n").toPandas().sort_values("word"))
-    words, seen = frequent["word"].to_numpy(), frequent["n"].to_numpy()
-    classes, units, transitions = model.classes, model.units, model.transitions
-    mass, discount, unseen = model.mass, model.discount, model.unseen
+    frequent = model.counts.where(_is_frequent(model.tokens)).select("word", "n", "class").toPandas().sort_values("word")
+    words, seen, classes = (frequent[name].to_numpy(np.int64) for name in ("word", "n", "class"))
+    if not len(words):
+        # Without training texts there is still the end of a text.
+        words, seen, classes = np.array([END]), np.ones(1, np.int64), np.zeros(1, np.int64)
+    guesses, transitions, mass, discount = model.guesses, model.transitions, model.mass, model.discount
     text = "_text_to_score"
     rows = docs.select(F.struct(*keep).alias("kept"), F.col("text").cast("string").alias(text))
+    rare_type = pa.struct([("place", pa.int32()), ("word", pa.int64()), ("guess", pa.int32()), ("before", pa.int32()), ("after", pa.int32())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
-        end = int(classes[units.of(np.array([END]), np.array([0]))[0]])
+        end = int(classes[_find(words, np.array([END]))[0][0]])
         for batch in in_slices(batches, text, 4_000_000):
             tokens, endings, bounds = _tokens(batch.column(text))
-            own = classes[units.of(tokens, endings)]
-            # The token before a text's first is the end of the text before it.
-            value = transitions[np.concatenate(([end], own[:-1])), own] - mass[own]
-            at = np.minimum(np.searchsorted(words, tokens), max(len(words) - 1, 0))
-            known = words[at] == tokens if len(words) else np.zeros(len(tokens), bool)
-            count = np.where(known, seen[at] if len(words) else 0, 1)
-            value += np.where(known, np.log10(count - np.where(known, discount[own], 0)), unseen[own])
-            sums = [np.add.reduceat(x, bounds[:-1]) for x in (known.astype(np.int64), np.where(known, np.log10(count + 1), 0), value)]
-            rare = np.concatenate(([0], np.cumsum(~known)))[bounds]
+            at, known = _find(words, tokens)
+            # The class of a rare word is found later, and so are the transitions to it and from it.
+            own = np.where(known, classes[at], -1)
+            before, after = np.concatenate(([end], own[:-1])), np.append(own[1:], end)
+            value = np.where(known, np.log10(seen[at] - discount[own]) - mass[own], 0)
+            value += np.where(known & (before >= 0), transitions[before, own], 0)
+            sums = [np.add.reduceat(x, bounds[:-1]) for x in (known.astype(np.int64), np.where(known, np.log10(seen[at] + 1), 0), value)]
+            rare = np.flatnonzero(~known)
+            items = pa.StructArray.from_arrays(
+                [pa.array(x[rare].astype(kind)) for x, kind in ((np.arange(len(tokens)), np.int32), (tokens, np.int64), (guesses[endings], np.int32),
+                                                                (before, np.int32), (after, np.int32))], fields=list(rare_type))
+            cuts = np.concatenate(([0], np.cumsum(~known)))[bounds]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(number + np.arange(batch.num_rows)), pa.array(np.diff(bounds)), *map(pa.array, sums),
-                 pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(tokens[~known]))],
+                 pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), items)],
                 ["kept", "row", "n_tokens", "n_known", "base", "value", "rare"])
             number += batch.num_rows
 
+    rare_row = (T.StructType().add("place", "integer").add("word", "long").add("guess", "integer")
+                .add("before", "integer").add("after", "integer"))
     schema = (rows.drop(text).schema.add("row", "long").add("n_tokens", "long").add("n_known", "long")
-              .add("base", "double").add("value", "double").add("rare", T.ArrayType(T.LongType())))
+              .add("base", "double").add("value", "double").add("rare", T.ArrayType(rare_row)))
     scored = saved(rows.mapInArrow(score, schema), "classlm")
 
-    # So far every rare word counts as never seen; those that were seen bring the difference.
-    own = F.element_at(F.lit(classes.tolist()), _unit(units) + 1) + 1
-    taken, never = (F.element_at(F.lit(values.tolist()), own) for values in (discount, unseen))
-    rare = model.counts.where(F.col("n") < model.tokens * FREQUENT).select(
-        "word", F.log10(F.col("n") + 1).alias("base"), (F.log10(F.col("n") - taken) - never).alias("value"))
-    more = (scored.select("row", F.explode("rare").alias("word")).join(rare.hint("merge"), "word")
-            .groupBy("row").agg(F.count("*").alias("more_known"), F.sum("base").alias("more_base"), F.sum("value").alias("more_value")))
+    def of(values: np.ndarray, at: Column) -> Column:
+        return F.element_at(F.lit(values.ravel().tolist()), at + 1)
+
+    rare = model.counts.where(~_is_frequent(model.tokens)).select("word", "n", "class")
+    own, previous = F.col("own"), F.when(F.col("before") >= 0, F.col("before")).otherwise(F.lag("own").over(Window.partitionBy("row").orderBy("place")))
+    more = (scored.select("row", F.inline("rare")).join(rare.hint("merge"), "word", "left")
+            .select("row", "place", "n", "before", "after", F.coalesce("class", "guess").alias("own"))
+            .withColumn("before", previous)
+            .withColumn("value", of(transitions, F.col("before") * CLASSES + own) - of(mass, own)
+                        + F.coalesce(F.log10(F.col("n") - of(discount, own)), of(model.unseen, own))
+                        + F.when(F.col("after") >= 0, of(transitions, own * CLASSES + F.col("after"))).otherwise(0.0))
+            .groupBy("row").agg(F.count("n").alias("more_known"), F.coalesce(F.sum(F.log10(F.col("n") + 1)), F.lit(0.0)).alias("more_base"),
+                                F.sum("value").alias("more_value")))
     each = float(np.log10(model.tokens + model.types + 1))
     return scored.join(more, "row", "left").select(
         "kept.*", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -209,6 +210,36 @@ def test_no_unit_can_be_moved_to_advantage():
     assert all(likelihood(np.where(np.arange(20) == unit, to, label)) <= best + 1e-6 for unit in range(20) for to in range(4))
 
 
+def test_rare_words_of_one_ending_get_classes_of_their_own(spark):
+    rnd = random.Random(3)
+    # Two kinds of words take turns; all have the same ending, and most aren't among the most frequent.
+    kinds = [[f"{kind}{i}end" for i in range(600)] for kind in "ab"]
+    texts = [(" ".join(rnd.choice(kinds[i % 2]) for i in range(400)),) for _ in range(60)]
+    model = classlm.learn_classes(spark.createDataFrame(texts, "text string"))
+    number = {int(classlm._tokens(pa.array([word]))[0][0]): word[0] for kind in kinds for word in kind}
+    found = defaultdict(Counter)
+    for row in model.counts.where(F.col("word") != int(classlm.END)).collect():
+        found[row["class"]][number[row.word]] += 1
+    assert sum(max(kind.values()) for kind in found.values()) >= 0.98 * len(number)
+
+
+def test_best_classes_are_those_of_a_full_count():
+    rng = np.random.default_rng(2)
+    pairs, own = rng.poisson(2, (20, 20)).astype(float), rng.integers(0, 4, 20)
+
+    def likelihood(label):
+        member = np.eye(4)[label]
+        table = member.T @ pairs @ member
+        return sum(classlm._x_log_x(x).sum() * sign for x, sign in ((table, 1), (table.sum(0), -1), (table.sum(1), -1)))
+
+    member, others = np.eye(4)[own], pairs * (1 - np.eye(20))
+    around = np.hstack((others.T @ member, others @ member, np.diag(pairs)[:, None]))
+    word, key = np.nonzero(around)
+    best = classlm.best_classes(member.T @ pairs @ member, own, word, key, around[word, key])
+    for i in range(20):
+        assert best[i] == np.argmax([likelihood(np.where(np.arange(20) == i, to, own)) for to in range(4)])
+
+
 @pytest.mark.parametrize("pack", [lambda record: record, lambda record: gzip.compress(record)])
 def test_damaged_archives_lose_only_the_damaged_records(pack):
     # Payloads that look like records, and bytes damaged on purpose.
