@@ -24,12 +24,14 @@ from caregrid.operators.prospects import page
 @dataclass
 class Directory:
     """The directory tables: organisations, campuses, programs, the link table
-    ``(owner_type, owner_id, kind, term_id, ...)`` and the vocabulary."""
+    ``(owner_type, owner_id, kind, term_id, ...)``, the vocabulary, parent companies and owned content."""
     orgs: DataFrame
     campuses: DataFrame
     programs: DataFrame
     links: DataFrame
     terms: DataFrame | None = None
+    companies: DataFrame | None = None
+    content: DataFrame | None = None
 
 
 # ---------------------------------------------------------------- predicates

@@ -24,6 +24,8 @@ def load_directory(spark: SparkSession, root: str) -> S.Directory:
         programs=read_table(spark, root, "directory_programs"),
         links=read_table(spark, root, "term_links"),
         terms=read_table(spark, root, "vocab_terms"),
+        companies=read_table(spark, root, "parent_companies"),
+        content=read_table(spark, root, "owned_content"),
     )
 
 
