@@ -3,7 +3,8 @@
 A word's probability is that of its class after the class before, times that of the word within its
 class. Exchange clustering finds the classes: it moves words between them as long as the corpus becomes
 more likely. A first round on a table of fixed size moves the most frequent words by themselves and all others
-by their endings. From there on every word moves by itself, by the classes of all its neighbours.
+by their endings. Then all frequent words move by themselves, sweep by sweep, and in a last sweep every
+other word does. Each sweep reads the texts once and counts the classes around each word.
 
 Counts and classes of frequent words go to every task; there are at most two million by definition.
 The words beyond meet theirs in a join.
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 
 from caregrid.llm.tables import saved
 from caregrid.llm.words import in_slices, number_words, tally
+from caregrid.session import ship_package
 
 #: Words that move by themselves in the first round (the text's end among them), groups of endings, and classes.
 OWN, ENDINGS, CLASSES = 256, 256, 32
@@ -32,6 +34,8 @@ FREQUENT = 2.0**-21
 LEAST_GAIN = 0.002
 #: The number of the token that ends every text.
 END = np.int64(1)
+#: Keys of a word's neighbours: classes of those before, then of those after, then the word itself.
+KEYS = 2 * CLASSES + 1
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,13 +79,14 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class Units:
-    """The unit by which each token moves in the first round: its own, or that of its ending."""
+    """The unit by which a token moves: its own, or that of its ending. Those of endings come last, from ``least`` on at least."""
 
     own: np.ndarray
+    least: int = 0
 
     def of(self, tokens: np.ndarray, endings: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.own, tokens), len(self.own) - 1)
-        return np.where(self.own[at] == tokens, at, OWN + endings)
+        return np.where(self.own[at] == tokens, at, max(len(self.own), self.least) + endings)
 
 
 def count_pairs(texts: DataFrame, units: Units) -> np.ndarray:
@@ -166,56 +171,72 @@ def _find(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, words[at] == tokens if len(words) else np.zeros(len(tokens), bool)
 
 
-def count_word_pairs(texts: DataFrame, words: np.ndarray, ids: np.ndarray) -> DataFrame:
-    """How often each word follows each other one: ``left, right, n``.
+def _saved(df: DataFrame) -> DataFrame:
+    """Save a table and drop the shuffle files that it took, so that disk use doesn't add up over the sweeps."""
+    return saved(df, "classlm", drop_shuffles=True)
 
-    Frequent ``words`` have the ``ids`` given, all others a negative id made of their number.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text", 16_000_000):
-            tokens, _, _ = _tokens(batch.column("text"))
-            at, known = _find(words, np.concatenate(([END], tokens)))
-            own = np.where(known, ids[at], np.concatenate(([END], tokens)) | np.int64(-2**63))
-            order = np.lexsort((own[1:], own[:-1]))
-            left, right = own[:-1][order], own[1:][order]
-            first = np.flatnonzero(np.concatenate(([True], (left[1:] != left[:-1]) | (right[1:] != right[:-1]))))
-            times = np.diff(np.append(first, len(left)))
-            yield pa.RecordBatch.from_arrays([pa.array(left[first]), pa.array(right[first]), pa.array(times)], ["left", "right", "n"])
+def _sum_rows(batches: Iterator[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Sum the counts (last column) of rows that are equal in a key (first column), and pass them on in portions."""
+    held: list[tuple[np.ndarray, ...]] = []
 
-    return (texts.select(F.col("text").cast("string")).mapInArrow(count, "left long, right long, n long")
-            .groupBy("left", "right").agg(F.sum("n").alias("n")))
+    def merged() -> tuple[np.ndarray, ...]:
+        columns = [np.concatenate(column) for column in zip(*held, strict=True)]
+        keys, counts, first = tally(columns[0], columns[-1])
+        return keys, *(column[first] for column in columns[1:-1]), counts
 
+    for rows in batches:
+        held.append(rows)
+        if sum(len(x[0]) for x in held) > 1_000_000:
+            held = [merged()]
+            if len(held[0][0]) > 500_000:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], names)
+                held = []
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged()], names)
 
-def _saved(df: DataFrame) -> DataFrame:
-    """Save a table and drop the shuffle files that it took, so that disk use doesn't add up over the sweeps."""
-    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(name, None)
-    conf.set(name, "true")
-    try:
-        return saved(df, "classlm")
-    finally:
-        if before is None:
-            conf.unset(name)
-        else:
-            conf.set(name, before)
-
-
-def _neighbours(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``labels`` with the classes ``around`` each word: those before, from CLASSES on those after.
-
-    Twice CLASSES stands for the word itself, which moves along with it.
-    """
-    found = pairs.where("left = right").select(F.col("left").alias("to"), F.lit(2 * CLASSES).alias("key"), "n")
-    others = pairs.where("left <> right")
-    label = labels.select("id", "class")
-    for side, to, first in (("left", "right", 0), ("right", "left", CLASSES)):
-        for part in (others.where(F.col(side) >= 0).join(F.broadcast(label.where("id >= 0")), F.col(side) == F.col("id")),
-                     others.where(F.col(side) < 0).join(label.where("id < 0").hint("merge"), F.col(side) == F.col("id"))):
-            found = found.union(part.select(F.col(to).alias("to"), (F.col("class") + first).alias("key"), "n"))
-    around = (found.groupBy("to", "key").agg(F.sum("n").alias("n"))
-              .groupBy("to").agg(F.collect_list(F.struct("key", "n")).alias("around")))
-    return labels.join(around.hint("merge"), F.col("id") == F.col("to")).drop("to")
+
+def write_units(texts: DataFrame, units: Units) -> DataFrame:
+    """The units of all tokens in reading order, each row (``units``) those of many texts, so that sweeps read no words."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = units.of(np.array([END]), np.array([0]))
+        for batch in in_slices(batches, "text", 4_000_000):
+            tokens, endings, _ = _tokens(batch.column("text"))
+            own = np.concatenate((first, units.of(tokens, endings))).astype("<i4")
+            yield pa.RecordBatch.from_arrays([pa.array([own.tobytes()], pa.binary())], ["units"])
+
+    return texts.select(F.col("text").cast("string")).mapInArrow(write, "units binary")
+
+
+def _tallied(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys below ``size`` and how often each occurs."""
+    if size > 8 * len(keys):
+        return np.unique(keys, return_counts=True)
+    counts = np.bincount(keys, minlength=size)
+    seen = np.flatnonzero(counts)
+    return seen, counts[seen]
+
+
+def count_unit_neighbours(written: DataFrame, classes: np.ndarray) -> DataFrame:
+    """How often each unit has neighbours of each class: ``unit, around`` (see :func:`best_classes` for the keys)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple[np.ndarray, ...]]:
+            for batch in batches:
+                for units in batch.column("units"):
+                    own = np.frombuffer(units.as_buffer(), "<i4").astype(np.int64)
+                    left, right, label = own[:-1], own[1:], classes[own]
+                    other = left != right
+                    keys = np.concatenate((right * KEYS + np.where(other, label[:-1], 2 * CLASSES),
+                                           (left * KEYS + CLASSES + label[1:])[other]))
+                    yield _tallied(keys, len(classes) * KEYS)
+        yield from _sum_rows(rows(), ["key", "n"])
+
+    return (written.mapInArrow(count, "key long, n long")
+            .groupBy("key").agg(F.sum("n").alias("n"))
+            .groupBy(F.floor(F.col("key") / KEYS).alias("unit"))
+            .agg(F.collect_list(F.struct((F.col("key") % KEYS).alias("key"), "n")).alias("around")))
 
 
 def _x_log_x(x: np.ndarray) -> np.ndarray:
@@ -229,7 +250,7 @@ def best_classes(table: np.ndarray, own: np.ndarray, word: np.ndarray, key: np.n
     """
     f, size, rows = _x_log_x, len(table), np.arange(len(own))
     seen = np.zeros((len(own), 2 * size + 1))
-    seen[word, key] = n
+    np.add.at(seen, (word, key), n)
     before, after, itself = seen[:, :size], seen[:, size:-1], seen[:, -1]
     mine = np.arange(size) == own[:, None]
     gain = np.zeros((len(own), size))
@@ -254,36 +275,108 @@ def best_classes(table: np.ndarray, own: np.ndarray, word: np.ndarray, key: np.n
     return np.where(gain[rows, best] > gain[rows, own] + 1e-6, best, own)
 
 
-def exchange_words(pairs: DataFrame, labels: DataFrame, tokens: int) -> tuple[DataFrame, np.ndarray]:
-    """Move every word to its best class, sweep by sweep; returns the labels and the pairs of their classes.
+def _moved(batch: pa.RecordBatch, table: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The best class for each row by its neighbours ``around``."""
+    near = batch.column("around").flatten()
+    word = np.repeat(np.arange(batch.num_rows), batch.column("around").value_lengths().to_numpy())
+    return best_classes(table, own, word, near.field("key").to_numpy() % KEYS, near.field("n").to_numpy())
+
 
-    All words of a sweep move at once. The last sweep counts only if it made the pairs more likely.
+def exchange_units(texts: DataFrame, units: Units, classes: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """Move frequent words and groups of endings to their best classes, sweep by sweep.
+
+    All move at once. The last sweep counts only if it made the pairs more likely. Returns the classes
+    by unit, and how often one class follows another.
     """
-    kept, likely = None, -np.inf
+    written, kept, likely = _saved(write_units(texts, units)), None, -np.inf
     while True:
-        around = _saved(_neighbours(pairs, labels))
-        found = (around.select("class", F.explode("around").alias("x")).where(F.col("x.key") >= CLASSES)
-                 .groupBy("class", "x.key").agg(F.sum("x.n").alias("n")).toPandas())
-        table = np.zeros((CLASSES, CLASSES))
-        after = found["key"].to_numpy(np.int64) - CLASSES
-        np.add.at(table, (found["class"], np.where(after == CLASSES, found["class"], after)), found["n"])
+        around = _saved(count_unit_neighbours(written, classes))
+        # Every pair of tokens is in the second one's neighbours.
+        found = (around.select("unit", F.inline("around")).where((F.col("key") < CLASSES) | (F.col("key") == 2 * CLASSES))
+                 .groupBy("unit", "key").agg(F.sum("n").alias("n")))
+
+        def classed(batches: Iterator[pa.RecordBatch], classes: np.ndarray = classes) -> Iterator[pa.RecordBatch]:
+            pairs = np.zeros(CLASSES * CLASSES, np.int64)
+            for batch in batches:
+                own, key = classes[batch.column("unit").to_numpy()], batch.column("key").to_numpy()
+                np.add.at(pairs, np.where(key < CLASSES, key, own) * CLASSES + own, batch.column("n").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pairs))), pa.array(pairs)], ["pair", "n"])
+
+        counted = found.mapInArrow(classed, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+        table = np.zeros(CLASSES * CLASSES)
+        table[counted["pair"]] = counted["n"]
+        table = table.reshape(CLASSES, CLASSES)
         now = _x_log_x(table).sum() - _x_log_x(table.sum(axis=0)).sum() - _x_log_x(table.sum(axis=1)).sum()
         before, likely = likely, max(now, likely)
         if kept is None or now > before:
-            kept = labels, table
+            kept = classes, table
         if now - before < LEAST_GAIN * max(tokens, 1) or not tokens:
             return kept
 
-        def move(batches: Iterator[pa.RecordBatch], table: np.ndarray = table) -> Iterator[pa.RecordBatch]:
+        def move(batches: Iterator[pa.RecordBatch], table: np.ndarray = table, classes: np.ndarray = classes) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                lists = batch.column("around")
-                near = lists.flatten()
-                word = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
-                best = best_classes(table, batch.column("class").to_numpy(), word, near.field("key").to_numpy(), near.field("n").to_numpy())
-                yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("word", "ending", "n", "id")), pa.array(best.astype(np.int32))],
-                                                 ["word", "ending", "n", "id", "class"])
+                unit = batch.column("unit")
+                best = _moved(batch, table, classes[unit.to_numpy()])
+                yield pa.RecordBatch.from_arrays([unit, pa.array(best.astype(np.int32))], ["unit", "class"])
+
+        # As many rows as there are units, of which two million are frequent words at most.
+        moved = around.mapInArrow(move, "unit long, class int").toPandas()
+        classes = classes.copy()
+        classes[moved["unit"]] = moved["class"]
 
-        labels = _saved(around.mapInArrow(move, "word long, ending int, n long, id long, class int"))
+
+def place_words(texts: DataFrame, units: Units, classes: np.ndarray, table: np.ndarray) -> DataFrame:
+    """Every word with its class: ``word, ending, n, class, around``.
+
+    Frequent words keep theirs; each other word goes where it makes the pairs most likely. Keys from ``KEYS`` on stand
+    for neighbours that aren't frequent, by the classes of their endings.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "text", 4_000_000):
+            tokens, endings, _ = _tokens(batch.column("text"))
+            tokens, endings = np.concatenate(([END], tokens)), np.concatenate(([0], endings))
+            unit = units.of(tokens, endings)
+            seen = classes[unit] + np.where(unit < len(units.own), 0, KEYS)
+            words, first, own = np.unique(tokens, return_index=True, return_inverse=True)
+            other = own[:-1] != own[1:]
+            keys = np.concatenate((own[1:] * 2 * KEYS + np.where(other, seen[:-1], 2 * CLASSES),
+                                   (own[:-1] * 2 * KEYS + CLASSES + seen[1:])[other]))
+            keys, n = _tallied(keys, len(words) * 2 * KEYS)
+            at = keys // (2 * KEYS)
+            yield pa.RecordBatch.from_arrays([pa.array(words[at]), pa.array(endings[first[at]].astype(np.int32)),
+                                              pa.array((keys % (2 * KEYS)).astype(np.int32)), pa.array(n)], ["word", "ending", "key", "n"])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            unit = units.of(batch.column("word").to_numpy(), batch.column("ending").to_numpy())
+            own = classes[unit]
+            best = np.where(unit < len(units.own), own, _moved(batch, table, own))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(best.astype(np.int32))], [*batch.schema.names, "class"])
+
+    comes_second = (F.col("key") % KEYS < CLASSES) | (F.col("key") == 2 * CLASSES)
+    words = (texts.select(F.col("text").cast("string")).mapInArrow(count, "word long, ending int, key int, n long")
+             .groupBy("word", "ending", "key").agg(F.sum("n").alias("n"))
+             .groupBy("word", "ending").agg(F.sum(F.when(comes_second, F.col("n"))).alias("n"), F.collect_list(F.struct("key", "n")).alias("around")))
+    kind = "array<struct<key:int,n:bigint>>"
+    return words.mapInArrow(place, f"word long, ending int, n long, around {kind}, class int")
+
+
+def class_pairs(words: DataFrame) -> np.ndarray:
+    """How often each class follows each other one, from the neighbours of placed words.
+
+    Pairs with a frequent word are counted from the other word's side, so both classes are final. Of two words that aren't
+    frequent, the second counts by its ending.
+    """
+    rows = (words.select("class", "frequent", F.inline("around")).groupBy("class", "frequent", "key")
+            .agg(F.sum("n").alias("n")).toPandas())
+    table = np.zeros((CLASSES, CLASSES))
+    own, key, n = (rows[name].to_numpy(np.int64) for name in ("class", "key", "n"))
+    rare, key, often = key >= KEYS, key % KEYS, rows["frequent"].to_numpy(bool)
+    for chosen, left, right in ((key == 2 * CLASSES, own, own), ((key < CLASSES) & ~rare, key, own),
+                                ((key >= CLASSES) & (key < 2 * CLASSES) & ~often, own, key - CLASSES)):
+        np.add.at(table, (left[chosen], right[chosen]), n[chosen])
+    return table
 
 
 @dataclass
@@ -302,22 +395,21 @@ class ClassModel:
 
 def learn_classes(texts: DataFrame) -> ClassModel:
     """Learn word counts, classes and their transitions from all of ``text``; null texts are empty."""
+    ship_package(texts.sparkSession)
     counts = _saved(count_words(texts))
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("types")).first()
     top = counts.where(F.col("word") != int(END)).orderBy(F.desc("n"), "word").limit(OWN - 1).select("word").collect()
-    units = Units(np.sort(np.array([int(END), *[row.word for row in top]], np.int64)))
+    units = Units(np.sort(np.array([int(END), *[row.word for row in top]], np.int64)), OWN)
     first = exchange_classes(count_pairs(texts, units))
 
-    # The most frequent words get the smallest ids, which take the least room.
-    frequent = counts.where(_is_frequent(sums.n)).select("word", "n").toPandas().sort_values(["n", "word"], ascending=[False, True])
-    frequent["id"] = np.arange(len(frequent))
-    ids = texts.sparkSession.createDataFrame(frequent[["word", "id"]], "word long, id long")
-    by_word = frequent.sort_values("word")
-    labels = _saved(counts.join(F.broadcast(ids), "word", "left").select(
-        "word", "ending", "n", F.coalesce("id", F.col("word").bitwiseOR(F.lit(-2**63))).alias("id"),
-        F.element_at(F.lit(first.tolist()), _unit(units) + 1).cast("int").alias("class")))
-    pairs = _saved(count_word_pairs(texts, by_word["word"].to_numpy(np.int64), by_word["id"].to_numpy(np.int64)))
-    labels, table = exchange_words(pairs, labels, sums.n)
+    frequent = counts.where(_is_frequent(sums.n)).select("word", "ending").toPandas().sort_values("word")
+    every = Units(frequent["word"].to_numpy(np.int64) if len(frequent) else np.array([END]))
+    endings = frequent["ending"].to_numpy(np.int64) if len(frequent) else np.array([0])
+    # Words begin where the first round put them, or their endings.
+    start = np.concatenate((first[units.of(every.own, endings)], first[OWN:]))
+    classes, table = exchange_units(texts, every, start, sums.n)
+    labels = _saved(place_words(texts, every, classes, table).withColumn("frequent", _is_frequent(sums.n)))
+    table = class_pairs(labels)
 
     share = (table.sum(axis=0) + 0.5) / (table.sum() + 0.5 * CLASSES)
     transitions = np.log10((table + 8 * share) / (table.sum(axis=1, keepdims=True) + 8))
@@ -330,7 +422,7 @@ def learn_classes(texts: DataFrame) -> ClassModel:
     np.add.at(found, groups["class"].to_numpy(np.int64), groups[["n", "types", "once", "twice"]].to_numpy(float))
     n, types, once, twice = found.T
     # A new word is most like those of its ending that were seen once.
-    guesses = first[OWN:].copy()
+    guesses = classes[len(every.own):].copy()
     likest = groups[groups["once"] > 0].sort_values(["once", "class"]).drop_duplicates("ending", keep="last")
     guesses[likest["ending"].to_numpy(np.int64)] = likest["class"]
     discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.9)
@@ -339,12 +431,6 @@ def learn_classes(texts: DataFrame) -> ClassModel:
                       discount, np.where(empty, 0, np.log10(np.where(empty, 1, discount * types))))
 
 
-def _unit(units: Units) -> Column:
-    """The unit of a row of word counts."""
-    places = F.create_map(*[F.lit(x) for pair in zip(units.own.tolist(), range(len(units.own)), strict=True) for x in pair])
-    return F.coalesce(F.try_element_at(places, F.col("word")), OWN + F.col("ending"))
-
-
 def score_texts(docs: DataFrame, model: ClassModel, *keep: Column | str) -> DataFrame:
     """Score every text of ``docs``, read as a whole: the ``keep`` columns and
 
@@ -356,8 +442,8 @@ def score_texts(docs: DataFrame, model: ClassModel, *keep: Column | str) -> Data
     frequent = model.counts.where(_is_frequent(model.tokens)).select("word", "n", "class").toPandas().sort_values("word")
     words, seen, classes = (frequent[name].to_numpy(np.int64) for name in ("word", "n", "class"))
     if not len(words):
-        # Without training texts there is still the end of a text.
-        words, seen, classes = np.array([END]), np.ones(1, np.int64), np.zeros(1, np.int64)
+        # Without training texts there is still the end of a text, which was never seen either.
+        words, seen, classes = np.array([END]), np.zeros(1, np.int64), np.zeros(1, np.int64)
     guesses, transitions, mass, discount = model.guesses, model.transitions, model.mass, model.discount
     text = "_text_to_score"
     rows = docs.select(F.struct(*keep).alias("kept"), F.col("text").cast("string").alias(text))
@@ -372,9 +458,9 @@ def score_texts(docs: DataFrame, model: ClassModel, *keep: Column | str) -> Data
             # The class of a rare word is found later, and so are the transitions to it and from it.
             own = np.where(known, classes[at], -1)
             before, after = np.concatenate(([end], own[:-1])), np.append(own[1:], end)
-            value = np.where(known, np.log10(seen[at] - discount[own]) - mass[own], 0)
+            value = np.where(known, np.log10(np.maximum(seen[at], 1) - discount[own]) - mass[own], 0)
             value += np.where(known & (before >= 0), transitions[before, own], 0)
-            sums = [np.add.reduceat(x, bounds[:-1]) for x in (known.astype(np.int64), np.where(known, np.log10(seen[at] + 1), 0), value)]
+            sums = [np.add.reduceat(x, bounds[:-1]) for x in ((known & (seen[at] > 0)).astype(np.int64), np.where(known, np.log10(seen[at] + 1), 0), value)]
             rare = np.flatnonzero(~known)
             items = pa.StructArray.from_arrays(
                 [pa.array(x[rare].astype(kind)) for x, kind in ((np.arange(len(tokens)), np.int32), (tokens, np.int64), (guesses[endings], np.int32),

@@ -11,16 +11,29 @@ from pyspark.sql import DataFrame
 from caregrid.session import run_dir, ship_package
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def saved(df: DataFrame, name: str, drop_shuffles: bool = False) -> DataFrame:
     """Write a table under the shared folder and read it back.
 
     Costly steps run once however often their rows are used, and an executor that is lost later
-    takes nothing with it.
+    takes nothing with it. With ``drop_shuffles`` the shuffle files that the table took go at once, not
+    when the driver next collects its garbage.
     """
-    ship_package(df.sparkSession)
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    ship_package(spark)
+    path, before = run_dir(spark, name), spark.conf.get(_CLEANUP, None)
+    if drop_shuffles:
+        spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if drop_shuffles and before is None:
+            spark.conf.unset(_CLEANUP)
+        elif drop_shuffles:
+            spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
