@@ -226,7 +226,7 @@ def _verified(docs: DataFrame, members: DataFrame, n: int, threshold: float) ->
                 ["node", "linked", "first", "split"])
 
     found = saved(_by_group(_in_parts(rows, "cluster"), "cluster", compare,
-                            "node long, linked long, first long, split boolean"), "duplicates")
+                            "node long, linked long, first long, split boolean"), "duplicates", drop_shuffles=True)
     # Only clusters of several parts need their parts' groups joined.
     several = found.where("split").select(F.col("node").alias("a"))
     links = found.join(several, found.node == several.a, "left_semi").select(F.col("node").alias("a"), F.col("first").alias("b"))
