@@ -7,7 +7,7 @@ result is written and read again, so a stage runs once and a lost executor costs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caregrid.llm.jaccard import near_duplicates
@@ -20,10 +20,17 @@ from caregrid.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter and those of which no language has two fifths of the letters."""
+    """Drop documents without a letter and those mostly in a script that no learned language uses."""
     whole = F.struct(*[F.col(name) for name in docs.columns]).alias("doc")
     labelled = identify_languages(docs, learn_languages(docs), whole)
-    return labelled.where((F.col("lang_pred") != "und") & (F.col("score") >= 0.4)).select("doc.*")
+    length = lambda spans: F.aggregate(spans, F.lit(0), lambda sum_, x: sum_ + x["end"] - x["start"])
+    unknown = length(F.filter("spans", lambda x: x["lang"] == "und"))
+    return labelled.where((F.col("lang_pred") != "und") & (2 * unknown <= length(F.col("spans")))).select("doc.*")
+
+
+def row_key(doc_id: Column | str, text_hash: Column | str) -> Column:
+    """One value, never null, for a document's id and text."""
+    return F.concat_ws(":", F.coalesce((F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string"), F.lit("")), text_hash)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,12 +43,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
             .agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")))
     dropped = (found.join(kept, F.col("class_key") == F.col("key"))
                .where(~F.struct("doc_id", "text_hash").eqNullSafe(F.col("kept")))
-               .select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct())
-    keys = ["key", "text_hash"]
-    keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("key"),
-                        F.xxhash64("text").alias("text_hash"))
-    left = keyed.join(dropped, F.col("key").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left_anti")
-    return (left.withColumn("copy", F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)))
+               .select(row_key("doc_id", "text_hash").alias("row")).distinct())
+    keyed = docs.select(F.struct("*").alias("doc"), row_key(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("row"))
+    # One shuffle of the texts serves both the join and the numbering, at every size.
+    left = keyed.join(dropped.hint("merge"), "row", "left_anti")
+    return (left.withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row")))
             .where("copy = 1").select("doc.*"))
 
 
