@@ -68,8 +68,9 @@ def _shrink(level: DataFrame, parent: DataFrame | None, key: str, above: str | N
     else:
         rows = level.join(parent.select(above, F.col("share").alias("prior")), above)
     noise = F.col("prior") * (1 - F.col("prior"))
-    spread = rows.agg(((F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - F.col("prior"), 2) / noise) - F.count("*"))
-                       / F.sum(F.col("n") - 1)).alias("spread"))
+    # Members of one page each say nothing about their spread.
+    spread = rows.agg(F.try_divide(F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - F.col("prior"), 2) / noise) - F.count("*"),
+                                   F.sum(F.col("n") - 1)).alias("spread"))
     held = 1 / F.least(F.greatest(F.coalesce("spread", F.lit(0.0)), F.lit(0.001)), F.lit(0.9)) - 1
     rows = rows.crossJoin(F.broadcast(spread.select(held.alias("held"))))  # a single row
     return (rows.withColumn("share", (F.col("bad") + F.col("held") * F.col("prior")) / (F.col("n") + F.col("held")))

@@ -357,3 +357,15 @@ def test_empty_tables_give_empty_results(docs, tokenizer_file, spark):
     assert neighbours.nearest_vectors(vectors, F.lit(True)).count() == 0
     assert products.top_products(vectors, F.lit(True)).count() == 0
     assert reputation.host_reputations(spark.createDataFrame([], "host string, bad boolean")).count() == 0
+
+
+def test_hosts_with_one_page_each_get_a_reputation(spark):
+    pages = spark.createDataFrame([(f"h{i}.example", i % 2 == 0) for i in range(6)], "host string, bad boolean")
+    found = reputation.host_reputations(pages).collect()
+    assert len(found) == 6 and all(0 < row.share < 1 for row in found)
+
+
+def test_texts_score_nothing_as_known_without_training(spark):
+    docs = spark.createDataFrame([(1, "hello world")], "doc_id long, text string")
+    row = classlm.score_texts(docs, classlm.learn_classes(docs.limit(0)), "doc_id").first()
+    assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0.0)
