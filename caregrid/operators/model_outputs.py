@@ -67,7 +67,9 @@ def cite_sources(text: Column, supports: Column, chunks: Column) -> Column:
         rest = F.array_join(F.slice(letters, last + 1, F.greatest(F.size(letters) - last, F.lit(0))), "")
         return F.concat(F.array_join(F.transform(marks, piece), ""), rest)
 
-    return F.when(text.isNotNull(), pieces(marks, letters))
+    # A list of one item binds both, so that they are computed once and not again for every piece.
+    bound = F.array(F.struct(marks.alias("marks"), letters.alias("letters")))
+    return F.when(text.isNotNull(), F.transform(bound, lambda x: pieces(x["marks"], x["letters"]))[0])
 
 
 def normalize_investigations(responses: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ import zipfile
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caregrid.session import ship_package
+from caregrid.sources.releases import RELEASE_HEADERS, release_columns
 from caregrid.sources.tables import REGISTRY_ROW_COLUMNS
 
 # The data member of a release archive, compared without regard to case.
@@ -38,17 +38,17 @@ def _open(path: str):
     return filesystem.open_input_file(inner)
 
 
-def read_registry_archives(paths: DataFrame, columns=REGISTRY_ROW_COLUMNS) -> DataFrame:
+def read_registry_archives(paths: DataFrame) -> DataFrame:
     """Registry rows of every archive listed in ``paths`` (column ``path``).
 
     Each archive is one unit of work: its data member cannot be split, so the
     archives are spread over tasks and each task streams its member in
     chunks of ``CHUNK_ROWS`` rows as Arrow batches, never holding a whole
-    file. Every column is text, bound by header name; a blank cell is NULL.
-    Adds ``archive`` and ``member``.
+    file. Every column is text, bound by its published header; a blank cell is NULL,
+    and a missing header is an error. Adds ``archive`` and ``member``.
     """
     ship_package(paths.sparkSession)
-    cols = list(columns)
+    cols, headers = list(REGISTRY_ROW_COLUMNS), set(RELEASE_HEADERS.values())
     schema = T.StructType([T.StructField(c, T.StringType()) for c in cols]
                           + [T.StructField("archive", T.StringType()), T.StructField("member", T.StringType())])
     arrow_schema = pa.schema([(c, pa.string()) for c in cols] + [("archive", pa.string()), ("member", pa.string())])
@@ -61,24 +61,15 @@ def read_registry_archives(paths: DataFrame, columns=REGISTRY_ROW_COLUMNS) -> Da
                     with zf.open(member) as fh:
                         text = io.TextIOWrapper(fh, encoding="utf-8", newline="")
                         for chunk in pd.read_csv(text, dtype=str, keep_default_na=False, na_values=[""],
-                                                 chunksize=CHUNK_ROWS):
-                            out = chunk.reindex(columns=cols).astype(object).where(chunk.reindex(columns=cols).notna(), None)
+                                                 usecols=lambda header: header in headers, chunksize=CHUNK_ROWS):
+                            found = release_columns(chunk.columns, f"{path}: {member}")
+                            out = chunk.rename(columns={header: column for column, header in found.items()})
+                            out = out.reindex(columns=cols).astype(object)
+                            out = out.where(out.notna(), None)
+                            out["release_file"] = member.rsplit("/", 1)[-1]
                             out["archive"] = path
                             out["member"] = member
                             yield pa.RecordBatch.from_pandas(out, schema=arrow_schema, preserve_index=False)
 
     n = max(1, paths.select("path").distinct().count())
     return paths.select("path").distinct().repartition(n, "path").mapInArrow(read, schema)
-
-
-def release_of(member: str) -> str:
-    return member.rsplit("/", 1)[-1]
-
-
-def with_release_file(rows: DataFrame) -> DataFrame:
-    """Use the archive member's name as the row's release file when the CSV
-    itself does not carry one."""
-    name = F.regexp_extract("member", r"([^/]+)$", 1)
-    if "release_file" in rows.columns:
-        return rows.withColumn("release_file", F.coalesce("release_file", name))
-    return rows.withColumn("release_file", name)

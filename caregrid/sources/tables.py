@@ -92,16 +92,6 @@ def read_registry_responses(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "registry_responses", REGISTRY_RESPONSES)
 
 
-def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headered bulk registry CSV with every column as a string.
-
-    ``escape='"'`` keeps doubled quotes and trailing backslashes inside their
-    field; columns are bound by header name, never by position.
-    """
-    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-            .option("inferSchema", False).csv(path))
-
-
 def check_columns(df: DataFrame, required, what: str) -> DataFrame:
     """Fail, naming them, when required columns are missing."""
     missing = [c for c in required if c not in df.columns]
@@ -113,7 +103,7 @@ def check_columns(df: DataFrame, required, what: str) -> DataFrame:
 def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
     """The hand-kept seed CSV, all text, checked for its 11 headers before any
     row is read."""
-    df = read_registry_csv(spark, path)
+    df = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
     return check_columns(df, SEED_COLUMNS, "seed list")
 
 
