@@ -34,6 +34,8 @@ FREQUENT = 2.0**-21
 LEAST_GAIN = 0.002
 #: The number of the token that ends every text.
 END = np.int64(1)
+#: Stands for pairs of classes in a table of words.
+PAIRS = np.int64(2)
 #: Keys of a word's neighbours: classes of those before, then of those after, then the word itself.
 KEYS = 2 * CLASSES + 1
 
@@ -292,8 +294,7 @@ def exchange_units(texts: DataFrame, units: Units, classes: np.ndarray, tokens:
     while True:
         around = _saved(count_unit_neighbours(written, classes))
         # Every pair of tokens is in the second one's neighbours.
-        found = (around.select("unit", F.inline("around")).where((F.col("key") < CLASSES) | (F.col("key") == 2 * CLASSES))
-                 .groupBy("unit", "key").agg(F.sum("n").alias("n")))
+        found = around.select("unit", F.inline("around")).where((F.col("key") < CLASSES) | (F.col("key") == 2 * CLASSES))
 
         def classed(batches: Iterator[pa.RecordBatch], classes: np.ndarray = classes) -> Iterator[pa.RecordBatch]:
             pairs = np.zeros(CLASSES * CLASSES, np.int64)
@@ -329,7 +330,8 @@ def place_words(texts: DataFrame, units: Units, classes: np.ndarray, table: np.n
     """Every word with its class: ``word, ending, n, class, around``.
 
     Frequent words keep theirs; each other word goes where it makes the pairs most likely. Keys from ``KEYS`` on stand
-    for neighbours that aren't frequent, by the classes of their endings.
+    for neighbours that aren't frequent, by the classes of their endings. The row of ``PAIRS`` has how often frequent words
+    of one class follow those of another.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -337,15 +339,29 @@ def place_words(texts: DataFrame, units: Units, classes: np.ndarray, table: np.n
             tokens, endings, _ = _tokens(batch.column("text"))
             tokens, endings = np.concatenate(([END], tokens)), np.concatenate(([0], endings))
             unit = units.of(tokens, endings)
-            seen = classes[unit] + np.where(unit < len(units.own), 0, KEYS)
-            words, first, own = np.unique(tokens, return_index=True, return_inverse=True)
-            other = own[:-1] != own[1:]
-            keys = np.concatenate((own[1:] * 2 * KEYS + np.where(other, seen[:-1], 2 * CLASSES),
-                                   (own[:-1] * 2 * KEYS + CLASSES + seen[1:])[other]))
+            label, rare = classes[unit], unit >= len(units.own)
+            both = ~rare[:-1] & ~rare[1:]
+            pairs, times = _tallied((label[:-1] * CLASSES + label[1:])[both], CLASSES * CLASSES)
+            # How often frequent words occur; the first end is no token of these texts.
+            often = unit[1:][~rare[1:]]
+            known, seen = _tallied(often, len(units.own))
+            ending = np.zeros(len(units.own), np.int64)
+            ending[often] = endings[1:][~rare[1:]]
+            # What stands around each other word.
+            words, first, own = np.unique(tokens[rare], return_index=True, return_inverse=True)
+            place = np.zeros(len(tokens), np.int64)
+            place[rare] = own
+            other, near = tokens[:-1] != tokens[1:], label + np.where(rare, KEYS, 0)
+            keys = np.concatenate(((place[1:] * 2 * KEYS + np.where(other, near[:-1], 2 * CLASSES))[rare[1:]],
+                                   (place[:-1] * 2 * KEYS + CLASSES + near[1:])[rare[:-1] & other]))
             keys, n = _tallied(keys, len(words) * 2 * KEYS)
             at = keys // (2 * KEYS)
-            yield pa.RecordBatch.from_arrays([pa.array(words[at]), pa.array(endings[first[at]].astype(np.int32)),
-                                              pa.array((keys % (2 * KEYS)).astype(np.int32)), pa.array(n)], ["word", "ending", "key", "n"])
+            columns = [np.concatenate(x) for x in (
+                (np.full(len(pairs), PAIRS), units.own[known], words[at]),
+                (np.zeros(len(pairs), np.int64), ending[known], endings[rare][first[at]]),
+                (pairs, np.full(len(known), -1), keys % (2 * KEYS)), (times, seen, n))]
+            yield pa.RecordBatch.from_arrays([pa.array(x.astype(kind)) for x, kind in zip(columns, (np.int64, np.int32, np.int32, np.int64), strict=True)],
+                                             ["word", "ending", "key", "n"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -365,16 +381,19 @@ def place_words(texts: DataFrame, units: Units, classes: np.ndarray, table: np.n
 def class_pairs(words: DataFrame) -> np.ndarray:
     """How often each class follows each other one, from the neighbours of placed words.
 
-    Pairs with a frequent word are counted from the other word's side, so both classes are final. Of two words that aren't
-    frequent, the second counts by its ending.
+    Pairs with a frequent word are counted with the final classes of both. Of two words that aren't frequent, the second
+    counts by its ending.
     """
-    rows = (words.select("class", "frequent", F.inline("around")).groupBy("class", "frequent", "key")
+    own = F.when(F.col("word") == int(PAIRS), -1).otherwise(F.col("class"))
+    rows = (words.select(own.alias("own"), F.inline("around")).where("key >= 0").groupBy("own", "key")
             .agg(F.sum("n").alias("n")).toPandas())
+    own, key, n = (rows[name].to_numpy(np.int64) for name in ("own", "key", "n"))
     table = np.zeros((CLASSES, CLASSES))
-    own, key, n = (rows[name].to_numpy(np.int64) for name in ("class", "key", "n"))
-    rare, key, often = key >= KEYS, key % KEYS, rows["frequent"].to_numpy(bool)
+    known = own < 0
+    np.add.at(table, (key[known] // CLASSES, key[known] % CLASSES), n[known])
+    own, rare, key, n = own[~known], key[~known] >= KEYS, key[~known] % KEYS, n[~known]
     for chosen, left, right in ((key == 2 * CLASSES, own, own), ((key < CLASSES) & ~rare, key, own),
-                                ((key >= CLASSES) & (key < 2 * CLASSES) & ~often, own, key - CLASSES)):
+                                ((key >= CLASSES) & (key < 2 * CLASSES), own, key - CLASSES)):
         np.add.at(table, (left[chosen], right[chosen]), n[chosen])
     return table
 
@@ -408,8 +427,8 @@ def learn_classes(texts: DataFrame) -> ClassModel:
     # Words begin where the first round put them, or their endings.
     start = np.concatenate((first[units.of(every.own, endings)], first[OWN:]))
     classes, table = exchange_units(texts, every, start, sums.n)
-    labels = _saved(place_words(texts, every, classes, table).withColumn("frequent", _is_frequent(sums.n)))
-    table = class_pairs(labels)
+    placed = _saved(place_words(texts, every, classes, table))
+    table, labels = class_pairs(placed), placed.where(F.col("word") != int(PAIRS))
 
     share = (table.sum(axis=0) + 0.5) / (table.sum() + 0.5 * CLASSES)
     transitions = np.log10((table + 8 * share) / (table.sum(axis=1, keepdims=True) + 8))
