@@ -158,11 +158,3 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Colu
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlng / 2), 2)
     a = F.least(F.lit(1.0), F.greatest(F.lit(0.0), a))
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
-
-
-def phrase_pattern(phrase: Column) -> Column:
-    """Case-insensitive regex matching ``phrase`` literally as a whole phrase:
-    no letter or digit directly before or after it."""
-    return F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])\Q"),
-                    F.replace(phrase, F.lit(r"\E"), F.lit(r"\E\\E\Q")),
-                    F.lit(r"\E(?![\p{L}\p{N}])"))

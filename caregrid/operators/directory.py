@@ -48,6 +48,66 @@ def hydrate_orgs(d: Directory) -> DataFrame:
                     F.coalesce("campuses", empty_campuses).alias("campuses")))
 
 
+_TERM_LIST = "array<struct<kind:string,term_id:bigint,slug:string,display_name:string>>"
+_CONTENT_LIST = "array<struct<content_id:bigint,kind:string,title:string,text:string,rating:int>>"
+_PROGRAM_LIST = "array<struct<id:string,name:string,level_of_care_id:bigint>>"
+
+
+def _nested(rows: DataFrame, owner: str, fields: list[str], name: str) -> DataFrame:
+    """One sorted list ``name`` of ``fields`` per ``owner``; the first field orders the list."""
+    return (rows.filter(F.col(owner).isNotNull()).groupBy(F.col(owner).alias(f"_{name}_owner"))
+            .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name)))
+
+
+def _terms_and_content(d: Directory, owner_type: str) -> tuple[DataFrame, DataFrame]:
+    """The distinct terms and all owned content of every entity of one type."""
+    terms = (d.links.filter(F.col("owner_type") == owner_type).select("owner_id", "term_id").distinct()
+             .join(d.terms.select("term_id", "kind", "slug", "display_name"), "term_id"))
+    content = d.content.filter(F.col("owner_type") == owner_type)
+    return (_nested(terms, "owner_id", ["kind", "term_id", "slug", "display_name"], "terms"),
+            _nested(content, "owner_id", ["content_id", "kind", "title", "text", "rating"], "content"))
+
+
+def _attach(parents: DataFrame, lists: DataFrame, name: str, type_: str) -> DataFrame:
+    """``parents`` (by ``id``) with their list ``name``, empty where they have none."""
+    return (parents.join(lists, F.col("id") == F.col(f"_{name}_owner"), "left").drop(f"_{name}_owner")
+            .withColumn(name, F.coalesce(name, F.array().cast(type_))))
+
+
+def hydrate_campuses(d: Directory) -> DataFrame:
+    """Campuses with their organisation, programs, terms and owned content nested inside.
+
+    A campus of an unknown organisation keeps its row with a null ``org``; empty relations are empty lists. Every
+    relation is gathered per campus before it is joined, so no join multiplies rows.
+    """
+    terms, content = _terms_and_content(d, "campus")
+    orgs = d.orgs.select(F.col("id").alias("_org"), F.struct("id", "slug", "name").alias("org"))
+    rows = (d.campuses.select("id", "name", "city", "state", "org_id")
+            .join(orgs, F.col("org_id") == F.col("_org"), "left"))
+    programs = _nested(d.programs, "campus_id", ["id", "name", "level_of_care_id"], "programs")
+    rows = _attach(rows, programs, "programs", _PROGRAM_LIST)
+    rows = _attach(_attach(rows, terms, "terms", _TERM_LIST), content, "content", _CONTENT_LIST)
+    return rows.select("id", "name", "city", "state", "org", "programs", "terms", "content")
+
+
+def hydrate_programs(d: Directory) -> DataFrame:
+    """Programs with their level of care, campus, organisation, terms and owned content nested inside.
+
+    Unknown campuses, organisations and levels are null; empty relations are empty lists.
+    """
+    terms, content = _terms_and_content(d, "program")
+    orgs = d.orgs.select(F.col("id").alias("_org"), F.struct("id", "slug", "name").alias("org"))
+    campuses = (d.campuses.select(F.col("id").alias("_campus"), "org_id",
+                                  F.struct("id", "slug", "name", "city", "state").alias("campus"))
+                .join(orgs, F.col("org_id") == F.col("_org"), "left").select("_campus", "campus", "org"))
+    levels = d.terms.select(F.col("term_id").alias("level_of_care_id"), F.col("display_name").alias("level_of_care"))
+    rows = (d.programs.select("id", "name", "campus_id", "level_of_care_id")
+            .join(levels, "level_of_care_id", "left")
+            .join(campuses, F.col("campus_id") == F.col("_campus"), "left"))
+    rows = _attach(_attach(rows, terms, "terms", _TERM_LIST), content, "content", _CONTENT_LIST)
+    return rows.select("id", "name", "level_of_care", "campus", "org", "terms", "content")
+
+
 def lookup(table: DataFrame, requests: DataFrame, key: str = "id") -> DataFrame:
     """``found`` for every requested id: whether ``table`` has exactly that id."""
     keys = table.select(F.col(key).alias("_k")).distinct().withColumn("_hit", F.lit(True))

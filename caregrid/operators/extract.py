@@ -2,9 +2,8 @@
 lexicon phrase matching (care features, insurers), organisation profiles,
 campus records, and assembly of the per-NPI enrichment document.
 
-Phrase matching never pairs every page with every term: page tokens are
-equi-joined to the first token of each lexicon phrase (a blocking key), and
-only those candidates are verified with an exact whole-phrase pattern.
+Phrase matching never pairs every page with every term: the word runs of a
+page are equi-joined to the lexicon, so a page meets only phrases it contains.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.functions.columns import phrase_pattern, site_origin, strip
+from caregrid.functions.columns import site_origin, strip
 
 _TOKEN = r"[\p{L}\p{N}]+"
 
@@ -52,18 +51,55 @@ def pages_to_markdown(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- phrase matching
 
+def _word_runs(pieces: Column, words: int, before: int, after: int) -> Column:
+    """Every run of ``words`` neighbouring words of a text, with the characters between them.
+
+    ``pieces`` alternate between separators and words, starting and ending with a separator. Each run also carries the
+    last ``before`` characters ahead of it and the first ``after`` behind it.
+    """
+    def run(i: Column) -> Column:
+        at = i * 2 + 1
+        return F.struct(
+            F.concat(*[F.get(pieces, at + k) for k in range(2 * words - 1)]).alias("core"),
+            F.right(F.get(pieces, at - 1), F.lit(before)).alias("before"),
+            F.left(F.get(pieces, at + 2 * words - 1), F.lit(after)).alias("after"))
+
+    count = F.floor(F.size(pieces) / 2).cast("int")
+    none = F.array().cast("array<struct<core:string,before:string,after:string>>")
+    return F.when(count >= words, F.transform(F.sequence(F.lit(0), count - words), run)).otherwise(none)
+
+
 def phrase_matches(pages: DataFrame, lexicon: DataFrame, phrase: str = "phrase") -> DataFrame:
-    """Lexicon entries whose ``phrase`` occurs in a page body, ignoring case,
-    as a whole phrase (no letter or digit just before or after). Overlapping
-    phrases all count. ``pages`` has npi, url, body. Returns npi plus the
-    lexicon's columns, one row per (npi, entry)."""
-    first = lexicon.withColumn("_tok", F.lower(F.regexp_extract(F.col(phrase), _TOKEN, 0))).filter(F.col("_tok") != "")
-    toks = (pages.select("npi", "url", F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("body"), F.lit(_TOKEN), 0))).alias("_tok")))
-    cand = toks.join(first, "_tok").drop("_tok").dropDuplicates(["npi", "url", *lexicon.columns])
-    verified = (cand.join(pages.select("npi", "url", "body"), ["npi", "url"])
-                .filter(F.regexp_like(F.col("body"), phrase_pattern(F.col(phrase)))))
-    return verified.drop("url", "body").dropDuplicates(["npi", *lexicon.columns])
+    """Lexicon entries whose ``phrase`` occurs in a page body, ignoring case, as a whole phrase (no letter or digit just
+    before or after). Overlapping phrases all count; a phrase without letters and digits never matches. ``pages`` has
+    npi and body. Returns npi plus the lexicon's columns, one row per (npi, entry).
+
+    A page is cut into runs of as many words as some phrase has, and its distinct runs are joined to the phrases. So a
+    page meets only phrases that it contains, and its body is read once and never copied.
+    """
+    edges = lexicon.select(
+        *lexicon.columns, F.regexp_extract(F.lower(phrase), r"(?s)^([^\p{L}\p{N}]*)(.*?)([^\p{L}\p{N}]*)$", 1).alias("_pre"),
+        F.regexp_extract(F.lower(phrase), r"(?s)^([^\p{L}\p{N}]*)(.*?)([^\p{L}\p{N}]*)$", 2).alias("core"),
+        F.regexp_extract(F.lower(phrase), r"(?s)^([^\p{L}\p{N}]*)(.*?)([^\p{L}\p{N}]*)$", 3).alias("_post")
+    ).filter(F.col("core") != "")
+    # One row per phrase length, however many phrases there are.
+    shapes = edges.groupBy(F.regexp_count("core", F.lit(_TOKEN)).alias("words")).agg(
+        F.max(F.length("_pre")).alias("pre"), F.max(F.length("_post")).alias("post")).collect()
+    if not shapes:
+        return pages.select("npi").limit(0).join(lexicon, F.lit(True))
+    # A space at both ends lets the first and last words have neighbours.
+    pieces = F.regexp_extract_all(F.concat(F.lit(" "), F.lower("body"), F.lit(" ")),
+                                  F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"), 0)
+
+    def runs(p: Column) -> Column:
+        return F.array_distinct(F.concat(*[
+            _word_runs(p, s.words, s.pre + 1 if s.pre else 0, s.post + 1 if s.post else 0) for s in shapes]))
+
+    # Inside transform the pieces are bound once; a plain reference would cut the text again for every run.
+    found = pages.select("npi", F.inline(F.flatten(F.transform(F.array(pieces), runs))))
+    led = (F.col("_pre") == "") | (F.col("before").endswith(F.col("_pre")) & (F.length("before") > F.length("_pre")))
+    closed = (F.col("_post") == "") | (F.col("after").startswith(F.col("_post")) & (F.length("after") > F.length("_post")))
+    return found.join(edges, "core").filter(led & closed).select("npi", *lexicon.columns).distinct()
 
 
 def extract_program_features(pages: DataFrame, terms: DataFrame) -> DataFrame:

@@ -265,15 +265,9 @@ def gate_confirmations(outputs: DataFrame, min_score: int | None = None) -> Data
 
 # ---------------------------------------------------------------- sitemaps
 
-def resolve_sitemaps(passed: DataFrame, latest: DataFrame, fetches: DataFrame | None = None) -> DataFrame:
-    """The first sitemap candidate of each confirmed site that was fetched
-    with content.
-
-    Candidates: the fixed locations under the site's origin, then the robots
-    declarations of ``origin/robots.txt`` in line order. A candidate counts
-    when its latest fetch has status 200 and a non-empty body. Bodies are
-    attached only to the chosen sitemaps (and robots files).
-    """
+def sitemap_candidates(passed: DataFrame, latest: DataFrame, fetches: DataFrame | None = None) -> DataFrame:
+    """Every sitemap location to try for a confirmed site (``npi``, ``sitemap_url``, ``rank`` from 1): the fixed ones
+    under its origin, then the declarations of its robots file in line order."""
     sites = passed.select("npi", site_origin("official_url").alias("origin")).filter(F.col("origin").isNotNull())
     fixed = sites.select("npi", F.posexplode(F.array(*[F.concat("origin", F.lit(c)) for c in SITEMAP_CANDIDATES]))
                          .alias("i", "sitemap_url")).select("npi", "sitemap_url", (F.col("i") + 1).alias("rank"))
@@ -283,7 +277,19 @@ def resolve_sitemaps(passed: DataFrame, latest: DataFrame, fetches: DataFrame |
     from_robots = (sites.withColumn("url", F.concat("origin", F.lit("robots.txt")))
                    .join(declared, "url")
                    .select("npi", "sitemap_url", (F.lit(len(SITEMAP_CANDIDATES)) + F.col("k")).alias("rank")))
-    candidates = fixed.unionByName(from_robots)
+    return fixed.unionByName(from_robots)
+
+
+def resolve_sitemaps(passed: DataFrame, latest: DataFrame, fetches: DataFrame | None = None) -> DataFrame:
+    """The first sitemap candidate of each confirmed site that was fetched
+    with content.
+
+    Candidates: the fixed locations under the site's origin, then the robots
+    declarations of ``origin/robots.txt`` in line order. A candidate counts
+    when its latest fetch has status 200 and a non-empty body. Bodies are
+    attached only to the chosen sitemaps (and robots files).
+    """
+    candidates = sitemap_candidates(passed, latest, fetches)
     usable = latest.filter("ok").select(F.col("url").alias("sitemap_url"), *_fetch_cols(latest))
     hits = candidates.join(usable, "sitemap_url")
     best = with_bodies(first_per_key(hits, ["npi"], [F.col("rank")]), fetches)
@@ -419,3 +425,73 @@ def attach_pages(buckets: DataFrame, npis: DataFrame, latest: DataFrame,
         F.lit(None).cast("string").alias("body"))
     return with_pages.unionByName(empty)
 
+
+
+# ---------------------------------------------------------------- crawl planning
+
+def plan_site_fetches(passed: DataFrame, resolved: DataFrame, buckets: DataFrame, candidates: DataFrame,
+                      latest: DataFrame) -> DataFrame:
+    """URLs that enrichment needs but that were never fetched with content.
+
+    A confirmed provider without a sitemap needs its sitemap candidates and its robots file (purpose ``sitemap``); any
+    other needs its bucketed pages (purpose ``page``). Returns purpose, url, last_status (null if never fetched) and
+    n_providers, the number of providers that need the URL.
+    """
+    lost = passed.join(resolved.select("npi"), "npi", "left_anti").select(
+        "npi", F.concat(site_origin("official_url"), F.lit("robots.txt")).alias("url"))
+    tried = candidates.join(resolved.select("npi"), "npi", "left_anti").select("npi", F.col("sitemap_url").alias("url"))
+    pages = buckets.select("npi", F.explode("urls").alias("url"))
+    needed = (lost.unionByName(tried).withColumn("purpose", F.lit("sitemap"))
+              .unionByName(pages.withColumn("purpose", F.lit("page"))).filter(F.col("url") != ""))
+    per_url = (needed.select("purpose", "url", "npi").distinct()
+               .groupBy("purpose", "url").agg(F.count(F.lit(1)).alias("n_providers")))
+    return (per_url.join(latest.select("url", F.col("status").alias("last_status"), "ok"), "url", "left")
+            .filter(~F.coalesce("ok", F.lit(False)))
+            .select("purpose", "url", "last_status", "n_providers"))
+
+
+def plan_reenrichment(buckets: DataFrame, staged: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Bucketed pages whose content is new or changed since their provider was last confirmed.
+
+    The content now is that of the URL's latest fetch; before, that of the latest fetch with content up to the
+    confirmation. Bodies are compared by their SHA-256, so none is shuffled. Fetches are looked up by URL and day, and
+    whole days are carried on as one row each, so a URL fetched very often is spread over its days.
+    """
+    has_content = F.coalesce(_ok(), F.lit(False))
+    seen = fetches.select("url", "fetched_at", "fetch_id", F.when(has_content, F.sha2("body", 256)).alias("digest"))
+    asked = (buckets.select("npi", "bucket", F.explode("urls").alias("url"))
+             .join(staged.select("npi", F.col("produced_at").alias("at")), "npi"))
+    asked = checkpointed(asked)
+    seen = checkpointed(seen.join(asked.select("url").distinct(), "url", "left_semi"))
+    now = seen.groupBy("url").agg(F.max_by(F.struct("digest", "fetched_at"), F.struct("fetched_at", "fetch_id"))
+                                  .alias("now")).select("url", "now.*").filter(F.col("digest").isNotNull())
+
+    day = F.to_date("at").alias("day")
+    content = seen.filter(F.col("digest").isNotNull()).select("url", F.col("fetched_at").alias("at"), "fetch_id", "digest")
+    moments = asked.select("url", "at").distinct()
+    timeline = content.withColumn("asked", F.lit(0)).unionByName(
+        moments.withColumn("asked", F.lit(1)), allowMissingColumns=True).select("*", day)
+    within = Window.partitionBy("url", "day").orderBy("at", "asked", "fetch_id")
+    same_day = (timeline.withColumn("same_day", F.last("digest", ignorenulls=True).over(within))
+                .filter(F.col("asked") == 1).select("url", "at", "day", "same_day"))
+    days = timeline.groupBy("url", "day").agg(
+        F.max_by("digest", F.when(F.col("digest").isNotNull(), F.struct("at", "fetch_id"))).alias("last"))
+    earlier = Window.partitionBy("url").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = days.select("url", "day", F.last("last", ignorenulls=True).over(earlier).alias("carried"))
+    before = same_day.join(carried, ["url", "day"]).select("url", "at", F.coalesce("same_day", "carried").alias("before"))
+    return (asked.join(before, ["url", "at"]).join(now, "url")
+            .filter(~F.col("digest").eqNullSafe(F.col("before")))
+            .select("npi", "bucket", "url", F.when(F.col("before").isNull(), "new").otherwise("changed").alias("change"),
+                    "fetched_at"))
+
+
+def enrichment_funnel(prospects: DataFrame, stages: dict[str, DataFrame]) -> DataFrame:
+    """Per state, how many prospects reach each stage; ``stages`` names the stages' NPIs (column ``npi``)."""
+    reached = None
+    for name, npis in stages.items():
+        part = npis.select("npi", F.lit(name).alias("stage"))
+        reached = part if reached is None else reached.unionByName(part)
+    flags = reached.groupBy("npi").agg(*[F.max(F.col("stage") == name).alias(name) for name in stages])
+    return (prospects.select("state", F.col("npi_number").alias("npi")).join(flags, "npi", "left")
+            .groupBy("state").agg(F.count(F.lit(1)).alias("prospects"),
+                                  *[F.count_if(F.coalesce(name, F.lit(False))).alias(name) for name in stages]))

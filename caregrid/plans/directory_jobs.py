@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from caregrid.operators import directory as D
 from caregrid.operators import search as S
+from caregrid.operators.common import checkpointed
+from caregrid.operators.payer_codes import insert_payer_codes
 from caregrid.operators.prospects import page
+from caregrid.operators.reconcile import missing_npis, registry_drift, with_found_npis
+from caregrid.operators.registry import csv_prospects
 from caregrid.sources.sinks import RunOutputs
-from caregrid.sources.tables import read_table
+from caregrid.sources.tables import read_registry_rows, read_table
 
 
 def load_directory(spark: SparkSession, root: str) -> S.Directory:
@@ -223,6 +227,40 @@ def hydrate_orgs(spark: SparkSession, root: str) -> DataFrame:
     return D.hydrate_orgs(load_directory(spark, root))
 
 
+def hydrate_campuses(spark: SparkSession, root: str) -> DataFrame:
+    """Campuses with their organisation, programs, terms and content nested inside."""
+    return D.hydrate_campuses(load_directory(spark, root))
+
+
+def hydrate_programs(spark: SparkSession, root: str) -> DataFrame:
+    """Programs with their level of care, campus, organisation, terms and content nested inside."""
+    return D.hydrate_programs(load_directory(spark, root))
+
+
+def insert_insurance_providers(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:
+    """Add landed insurance providers to the payer-code list; rejected rows are written with their reason."""
+    result = insert_payer_codes(read_table(spark, root, "insurance_providers"))
+    out = outputs or RunOutputs(spark, "insert_insurance_providers")
+    out.write("rejected", result["rejected"])
+    out.write("table", result["table"])
+    return out.read("table")
+
+
+def directory_registry_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Fields in which directory organisations differ from their newest registry entry."""
+    prospects = csv_prospects(read_registry_rows(spark, root))["chosen"]
+    return registry_drift(read_table(spark, root, "directory_orgs"), prospects)
+
+
+def assign_missing_npis(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:
+    """Registry entries of organisations without an NPI; the organisations are written with their new NPIs."""
+    orgs = read_table(spark, root, "directory_orgs")
+    found = checkpointed(missing_npis(orgs, csv_prospects(read_registry_rows(spark, root))["chosen"]))
+    out = outputs or RunOutputs(spark, "assign_missing_npis")
+    out.write("orgs", with_found_npis(orgs, found))
+    return found
+
+
 def payer_acceptance_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Campuses accepting each payer per state, and how many in network."""
     return D.payer_acceptance_by_state(load_directory(spark, root))

@@ -137,6 +137,42 @@ def prospects_awaiting_enrichment(spark: SparkSession, root: str) -> DataFrame:
     return P.awaiting_enrichment(prospects, orgs, passed_sites(spark, root))
 
 
+def plan_site_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Sitemap and page URLs that the next crawl should fetch."""
+    out = RunOutputs(spark, "plan_site_fetches")
+    fetches = _fetches(spark, root)
+    out.write("latest", _latest(spark, root))
+    latest = out.read("latest")
+    out.write("passed", passed_sites(spark, root))
+    passed = out.read("passed")
+    out.write("candidates", W.sitemap_candidates(passed, latest, fetches))
+    out.write("resolved", W.resolve_sitemaps(passed, latest, fetches))
+    resolved = out.read("resolved")
+    buckets = W.bucket_urls(W.bucket_by_first_segment(W.sitemap_urls(resolved), W.segment_rules(spark)))
+    return W.plan_site_fetches(passed, resolved, buckets, out.read("candidates"), latest)
+
+
+def plan_reenrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Provider pages whose content is new or changed since the last confirmation."""
+    return W.plan_reenrichment(bucket_urls(spark, root), W.stage_confirmations(_outputs(spark, root)),
+                               _fetches(spark, root))
+
+
+def enrichment_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Prospects per state that reach each stage from registry to directory."""
+    out = RunOutputs(spark, "enrichment_funnel")
+    out.write("pages", attach_pages(spark, root).filter("has_page"))
+    pages, terms = out.read("pages"), read_table(spark, root, "vocab_terms")
+    return W.enrichment_funnel(R.csv_prospects(read_registry_rows(spark, root))["chosen"], {
+        "confirmed": passed_sites(spark, root),
+        "with_sitemap": _resolved(spark, root),
+        "with_pages": pages,
+        "with_features": E.extract_program_features(pages.filter(F.col("bucket") == "PROGRAMS_CARE"), terms),
+        "with_payers": E.extract_payers(pages.filter(F.col("bucket") == "ADMISSIONS_FINANCIAL"), terms),
+        "in_directory": read_table(spark, root, "directory_orgs").select(F.col("npi_number").alias("npi")),
+    })
+
+
 # ---------------------------------------------------------------- extraction
 
 def bucket_pages(spark: SparkSession, root: str) -> DataFrame:

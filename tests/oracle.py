@@ -39,12 +39,12 @@ def canon(v):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, canon(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(canon(x) for x in v)
     return v
 
 
