@@ -259,19 +259,28 @@ def load_vocabulary(current: DataFrame, items: DataFrame) -> dict[str, DataFrame
 
 # ---------------------------------------------------------------- wire payloads
 
-def to_wire_payload(parsed: DataFrame) -> Column:
-    """JSON body of a change using wire names: only the fields the document
-    sets appear, explicit nulls included, typed as the directory stores
-    them."""
-    parts = []
+def to_wire_payload(parsed: DataFrame) -> DataFrame:
+    """``parsed`` changes with ``payload``, the JSON body of a request with every field that the document sets.
+
+    Explicit nulls stay, and typed fields are written as the directory stores them (2000.0 as 2000). Where a field
+    doesn't fit its type, ``payload`` is null and ``bad_fields`` names it.
+    """
+    typed, bad = [], []
     for wire, (_, typ) in WIRE_FIELDS.items():
-        val = _typed(wire, typ)
-        txt = F.coalesce(F.regexp_extract(F.to_json(F.array(val)), r"^\[(.*)\]$", 1), F.lit("null"))
-        parts.append(F.when(_present(wire), F.concat(F.lit(f'"{wire}":'), txt)))
-    for wire in list(REFERENCE_FIELDS) + ["amenities"]:
-        raw = F.to_json(F.try_variant_get("_v", f"$.{wire}", "variant"))
-        parts.append(F.when(_present(wire), F.concat(F.lit(f'"{wire}":'), F.coalesce(raw, F.lit("null")))))
-    return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
+        given = F.try_variant_get("_v", f"$.{wire}", "variant")
+        set_ = _present(wire) & ~F.coalesce(F.is_variant_null(given), F.lit(True))
+        value, number = _typed(wire, typ), _typed(wire, "double")
+        wrong = value.isNull() | (number != F.floor(number)) if typ == "int" else value.isNull()
+        bad.append(F.when(set_ & F.coalesce(wrong, F.lit(False)), F.lit(wire)))
+        typed.append(F.when(set_, F.struct(F.lit(wire).alias("key"), value.cast("variant").alias("value"))))
+    known = F.map_from_entries(F.array_compact(F.array(*typed)))
+    fields = F.transform("_keys", lambda k: F.struct(k.alias("key"), F.coalesce(
+        F.get(F.map_values(F.map_filter("_known", lambda n, _: n == k)), 0),
+        F.get(F.map_values(F.map_filter("_given", lambda n, _: n == k)), 0)).alias("value")))
+    return (parsed.withColumn("bad_fields", F.array_compact(F.array(*bad)))
+            .withColumn("_known", known).withColumn("_given", F.from_json("doc", "map<string,variant>"))
+            .withColumn("payload", F.when(F.size("bad_fields") == 0, F.to_json(F.map_from_entries(fields))))
+            .drop("_known", "_given"))
 
 
 # ---------------------------------------------------------------- applying changes

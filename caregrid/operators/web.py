@@ -382,17 +382,21 @@ def bucket_by_first_segment(urls: DataFrame, rules: DataFrame) -> DataFrame:
 def categorize_urls(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Label each relevant URL with one bucket and a note.
 
-    Path segments are split into tokens, equi-joined to the broadcast
-    keyword table, and the best-priority rule wins (ties to the earlier
-    segment, then bucket name). URLs matching no rule are not relevant and
-    are left out.
+    Path segments are cut into words, and runs of words are looked up in the broadcast keyword table, so that
+    ``/our-programs/detox-center`` meets ``programs`` and ``detox``. The rule with most words wins, then the smaller
+    priority, the earlier segment and the bucket's name. URLs matching no rule are left out.
     """
-    segs = F.split(F.lower(F.regexp_replace(url_path("url"), r"^/|/$", "")), "/")
-    toks = urls.select("*", F.posexplode(segs).alias("seg_i", "segment")).filter(F.col("segment") != "")
-    matched = toks.join(F.broadcast(rules), "segment")
-    keys = [c for c in urls.columns]
-    best = first_per_key(matched, keys, [F.col("priority"), F.col("seg_i"), F.col("bucket")])
-    return best.select(*keys, "bucket", "note")
+    longest = max(len(keyword.split("-")) for keyword, *_ in URL_KEYWORD_RULES)
+    segs = F.split(F.lower(url_path("url")), "/")
+    words = urls.select("*", F.posexplode(segs).alias("seg_i", "_seg")).withColumn(
+        "_w", F.regexp_extract_all("_seg", F.lit(r"[\p{L}\p{N}]+"), 0))
+    runs = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(longest)), lambda n: F.transform(
+        F.col("_w"), lambda _, i: F.array_join(F.slice("_w", i + 1, n), "-"))))
+    matched = (words.select(*urls.columns, "seg_i", F.explode(F.array_distinct(runs)).alias("segment"))
+               .join(F.broadcast(rules), "segment"))
+    order = F.struct((-F.size(F.split("segment", "-"))).alias("words"), "priority", "seg_i", "bucket", "note")
+    return (matched.groupBy(*urls.columns).agg(F.min(order).alias("best"))
+            .select(*urls.columns, "best.bucket", "best.note"))
 
 
 def bucket_urls(labelled: DataFrame) -> DataFrame:

@@ -43,11 +43,13 @@ def tool_call_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_run_events(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:
-    """Stream the hook records into the event log with consecutive ids and
-    return the whole log."""
+    """Stream the hook records into the event log with consecutive ids and return the whole log.
+
+    The files of a finished table come in any order, so all events are numbered once the stream is drained."""
     out = outputs or RunOutputs(spark, "append_run_events")
-    source = stream_table(spark, root, "hook_events", max_files_per_trigger=1)
-    S.run_append_stream(spark, source, f"{out.root}/log", f"{out.root}/quarantined", f"{out.root}/checkpoint")
+    source = stream_table(spark, root, "hook_events", max_files_per_trigger=1000)
+    S.run_append_stream(spark, source, f"{out.root}/log", f"{out.root}/quarantined", f"{out.root}/checkpoint",
+                        lateness=None)
     return spark.read.parquet(f"{out.root}/log").select("id", "raw_id", "event_type", "timestamp", "session_name")
 
 

@@ -87,11 +87,14 @@ def apply_directory_changes(spark: SparkSession, root: str, outputs: RunOutputs
     return out.read("summary")
 
 
-def to_wire_payload(spark: SparkSession, root: str) -> DataFrame:
-    """Request bodies of upsert changes with wire field names, containing only
-    the fields each change sets (explicit nulls kept)."""
+def to_wire_payload(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:
+    """Request bodies of upsert changes with wire field names, containing only the fields each change sets (explicit
+    nulls kept). Changes with a field of the wrong type are written apart, with the fields' names."""
     parsed = M.parse_changes(_changes(spark, root)).filter(F.col("parse_ok") & (F.col("op") == "upsert"))
-    return parsed.select("change_id", "entity", "target_id", M.to_wire_payload(parsed).alias("payload"))
+    rendered = M.to_wire_payload(parsed)
+    out = outputs or RunOutputs(spark, "to_wire_payload")
+    out.write("rejected", rendered.filter(F.col("payload").isNull()).select("change_id", "entity", "target_id", "doc", "bad_fields"))
+    return rendered.filter(F.col("payload").isNotNull()).select("change_id", "entity", "target_id", "payload")
 
 
 def stream_directory_changes(spark: SparkSession, root: str, outputs: RunOutputs | None = None) -> DataFrame:

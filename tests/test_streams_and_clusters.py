@@ -1,6 +1,7 @@
 """Streams end where the batch jobs end, also across micro-batches and a
 restart; provider clusters equal a union-find over the same links."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -73,6 +74,47 @@ def test_event_stream_in_one_batch_equals_the_batch_log(spark, sf01):
     assert log == {r.raw_id: r.id for r in E.event_log(raw).collect()}
 
 
+def test_event_ids_follow_arrival_for_any_split_into_files_and_a_restart(spark, sf01):
+    raw = read_table(spark, sf01, "hook_events")
+    want = {r.raw_id: r.id for r in E.event_log(raw).collect()}
+    for lateness in (None, dt.timedelta(days=1000)):
+        work = tempfile.mkdtemp(prefix="events-order-")
+        path = split_into_files(spark, raw.orderBy(F.rand(5)), work, "hook_events", 3)
+        log, later = f"{work}/log", f"{work}/later"
+        os.makedirs(later)
+        moved = sorted(f for f in os.listdir(path) if f.endswith(".parquet"))[1:]
+        for f in moved:
+            shutil.move(os.path.join(path, f), os.path.join(later, f))
+        for close in (False, True):
+            src = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(path)
+            events_stream.run_append_stream(spark, src, log, f"{work}/q", f"{work}/ckpt", lateness, close)
+            for f in moved if not close else []:
+                shutil.move(os.path.join(later, f), os.path.join(path, f))
+        events_stream.close_log(spark, log)
+        assert {r.raw_id: r.id for r in spark.read.parquet(log).collect()} == want
+
+
+def test_event_ids_follow_arrival_when_records_are_late_within_the_allowance(spark):
+    # Made-up hook records: each batch holds some that arrived before those of the batch ahead of it.
+    work = tempfile.mkdtemp(prefix="events-late-")
+    hours = [[0, 1, 5], [3, 4, 9, 5], [8, 7, 20], [19]]
+    start = dt.datetime(2025, 1, 1)
+    for i, batch in enumerate(hours):
+        rows = [(f"r{h:02}", "s", "a", "agent_start", start, start + dt.timedelta(hours=h)) for h in batch]
+        df = spark.createDataFrame(rows, "raw_id string, session_name string, agent_name string, hook string, "
+                                         "occurred_at timestamp, received_at timestamp")
+        for c in ("tool_name", "tool_call_id", "tool_arguments", "text", "to_agent"):
+            df = df.withColumn(c, F.lit(None).cast("string"))
+        for c in ("requests", "input_tokens", "output_tokens", "total_tokens"):
+            df = df.withColumn(c, F.lit(None).cast("bigint"))
+        for _ in range(2):  # a batch that is tried again replaces its own rows
+            events_stream.append_batch(spark, df, i, f"{work}/log", f"{work}/q", lateness=dt.timedelta(hours=3))
+    assert spark.read.parquet(f"{work}/log").count() == 8
+    events_stream.close_log(spark, f"{work}/log")
+    got = [r.raw_id for r in spark.read.parquet(f"{work}/log").orderBy("id").collect()]
+    assert got == [f"r{h:02}" for h in sorted({h for b in hours for h in b})]
+
+
 def test_change_stream_equals_batch_application(spark, sf01):
     work = tempfile.mkdtemp(prefix="changes-test-")
     changes = read_table(spark, sf01, "directory_changes")
