@@ -8,7 +8,7 @@ page are equi-joined to the lexicon, so a page meets only phrases it contains.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregrid.functions.columns import site_origin, strip
@@ -222,37 +222,106 @@ def extract_org_info(pages: DataFrame) -> DataFrame:
     )
 
 
+_ADDRESS = r"<address\b[^>]*>.*?</address\s*>"
+#: What a location page says about a campus, besides its address: field -> pattern.
+CAMPUS_FACTS = {
+    "phone": r"\(?\d{3}\)?[-. ]?\d{3}[-. ]\d{4}",
+    "email": _EMAIL,
+    "bedsDetox": r"\b\d{1,5}\s+detox(?:ification)?\s+beds?\b",
+    "bedsResidential": r"\b\d{1,5}\s+residential\s+beds?\b",
+    "bedsTotal": r"\b\d{1,5}[\s-]+(?:licensed\s+|total\s+)?beds?\b",
+    "acceptsWalkIns": r"\b(?:no\s+)?walk-?\s?ins?\b(?:\s+(?:are\s+)?not\s+accepted)?",
+    "hasOnsiteMD": r"\bon-?site\s+(?:md|physicians?|doctors?)\b",
+    "hasTwentyFourHourNursing": r"\b(?:24[\s-]hour|24/7|round-the-clock)\s+nursing\b",
+    "visitingHours": r"\bvisiting\s+hours\s*:\s*[^<\n]+",
+}
+#: Facts that a page may state once for all of its campuses.
+_SHARED_FACTS = ("phone", "email")
+
+
+def _addresses_with_facts(pages: DataFrame) -> DataFrame:
+    """Every ``<address>`` block of a page (``addr``) with the campus facts that belong to it.
+
+    A fact belongs to the address that holds it, else to the nearest one on the page. An address without a phone or
+    email of its own takes the page's nearest.
+    """
+    marks = "|".join([_ADDRESS, *CAMPUS_FACTS.values()])
+    # One pass cuts the body into pieces that each end with a mark; sums of their lengths give every mark's place.
+    pieces = F.regexp_extract_all("body", F.lit(rf"(?is).*?(?:{marks}|\z)"), 0)
+    order = Window.partitionBy("npi", "url").orderBy("i")
+    found = (pages.select("npi", "url", _text_of("h1").alias("title"), F.posexplode(pieces).alias("i", "piece"))
+             .select("npi", "url", "title", "i", F.length("piece").alias("size"),
+                     F.regexp_extract("piece", rf"(?is)(?:{marks})\z", 0).alias("mark"))
+             .withColumn("stop", F.sum("size").over(order)).filter(F.col("mark") != "")
+             .withColumn("start", F.col("stop") - F.length("mark")))
+    kind = F.when(F.col("mark").rlike(r"(?i)\A<address\b"), "address")
+    for name, pattern in CAMPUS_FACTS.items():
+        kind = kind.when(F.col("mark").rlike(rf"(?is)\A(?:{pattern})\z"), name)
+    found = found.withColumn("kind", kind)
+    until, since = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(0, Window.unboundedFollowing)
+
+    def near(kind: str, value: Column) -> tuple[Column, Column]:
+        only = F.when(F.col("kind") == kind, value)
+        return F.last(only, ignorenulls=True).over(until), F.first(only, ignorenulls=True).over(since)
+
+    place = F.struct("i", "start", "stop", F.col("mark").alias("text"))
+    around = {name: near(name, place) for name in ("address", *_SHARED_FACTS)}
+    found = found.select("*", *[c.alias(f"{side}_{name}") for name, pair in around.items()
+                                for side, c in zip(("last", "next"), pair)])
+
+    def nearest(name: str, field: str) -> Column:
+        last, following = F.col(f"last_{name}"), F.col(f"next_{name}")
+        behind, ahead = F.col("start") - last["stop"], following["start"] - F.col("stop")
+        return F.when(following.isNull() | (behind <= ahead), last[field]).otherwise(following[field])
+
+    gap = F.least(F.abs(F.col("start") - F.col("last_address.stop")), F.abs(F.col("next_address.start") - F.col("stop")))
+    found = found.select("npi", "url", "title", "i", "kind", "mark", nearest("address", "i").alias("owner"), gap.alias("gap"),
+                         *[nearest(name, "text").alias(f"page_{name}") for name in _SHARED_FACTS])
+    is_address = F.col("kind") == "address"
+    own = found.filter(F.col("owner").isNotNull()).groupBy("npi", "url", "owner").agg(
+        F.max("title").alias("title"), F.max(F.when(is_address, F.col("mark"))).alias("addr"),
+        *[F.max(F.when(is_address, F.col(f"page_{name}"))).alias(f"page_{name}") for name in _SHARED_FACTS],
+        *[F.min_by("mark", F.when(F.col("kind") == name, F.struct("gap", "i"))).alias(f"near_{name}") for name in CAMPUS_FACTS])
+    inside = {name: F.nullif(F.regexp_extract("addr", rf"(?is){pattern}", 0), F.lit("")) for name, pattern in CAMPUS_FACTS.items()}
+    return own.select("npi", "url", "title", F.regexp_replace("addr", r"(?i)\A<address\b[^>]*>|</address\s*>\z", "").alias("addr"),
+                      *[F.coalesce(inside[name], f"near_{name}", *([f"page_{name}"] if name in _SHARED_FACTS else [])).alias(name)
+                        for name in CAMPUS_FACTS])
+
+
 def extract_campuses(pages: DataFrame) -> DataFrame:
-    """One record per distinct location of a provider from its location
-    pages: every ``<address>`` block (street, city, state, postal code) is a
-    candidate; candidates are grouped per NPI on the normalised address, so
-    campuses sharing other details stay separate."""
-    blocks = pages.select("npi", "url", F.regexp_extract_all(
-        "body", F.lit(r"(?is)<address\b[^>]*>(.*?)</address\s*>"), 1).alias("_a"),
-        F.regexp_extract("body", _PHONE, 0).alias("_phone"),
-        _text_of("h1").alias("_title"))
-    rows = blocks.select("npi", "url", "_phone", "_title", F.explode("_a").alias("addr"))
+    """One record per distinct location of a provider from its location pages.
+
+    Every ``<address>`` block (street, city, state, postal code) is a candidate, with the phone, email, beds, flags and
+    visiting hours that stand nearest to it. Candidates are grouped per NPI on the normalised address, so campuses
+    sharing other details stay separate; where pages disagree on a detail, the most frequent one counts. Details that
+    no page states are null.
+    """
     lines = F.split(F.regexp_replace("addr", r"(?i)<br\s*/?>", "\n"), "\n")
-    rows = rows.select("npi", "url", "_phone", "_title",
-                       strip(F.regexp_replace(F.get(lines, 0), "<[^>]*>", "")).alias("street"),
-                       strip(F.regexp_replace(F.get(lines, 1), "<[^>]*>", "")).alias("_csz"))
+    rows = _addresses_with_facts(pages).select(
+        "*", strip(F.regexp_replace(F.get(lines, 0), "<[^>]*>", "")).alias("street"),
+        strip(F.regexp_replace(F.get(lines, 1), "<[^>]*>", "")).alias("_csz"))
     rows = rows.select("*", F.regexp_extract("_csz", _CITY_STATE_ZIP, 1).alias("city"),
                        F.regexp_extract("_csz", _CITY_STATE_ZIP, 2).alias("state"),
                        F.regexp_extract("_csz", _CITY_STATE_ZIP, 3).alias("postalCode"))
     key = F.lower(F.concat_ws("|", F.regexp_replace("street", r"(?U)\s+", " "), "city", "state", "postalCode"))
+    facts = {name: F.col(name) for name in CAMPUS_FACTS}
+    facts |= {name: F.regexp_extract(name, r"\d+", 0).try_cast("int") for name in CAMPUS_FACTS if name.startswith("beds")}
+    facts |= {name: F.when(F.col(name).isNotNull(), True) for name in ("hasOnsiteMD", "hasTwentyFourHourNursing")}
+    facts["acceptsWalkIns"] = ~F.col("acceptsWalkIns").rlike(r"(?i)\Ano\b|\bnot\b")
+    facts["visitingHours"] = strip(F.regexp_replace("visitingHours", r"(?is)\A[^:]*:", ""))
+    facts["email"] = F.lower("email")
     grouped = (rows.filter(F.col("street") != "").withColumn("_key", key)
                .groupBy("npi", "_key").agg(
-                   F.min("url").alias("sourceUrl"), F.first("street").alias("street"), F.first("city").alias("city"),
-                   F.first("state").alias("state"), F.first("postalCode").alias("postalCode"),
-                   _mode(F.when(F.col("_phone") != "", F.col("_phone"))).alias("phone"),
-                   _mode(F.col("_title")).alias("_title")))
+                   F.min("url").alias("sourceUrl"), F.min("street").alias("street"), F.min("city").alias("city"),
+                   F.min("state").alias("state"), F.min("postalCode").alias("postalCode"),
+                   _mode(F.col("title")).alias("_title"), *[_mode(c).alias(name) for name, c in facts.items()]))
     name = F.concat_ws(" – ", F.col("_title"), F.when(F.col("city") != "", F.col("city")))
     return grouped.select(
         "npi", slugify(F.concat_ws("-", "_title", "city", F.substring(F.sha2("_key", 256), 1, 8))).alias("slug"),
         name.alias("name"), "street", F.when(F.col("city") != "", F.col("city")).alias("city"),
         F.when(F.col("state") != "", F.col("state")).alias("state"),
         F.when(F.col("postalCode") != "", F.col("postalCode")).alias("postalCode"),
-        F.when(F.col("state") != "", F.lit("US")).alias("country"), "phone", "sourceUrl")
+        F.when(F.col("state") != "", F.lit("US")).alias("country"), *CAMPUS_FACTS, "sourceUrl")
 
 
 def assemble_enrichment(npis: DataFrame, org: DataFrame, campuses: DataFrame, features: DataFrame,
@@ -261,7 +330,8 @@ def assemble_enrichment(npis: DataFrame, org: DataFrame, campuses: DataFrame, fe
     program features and insurance payers. Each section is aggregated on NPI
     before the joins, and empty sections are empty lists."""
     camp = campuses.groupBy("npi").agg(F.sort_array(F.collect_list(F.struct(
-        "slug", F.struct("name", "slug", "street", "city", "state", "postalCode", "country", "phone").alias("create"))))
+        "slug", F.struct("name", "slug", "street", "city", "state", "postalCode", "country", *CAMPUS_FACTS)
+        .alias("create"))))
         .alias("campuses"))
     feat = features.groupBy("npi").agg(F.sort_array(F.collect_list(F.struct(
         "slug", F.col("display_name").alias("displayName")))).alias("programFeatures"))
@@ -277,45 +347,3 @@ def assemble_enrichment(npis: DataFrame, org: DataFrame, campuses: DataFrame, fe
                     F.struct(F.coalesce("programFeatures", empty_f).alias("programFeatures")).alias("programs_care"),
                     F.struct(F.coalesce("insurancePayers", empty_p).alias("insurancePayers"))
                     .alias("admissions_financial")))
-
-
-def enrichment_to_org(enrichments: DataFrame) -> DataFrame:
-    """Reshape enrichment documents into nested organisation create input.
-
-    Prices are rounded to whole numbers before the cast, slugs are derived
-    from names when missing, payer names become connect-or-create items and
-    features become program-feature items. Documents without a name, or
-    campuses without a name or city, are flagged in ``errors``.
-    """
-    o = F.col("org_info")
-    slug = F.coalesce(F.when(o["slug"] != "", o["slug"]), slugify(o["name"]))
-    campuses = F.transform("locations_facilities.campuses", lambda c: F.struct(
-        F.coalesce(c["slug"], slugify(c["create"]["name"])).alias("slug"),
-        c["create"]["name"].alias("name"), c["create"]["street"].alias("street"),
-        c["create"]["city"].alias("city"), c["create"]["state"].alias("state"),
-        c["create"]["postalCode"].alias("postalCode"), c["create"]["country"].alias("country")))
-    payers = F.transform("admissions_financial.insurancePayers", lambda p: F.struct(
-        F.struct(slugify(p["name"]).alias("slug")).alias("where"),
-        F.struct(p["name"].alias("companyName"), slugify(p["name"]).alias("slug")).alias("create")))
-    features = F.transform("programs_care.programFeatures", lambda f: F.struct(
-        f["slug"].alias("slug"), f["displayName"].alias("displayName")))
-    errors = F.array_compact(F.array(
-        F.when(o["name"].isNull() | (o["name"] == ""), F.lit("missing_name")),
-        F.when(F.exists("locations_facilities.campuses",
-                        lambda c: c["create"]["name"].isNull() | c["create"]["city"].isNull()),
-               F.lit("incomplete_campus"))))
-    return enrichments.select(
-        "npi",
-        F.struct(o["name"].alias("name"), slug.alias("slug"), o["legalName"].alias("legalName"),
-                 F.col("npi").alias("npiNumber"), o["description"].alias("description"),
-                 o["city"].alias("city"), o["state"].alias("state"), o["zip"].alias("zip"),
-                 o["country"].alias("country"), o["websiteUrl"].alias("websiteUrl"),
-                 o["mainPhone"].alias("mainPhone"), o["mainEmail"].alias("mainEmail"),
-                 o["yearFounded"].alias("yearFounded"),
-                 F.round(o["fullPrivatePrice"]).cast("int").alias("fullPrivatePrice"),
-                 o["isNonProfit"].alias("isNonProfit"), o["verifiedExists"].alias("verifiedExists"),
-                 F.struct(campuses.alias("create")).alias("campuses"),
-                 F.struct(features.alias("connectOrCreate")).alias("programFeatures"),
-                 F.struct(payers.alias("connectOrCreate")).alias("insurancePayers")).alias("data"),
-        errors.alias("errors"))
-

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caregrid.functions.columns import site_origin as origin_of
 from caregrid.operators import extract as E
 from caregrid.operators.common import checkpointed
+from caregrid.operators.enrichments import enrichment_to_org as to_org
 from caregrid.operators import prospects as P
 from caregrid.operators import registry as R
 from caregrid.operators import web as W
@@ -227,7 +228,7 @@ def assemble_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 def enrichment_to_org(spark: SparkSession, root: str) -> DataFrame:
     """Enrichment documents reshaped into nested organisation create input."""
-    return E.enrichment_to_org(_enrichment(spark, root, RunOutputs(spark, "enrichment_to_org")))
+    return to_org(_enrichment(spark, root, RunOutputs(spark, "enrichment_to_org")))
 
 
 def content_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Page extraction: the anchored city/state/ZIP pattern finds what the plain
+"""Page extraction: campuses get their own details; the anchored city/state/ZIP pattern finds what the plain
 leftmost search finds, on random text with long runs of letters."""
 
+import json
 import random
 
 import regex
 from pyspark.sql import functions as F
 
 from caregrid.operators import extract as E
+from caregrid.operators.enrichments import enrichment_to_org
 
 # The plain form: any letter may start the city.
 PLAIN = regex.compile(r"([\p{L}][\p{L} .'-]*),\s*([A-Z]{2})\s+(\d{5}(?:-\d{4})?)")
@@ -30,3 +32,41 @@ def test_city_state_zip_matches_the_plain_leftmost_search(spark):
     for i, t in enumerate(texts):
         m = PLAIN.search(t)
         assert got[i] == (m.groups() if m else ("", "", "")), t
+
+
+# Made-up location pages.
+TWO_CAMPUSES = """<h1>Cedar Hollow</h1><p>Call (512) 555-0101.</p><address>1 Oak St<br>Austin, TX 78701</address>
+<p>24 detox beds, 60 beds. Walk-ins welcome. Write to A@cedar.example</p><p>%s</p>
+<p>No walk-ins. 24-hour nursing. Visiting hours: Sat 9-11</p><p>Call 713-555-0102</p><address>2 Elm St<br>Houston, TX 77002</address>
+<address class="x">3 Fir St<br>Dallas, TX 75001<br>214-555-0103</address>""" % ("filler " * 40)
+
+
+def test_each_address_of_a_page_gets_its_own_details(spark):
+    pages = spark.createDataFrame([
+        ("1", "u1", TWO_CAMPUSES), ("1", "u2", "<address>1 OAK  St<br>Austin, TX 78701</address>"), ("2", "u3", "no address, 555-555-0000"),
+        ("3", "u4", "<p>(512) 555-0199</p><address>5 Ash St</address><address>6 Ash St</address>"), ("4", "u5", ""), ("5", "u6", None)],
+        "npi string, url string, body string")
+    got = {r.street.lower(): r for r in E.extract_campuses(pages).collect()}
+    assert len(got) == 5
+    austin, houston, dallas = got["1 oak  st"] if "1 oak  st" in got else got["1 oak st"], got["2 elm st"], got["3 fir st"]
+    assert (austin.phone, austin.email, austin.bedsDetox, austin.bedsTotal, austin.acceptsWalkIns, austin.hasTwentyFourHourNursing) == (
+        "(512) 555-0101", "a@cedar.example", 24, 60, True, None)
+    assert (houston.phone, houston.acceptsWalkIns, houston.hasTwentyFourHourNursing, houston.visitingHours, houston.bedsTotal) == (
+        "713-555-0102", False, True, "Sat 9-11", None)
+    assert (dallas.phone, dallas.city, dallas.acceptsWalkIns) == ("214-555-0103", "Dallas", None)
+    assert got["5 ash st"].phone == got["6 ash st"].phone == "(512) 555-0199"
+
+
+def test_assembled_enrichments_become_create_input(spark):
+    pages = spark.createDataFrame([("1", "https://c.example/about", TWO_CAMPUSES)], "npi string, url string, body string")
+    npis = spark.createDataFrame([("1",), ("2",)], "npi string")
+    features = spark.createDataFrame([("1", "yoga", "Yoga")], "npi string, slug string, display_name string")
+    payers = spark.createDataFrame([("1", 7, "Blue Plan")], "npi string, term_id bigint, name string")
+    done = E.assemble_enrichment(npis, E.extract_org_info(pages), E.extract_campuses(pages), features, payers)
+    got = {r.npi: r for r in enrichment_to_org(done).collect()}
+    doc = json.loads(got["1"].doc)
+    assert got["1"].reason is None and doc["name"] == "Cedar Hollow" and doc["npi_number"] == "1"
+    assert sorted(c["create"]["phone"] for c in doc["campuses"]) == ["(512) 555-0101", "214-555-0103", "713-555-0102"]
+    assert doc["programFeaturesGlobal"] == [{"slug": "yoga", "displayName": "Yoga"}]
+    assert doc["insurancePayers"][0]["insurancePayer"]["slug"] == "blue-plan"
+    assert got["2"].doc is None and got["2"].reason.startswith("missing_field")
