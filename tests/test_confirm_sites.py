@@ -1,6 +1,8 @@
 """Site confirmation by record linkage, scored against the saved confirmation
 answers it never reads (held-out agreement on the official site's host)."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from caregrid.functions.columns import url_host
@@ -36,3 +38,25 @@ def test_facilities_of_one_group_all_get_its_site(spark):
     found = confirm_sites(prospects, pages).collect()
     assert len(found) == 7
     assert {(r.official_url, r.parent_company_name) for r in found} == {("https://group.example/", "Harbor Health")}
+
+
+def test_facilities_sharing_a_name_are_not_paired_with_all_its_pages(spark):
+    # Made-up facilities of one name, each with a site of its own.
+    n = 400
+    prospects = spark.createDataFrame(
+        [(f"17000{i:05d}", "Harbor House", f"{i} Pier Road", f"(555) 01{i // 100}-{i:04d}") for i in range(n)],
+        "npi_number string, organization_name string, address string, phone string")
+    pages = spark.createDataFrame(
+        [(f"https://site{r.npi_number}.example/", f"<h1>Harbor House</h1><p>{r.address}, {r.phone}</p>") for r in prospects.collect()],
+        "url string, body string")
+    work = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+
+    def used() -> int:
+        return sum(f.stat().st_size for f in work.rglob("*") if f.is_file())
+
+    before = used()
+    found = confirm_sites(prospects, pages)
+    assert used() - before < 5_000_000
+    rows = found.collect()
+    assert {r.npi: r.official_url for r in rows} == {r.npi_number: f"https://site{r.npi_number}.example/" for r in prospects.collect()}
+    assert {len(r.other_important_urls) for r in rows} == {n}
