@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caregrid.functions.columns import clip_columns
 from caregrid.operators import registry as R
 from caregrid.operators.common import with_sequential_ids
+from caregrid.plans import registry_jobs
 from caregrid.sources.tables import REGISTRY_RESPONSES, REGISTRY_ROW_COLUMNS, REGISTRY_ROWS
 
 
@@ -161,3 +162,12 @@ def test_missing_seed_headers_are_named_before_any_row_is_read(spark):
     df = spark.createDataFrame([("1", "A")], "npi_number string, organization_name string")
     with pytest.raises(ValueError, match="facility_name"):
         clean_seed(df)
+
+
+def test_result_sets_are_read_once_however_many_descriptions_there_are(spark, tmp_path):
+    rows = [(f"Clinic {d}", 0, dt.datetime(2024, 1, 1), [{"number": n} for n in ("1", f"2{d}")]) for d in range(5)]
+    spark.createDataFrame(rows, REGISTRY_RESPONSES).write.parquet(f"{tmp_path}/registry_responses.parquet")
+    counted = registry_jobs.union_providers(spark, str(tmp_path))
+    assert counted._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    found = {r.npi_number: (r.n_rows, r.n_descriptions) for r in counted.collect()}
+    assert found == {"1": (5, 5)} | {f"2{d}": (1, 1) for d in range(5)}
