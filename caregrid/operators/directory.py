@@ -240,6 +240,9 @@ def nearest_neighbors(probes: DataFrame, points: DataFrame, k: int = 5, base_deg
       known to cover; otherwise it moves one level coarser (twice the reach,
       still 9 cells), and at the coarsest level the ring doubles. No probe is
       ever paired with all points.
+
+    Every join is a merge join: a broadcast in each round would send the points
+    through Spark's driver again and again.
     """
     pts = points.select(F.col("id").alias("cand_id"), F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
     w = Window.partitionBy("c_lat", "c_lng").orderBy("cand_id")
@@ -277,14 +280,14 @@ def nearest_neighbors(probes: DataFrame, points: DataFrame, k: int = 5, base_deg
                       F.pmod(F.col("pj") + F.col("o.b"), F.col("_n_lng")).alias("cj"), "_n_lat")
               .filter((F.col("ci") >= 0) & (F.col("ci") < F.col("_n_lat")))
               .dropDuplicates(["id", "lvl", "ci", "cj"])
-              .join(counts, ["lvl", "ci", "cj"])
+              .join(counts.hint("merge"), ["lvl", "ci", "cj"])
               .groupBy("id", "lvl").agg(F.sum("_n").alias("_near"))
               .filter(F.col("_near") >= k + 1)
               .groupBy("id").agg(F.max("lvl").alias("lvl")))
     is_point = cands.select(F.col("cand_id").alias("id")).withColumn("_self", F.lit(1))
-    todo = checkpointed(pr.join(around, "id", "left").withColumn("lvl", F.coalesce("lvl", F.lit(0)))
+    todo = checkpointed(pr.join(around.hint("merge"), "id", "left").withColumn("lvl", F.coalesce("lvl", F.lit(0)))
                         .withColumn("m", F.lit(1))
-                        .join(is_point, "id", "left").withColumn("_self", F.coalesce("_self", F.lit(0))))
+                        .join(is_point.hint("merge"), "id", "left").withColumn("_self", F.coalesce("_self", F.lit(0))))
     want = F.least(F.lit(k), F.lit(total) - F.col("_self"))
     done = None
     while todo.limit(1).count() > 0:
@@ -299,7 +302,7 @@ def nearest_neighbors(probes: DataFrame, points: DataFrame, k: int = 5, base_deg
             F.transform(F.sequence(-m, m), lambda x: F.pmod(F.col("pj") + x, F.col("_n_lng"))))
         cells = cur.select("id", "lat", "lng", "lvl", F.explode(di).alias("ci"), dj.alias("_dj")) \
             .select("id", "lat", "lng", "lvl", "ci", F.explode("_dj").alias("cj"))
-        cand = (cells.join(idx, ["lvl", "ci", "cj"]).filter(F.col("cand_id") != F.col("id"))
+        cand = (cells.join(idx.hint("merge"), ["lvl", "ci", "cj"]).filter(F.col("cand_id") != F.col("id"))
                 .withColumn("distance_km", haversine_km(F.col("lat"), F.col("lng"), F.col("c_lat"), F.col("c_lng"))))
         wr = Window.partitionBy("id").orderBy("distance_km", "cand_id")
         top = cand.withColumn("rank", F.row_number().over(wr)).filter(F.col("rank") <= k)
@@ -317,13 +320,13 @@ def nearest_neighbors(probes: DataFrame, points: DataFrame, k: int = 5, base_deg
             2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.cos(F.radians(phi_max)) * F.sin(F.radians(d_deg) / 2))))
         covered = F.least(lat_cov, lng_cov)
         stats = top.groupBy("id").agg(F.count(F.lit(1)).alias("_found"), F.max("distance_km").alias("_kth"))
-        judged = (cur.join(stats, "id", "left")
+        judged = (cur.join(stats.hint("merge"), "id", "left")
                   .withColumn("_found", F.coalesce("_found", F.lit(0)))
                   .withColumn("_final", ((F.col("_found") >= want) & (F.col("_kth") < covered))
                               | ((lat_cov >= 1e8 * math.pi / 180.0 * EARTH_RADIUS_KM) & F.col("_full"))))
         judged = checkpointed(judged)
         finished = judged.filter("_final").select("id")
-        res = checkpointed(top.join(finished, "id", "left_semi")
+        res = checkpointed(top.join(finished.hint("merge"), "id", "left_semi")
                            .select(F.col("id").alias("probe_id"), F.col("rank").cast("int"),
                                    F.col("cand_id").alias("neighbor_id"), "distance_km"))
         done = res if done is None else done.unionByName(res)

@@ -7,6 +7,7 @@ import random
 
 from caregrid.functions.columns import EARTH_RADIUS_KM
 from caregrid.operators import directory as D
+from caregrid.operators.common import checkpointed
 
 
 def km(a, b):
@@ -43,3 +44,16 @@ def test_nearest_matches_brute_force_on_clustered_points(spark):
     for r in D.nearest_neighbors(probes, pts, k=5).collect():
         got.setdefault(r.probe_id, []).append((r.rank, r.neighbor_id, round(r.distance_km, 6)))
     assert {p: sorted(v) for p, v in got.items()} == brute(points, probe_ids, 5)
+
+
+def test_no_round_sends_points_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def kept(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpointed(df)
+
+    monkeypatch.setattr(D, "checkpointed", kept)
+    pts = spark.createDataFrame([(f"p{i}", i * 0.5, i * 1.0) for i in range(40)], "id string, lat double, lng double")
+    assert D.nearest_neighbors(pts, pts, k=2).count() == 80
+    assert plans and not any("Broadcast" in plan for plan in plans)
