@@ -42,7 +42,7 @@ def test_facilities_of_one_group_all_get_its_site(spark):
 
 def test_facilities_sharing_a_name_are_not_paired_with_all_its_pages(spark):
     # Made-up facilities of one name, each with a site of its own.
-    n = 400
+    n = 1000
     prospects = spark.createDataFrame(
         [(f"17000{i:05d}", "Harbor House", f"{i} Pier Road", f"(555) 01{i // 100}-{i:04d}") for i in range(n)],
         "npi_number string, organization_name string, address string, phone string")
