@@ -221,6 +221,16 @@ def _new_id(target: Column, key: Column) -> Column:
     return F.when(target.isin(*ENTITIES, "company"), F.concat(target, F.lit("_"), F.lower(F.hex(number)))).otherwise(number.cast("string"))
 
 
+def provided(made: DataFrame) -> DataFrame:
+    """What documents would create (``document_id, target, key``), each thing once, from its first document on.
+
+    However many documents name a missing term, a reference to it meets one row.
+    """
+    return made.groupBy("target", "key").agg(F.min("document_id").alias("since")).select(
+        "target", F.lit(False).alias("by_id"), "key", _new_id(F.col("target"), F.col("key")).alias("id"), "since",
+        F.lit(None).cast("long").alias("until"))
+
+
 @dataclass
 class Settled:
     """Which documents are accepted, and what the references of these lead to."""
@@ -279,8 +289,7 @@ def settle(docs: DataFrame, items: DataFrame, directory: Directory, unique_slugs
         names = (slugs.unionByName(ok.where("slug is not null").select("target", "id", "slug", F.col("document_id").alias("since")))
                  .select("target", F.lit(False).alias("by_id"), F.col("slug").alias("key"), "id", "since",
                          F.lead("since").over(following).alias("until")))
-        new = made.select("target", F.lit(False).alias("by_id"), "key", _new_id(F.col("target"), F.col("key")).alias("id"),
-                          F.col("document_id").alias("since"), F.lit(None).cast("long").alias("until"))
+        new = provided(made)
         facts = _union([ids, names, new, first.select("target", F.lit(True).alias("by_id"), F.col("id").alias("key"), "id", "since",
                                                       F.lit(None).cast("long").alias("until"))])
         facts = facts.join(wanted, named, "left_semi")

@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 from replay import replayed
 
-from caregrid.operators.documents import apply_documents
+from caregrid.operators.documents import apply_documents, provided
 from caregrid.operators.enrichments import publish_enrichments, type_enrichments
 from caregrid.operators.search import Directory
 from caregrid.plans.directory_jobs import load_directory
@@ -83,6 +83,22 @@ def test_documents_that_build_on_each_other_equal_a_replay(spark, sf001):
         assert again[name].count() == getattr(after, name).count()
 
 
+def test_a_missing_term_that_many_documents_name_is_provided_once(spark, sf001):
+    made = spark.createDataFrame([(i, "amenity", f"new-{i % 2}") for i in range(40, 0, -1)], "document_id long, target string, key string")
+    assert sorted((r.key, r.since, r.until) for r in provided(made).collect()) == [("new-0", 2, None), ("new-1", 1, None)]
+
+    # Made-up documents that all name the same new term; the first one is rejected, so the second creates it.
+    orgs = [{"id": f"many{i}", "name": "Many", "slug": f"many-{i}", "amenities": [{"slug": "shared-term", "displayName": f"Term {i}"}]}
+            for i in range(30)]
+    orgs[0]["parentCompany"] = {"id": "nobody"}
+    docs = spark.createDataFrame([(i, "org", json.dumps(org)) for i, org in enumerate(orgs)], "document_id long, entity string, doc string")
+    result = apply_documents(load_directory(spark, sf001), docs)
+    assert [r.document_id for r in result["rejected"].collect()] == [0]
+    terms = result["terms"].where("slug = 'shared-term'").collect()
+    assert [r.display_name for r in terms] == ["Term 1"]
+    assert result["links"].where(F.col("term_id") == terms[0].term_id).count() == 29
+
+
 def test_untouched_rows_stay(spark, sf001):
     directory = load_directory(spark, sf001)
     docs = spark.createDataFrame([(1, "org", None)], "document_id long, entity string, doc string")
