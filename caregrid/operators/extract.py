@@ -51,22 +51,13 @@ def pages_to_markdown(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- phrase matching
 
-def _word_runs(pieces: Column, words: int, before: int, after: int) -> Column:
-    """Every run of ``words`` neighbouring words of a text, with the characters between them.
-
-    ``pieces`` alternate between separators and words, starting and ending with a separator. Each run also carries the
-    last ``before`` characters ahead of it and the first ``after`` behind it.
-    """
-    def run(i: Column) -> Column:
-        at = i * 2 + 1
-        return F.struct(
-            F.concat(*[F.get(pieces, at + k) for k in range(2 * words - 1)]).alias("core"),
-            F.right(F.get(pieces, at - 1), F.lit(before)).alias("before"),
-            F.left(F.get(pieces, at + 2 * words - 1), F.lit(after)).alias("after"))
-
-    count = F.floor(F.size(pieces) / 2).cast("int")
-    none = F.array().cast("array<struct<core:string,before:string,after:string>>")
-    return F.when(count >= words, F.transform(F.sequence(F.lit(0), count - words), run)).otherwise(none)
+def _word_runs(text: Column, words: int, before: int, after: int) -> Column:
+    """Every run of ``words`` neighbouring words of a text, overlapping ones too, with the ``before`` characters ahead of it
+    and the ``after`` behind it, where these are no letters or digits and none is next to them."""
+    word, gap = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}]"
+    # A lookahead takes up no text, so that the next run may begin inside this one.
+    run = rf"(?<!{word})(?=({gap}{{{before}}}{word}++(?:{gap}++{word}++){{{words - 1}}}{gap}{{{after}}})(?!{word}))"
+    return F.regexp_extract_all(text, F.lit(run), 1)
 
 
 def phrase_matches(pages: DataFrame, lexicon: DataFrame, phrase: str = "phrase") -> DataFrame:
@@ -75,31 +66,20 @@ def phrase_matches(pages: DataFrame, lexicon: DataFrame, phrase: str = "phrase")
     npi and body. Returns npi plus the lexicon's columns, one row per (npi, entry).
 
     A page is cut into runs of as many words as some phrase has, and its distinct runs are joined to the phrases. So a
-    page meets only phrases that it contains, and its body is read once and never copied.
+    page meets only phrases that it contains, and its body is never copied.
     """
-    edges = lexicon.select(
-        *lexicon.columns, F.regexp_extract(F.lower(phrase), r"(?s)^([^\p{L}\p{N}]*)(.*?)([^\p{L}\p{N}]*)$", 1).alias("_pre"),
-        F.regexp_extract(F.lower(phrase), r"(?s)^([^\p{L}\p{N}]*)(.*?)([^\p{L}\p{N}]*)$", 2).alias("core"),
-        F.regexp_extract(F.lower(phrase), r"(?s)^([^\p{L}\p{N}]*)(.*?)([^\p{L}\p{N}]*)$", 3).alias("_post")
-    ).filter(F.col("core") != "")
+    phrases = lexicon.select(*lexicon.columns, F.lower(phrase).alias("_run")).filter(F.col("_run").rlike(_TOKEN))
     # One row per phrase length, however many phrases there are.
-    shapes = edges.groupBy(F.regexp_count("core", F.lit(_TOKEN)).alias("words")).agg(
-        F.max(F.length("_pre")).alias("pre"), F.max(F.length("_post")).alias("post")).collect()
+    shapes = phrases.select(
+        F.regexp_count("_run", F.lit(_TOKEN)).alias("words"),
+        F.length(F.regexp_extract("_run", r"\A[^\p{L}\p{N}]*", 0)).alias("before"),
+        F.length(F.regexp_extract("_run", r"[^\p{L}\p{N}]*+\z", 0)).alias("after")).distinct().collect()
     if not shapes:
         return pages.select("npi").limit(0).join(lexicon, F.lit(True))
-    # A space at both ends lets the first and last words have neighbours.
-    pieces = F.regexp_extract_all(F.concat(F.lit(" "), F.lower("body"), F.lit(" ")),
-                                  F.lit(r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"), 0)
-
-    def runs(p: Column) -> Column:
-        return F.array_distinct(F.concat(*[
-            _word_runs(p, s.words, s.pre + 1 if s.pre else 0, s.post + 1 if s.post else 0) for s in shapes]))
-
-    # Inside transform the pieces are bound once; a plain reference would cut the text again for every run.
-    found = pages.select("npi", F.inline(F.flatten(F.transform(F.array(pieces), runs))))
-    led = (F.col("_pre") == "") | (F.col("before").endswith(F.col("_pre")) & (F.length("before") > F.length("_pre")))
-    closed = (F.col("_post") == "") | (F.col("after").startswith(F.col("_post")) & (F.length("after") > F.length("_post")))
-    return found.join(edges, "core").filter(led & closed).select("npi", *lexicon.columns).distinct()
+    # Texts are told apart by hash, but structs would be compared pair by pair.
+    runs = F.array_distinct(F.concat(*[_word_runs(F.lower("body"), *shape) for shape in shapes]))
+    return (pages.select("npi", F.explode(runs).alias("_run")).join(phrases, "_run")
+            .select("npi", *lexicon.columns).distinct())
 
 
 def extract_program_features(pages: DataFrame, terms: DataFrame) -> DataFrame:

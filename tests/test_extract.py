@@ -3,6 +3,8 @@ leftmost search finds, on random text with long runs of letters."""
 
 import json
 import random
+import re
+import time
 
 import regex
 from pyspark.sql import functions as F
@@ -34,6 +36,26 @@ def test_city_state_zip_matches_the_plain_leftmost_search(spark):
         assert got[i] == (m.groups() if m else ("", "", "")), t
 
 
+def test_phrases_match_as_a_plain_search_does(spark):
+    rnd = random.Random(3)
+    phrases = ["ab", "a b", "A-b", "(a", "b)", "(a b)", " a", "é a", "b a b", "--", "a"]
+    texts = ["".join(rnd.choice("aabbé ()-") for _ in range(rnd.randint(0, 14))) for _ in range(600)]
+    pages = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)] + [("null", None)], "npi string, body string")
+    lexicon = spark.createDataFrame([(x,) for x in [*phrases, None]], "phrase string")
+    got = {(r.npi, r.phrase) for r in E.phrase_matches(pages, lexicon).collect()}
+    assert got == {(str(i), x) for i, t in enumerate(texts) for x in phrases if x != "--"
+                   and re.search(rf"(?<![^\W_]){re.escape(x.lower())}(?![^\W_])", t)}
+
+
+def test_a_long_page_is_not_compared_word_by_word(spark):
+    """Made-up page of 100,000 different words; comparing all pairs of them takes minutes."""
+    page = spark.createDataFrame([("1", " ".join(f"w{i}" for i in range(100_000)))], "npi string, body string")
+    lexicon = spark.createDataFrame([("w99998 w99999",), ("w7 w9",)], "phrase string")
+    begun = time.monotonic()
+    assert [r.phrase for r in E.phrase_matches(page, lexicon).collect()] == ["w99998 w99999"]
+    assert time.monotonic() - begun < 30
+
+
 # Made-up location pages.
 TWO_CAMPUSES = """<h1>Cedar Hollow</h1><p>Call (512) 555-0101.</p><address>1 Oak St<br>Austin, TX 78701</address>
 <p>24 detox beds, 60 beds. Walk-ins welcome. Write to A@cedar.example</p><p>%s</p>
