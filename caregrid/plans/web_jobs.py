@@ -209,11 +209,18 @@ def extract_campuses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _enrichment(spark: SparkSession, root: str, out: RunOutputs) -> DataFrame:
-    out.write("pages", bucket_pages(spark, root))
+    # Saved steps are read again, so that no later step repeats them.
+    fetches = _fetches(spark, root)
+    out.write("latest", _latest(spark, root))
+    latest = out.read("latest")
+    out.write("resolved", W.resolve_sitemaps(passed_sites(spark, root), latest, fetches))
+    resolved = out.read("resolved")
+    buckets = W.bucket_urls(W.bucket_by_first_segment(W.sitemap_urls(resolved), W.segment_rules(spark)))
+    out.write("pages", W.attach_pages(buckets, resolved.select("npi"), latest, fetches).filter("has_page"))
     pages = out.read("pages")
     terms = read_table(spark, root, "vocab_terms")
     return E.assemble_enrichment(
-        _resolved(spark, root).select("npi"),
+        resolved.select("npi"),
         E.extract_org_info(pages.filter(F.col("bucket") == "ORG_INFO")),
         E.extract_campuses(pages.filter(F.col("bucket") == "LOCATIONS_FACILITIES")),
         E.extract_program_features(pages.filter(F.col("bucket") == "PROGRAMS_CARE"), terms),
