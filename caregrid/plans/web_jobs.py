@@ -271,7 +271,8 @@ def enrich_providers(spark: SparkSession, root: str) -> DataFrame:
     out.write("latest", _latest(spark, root))
     latest = out.read("latest")
     saved = W.gate_confirmations(_outputs(spark, root)).filter("passed").select("npi", "official_url")
-    saved = saved.join(prospects.select(F.col("npi_number").alias("npi")), "npi", "left_semi")
+    # Linking asks several times who is left to confirm; the saved answers are typed once for that.
+    saved = checkpointed(saved.join(prospects.select(F.col("npi_number").alias("npi")), "npi", "left_semi"))
     usable_pages = W.with_bodies(latest.filter("ok").select("url", "fetch_id"), fetches).select("url", "body")
     unsaved = prospects.select("npi_number").join(saved.select(F.col("npi").alias("npi_number")), "npi_number",
                                                   "left_anti")

@@ -1,5 +1,8 @@
 """Long provider jobs run each costly step once and read it again afterwards."""
 
+import pytest
+
+from caregrid.operators import confirm
 from caregrid.plans import web_jobs
 
 
@@ -8,3 +11,16 @@ def test_assembly_resolves_sitemaps_once(spark, sf001, monkeypatch):
     monkeypatch.setattr(web_jobs.W, "resolve_sitemaps", lambda *a, **b: calls.append(a) or resolve(*a, **b))
     assert web_jobs.assemble_enrichment(spark, sf001).columns[0] == "npi"
     assert len(calls) == 1
+
+
+def test_linking_does_not_type_saved_confirmations_again(spark, sf001, monkeypatch):
+    class Reached(Exception):
+        pass
+
+    def link(prospects, pages, targets):
+        raise Reached(targets._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(confirm, "confirm_sites", link)
+    with pytest.raises(Reached) as reached:
+        web_jobs.enrich_providers(spark, sf001)
+    assert "payload" not in str(reached.value)
