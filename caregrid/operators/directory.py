@@ -268,7 +268,8 @@ def nearest_neighbors(probes: DataFrame, points: DataFrame, k: int = 5, base_deg
     total = idx.filter(lv == 0).count()
     counts = idx.groupBy("lvl", "ci", "cj").agg(F.count(F.lit(1)).alias("_n"))
 
-    # Starting level of every probe: the finest with k+1 candidates around it.
+    # Starting level of every probe: the finest with k+1 candidates around it. A cell met twice, on a grid of fewer
+    # than three columns, can only make a probe start at a finer level.
     pr = probes.select("id", "lat", "lng")
     around = pr.select("id", "lat", "lng", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("lvl"))
     pi, pj = cell(F.col("lat"), F.col("lng"), lv)
@@ -279,7 +280,6 @@ def nearest_neighbors(probes: DataFrame, points: DataFrame, k: int = 5, base_deg
               .select("id", "lvl", (F.col("pi") + F.col("o.a")).alias("ci"),
                       F.pmod(F.col("pj") + F.col("o.b"), F.col("_n_lng")).alias("cj"), "_n_lat")
               .filter((F.col("ci") >= 0) & (F.col("ci") < F.col("_n_lat")))
-              .dropDuplicates(["id", "lvl", "ci", "cj"])
               .join(counts.hint("merge"), ["lvl", "ci", "cj"])
               .groupBy("id", "lvl").agg(F.sum("_n").alias("_near"))
               .filter(F.col("_near") >= k + 1)
@@ -305,7 +305,9 @@ def nearest_neighbors(probes: DataFrame, points: DataFrame, k: int = 5, base_deg
         cand = (cells.join(idx.hint("merge"), ["lvl", "ci", "cj"]).filter(F.col("cand_id") != F.col("id"))
                 .withColumn("distance_km", haversine_km(F.col("lat"), F.col("lng"), F.col("c_lat"), F.col("c_lng"))))
         wr = Window.partitionBy("id").orderBy("distance_km", "cand_id")
-        top = cand.withColumn("rank", F.row_number().over(wr)).filter(F.col("rank") <= k)
+        # Kept, as both the judgement below and the result read it.
+        top = checkpointed(cand.withColumn("rank", F.row_number().over(wr)).filter(F.col("rank") <= k)
+                           .select("id", "rank", "cand_id", "distance_km"))
         sd = F.col("_s")
         lat_lo = F.greatest(F.col("pi") - m, F.lit(0)) * sd - 90.0
         lat_hi = (F.least(F.col("pi") + m, F.col("_n_lat") - 1) + 1) * sd - 90.0

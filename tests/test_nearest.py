@@ -57,3 +57,20 @@ def test_no_round_sends_points_through_the_driver(spark, monkeypatch):
     pts = spark.createDataFrame([(f"p{i}", i * 0.5, i * 1.0) for i in range(40)], "id string, lat double, lng double")
     assert D.nearest_neighbors(pts, pts, k=2).count() == 80
     assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def test_candidates_are_paired_once_a_round(spark, monkeypatch):
+    plans = []
+
+    def kept(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return checkpointed(df)
+
+    monkeypatch.setattr(D, "checkpointed", kept)
+    # Made-up points: one without an id, one listed twice, and two at one place.
+    pts = spark.createDataFrame([(None, 1.0, 1.0), ("a", 1.0, 1.1), ("a", 1.0, 1.1), ("b", 1.0, 1.3), ("c", 1.0, 1.3), ("d", 2.0, 2.0)],
+                                "id string, lat double, lng double")
+    found = D.nearest_neighbors(pts.where("id in ('b', 'd')"), pts, k=2).collect()
+    assert sorted((r.probe_id, r.rank, r.neighbor_id) for r in found) == [("b", 1, "c"), ("b", 2, "a"), ("d", 1, "b"), ("d", 2, "c")]
+    paired = ["row_number" in plan and "ASIN" in plan for plan in plans]
+    assert any(paired) and not any(pairs and "_final" in plan for pairs, plan in zip(paired, plans))
