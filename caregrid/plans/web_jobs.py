enrichment_funnel: find sites, fetches and sitemaps once

Symptom: enrichment_funnel read its saved confirmations and site fetches several times for one table of counts.
Evidence: attaching pages resolved every sitemap, and counting the providers with a sitemap resolved them all again; confirmed sites were worked out three times and the latest fetches twice.
Fix: save the confirmed sites, latest fetches and resolved sitemaps, and pass them to the steps that need them; these steps still find them themselves when called alone.
Effect: at 1 GB of input CPU 1516 -> 1122 s, shuffle 4.09 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.50 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4021 -> 3102 s, shuffle 24.41 -> 17.48 GB, spill 0.00 -> 0.00 GB, read 24.71 -> 15.00 GB, longest task 29 -> 44 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 911 -> 1090 s, shuffle 4.09 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 2.50 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -91,8 +91,9 @@ def resolve_sitemaps(spark: SparkSession, root: str, stage_root: str | None = No
     return write_stage(spark, target, "sitemap", resolved)
 
 
-def _resolved(spark: SparkSession, root: str) -> DataFrame:
-    return W.resolve_sitemaps(passed_sites(spark, root), _latest(spark, root), _fetches(spark, root))
+def _resolved(spark: SparkSession, root: str, passed: DataFrame | None = None, latest: DataFrame | None = None) -> DataFrame:
+    """Resolved sitemaps, from saved confirmed sites and latest fetches where given."""
+    return W.resolve_sitemaps(passed or passed_sites(spark, root), latest or _latest(spark, root), _fetches(spark, root))
 
 
 def sitemap_urls(spark: SparkSession, root: str) -> DataFrame:
@@ -122,10 +123,13 @@ def bucket_urls(spark: SparkSession, root: str) -> DataFrame:
     return W.bucket_urls(_bucketed(spark, root))
 
 
-def attach_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Bucketed URLs with their fetched content; empty buckets still appear."""
-    latest, fetches = _latest(spark, root), _fetches(spark, root)
-    resolved = W.resolve_sitemaps(passed_sites(spark, root), latest, fetches)
+def attach_pages(spark: SparkSession, root: str, latest: DataFrame | None = None, resolved: DataFrame | None = None) -> DataFrame:
+    """Bucketed URLs with their fetched content; empty buckets still appear.
+
+    A job that has saved the latest fetches and resolved sitemaps passes them, so that they aren't found again.
+    """
+    latest, fetches = latest or _latest(spark, root), _fetches(spark, root)
+    resolved = resolved or W.resolve_sitemaps(passed_sites(spark, root), latest, fetches)
     buckets = W.bucket_urls(W.bucket_by_first_segment(W.sitemap_urls(resolved), W.segment_rules(spark)))
     return W.attach_pages(buckets, resolved.select("npi"), latest, fetches)
 
@@ -161,12 +165,19 @@ def plan_reenrichment(spark: SparkSession, root: str) -> DataFrame:
 
 def enrichment_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Prospects per state that reach each stage from registry to directory."""
+    # Saved steps are read again, so that no later step repeats them.
     out = RunOutputs(spark, "enrichment_funnel")
-    out.write("pages", attach_pages(spark, root).filter("has_page"))
+    out.write("passed", passed_sites(spark, root))
+    passed = out.read("passed")
+    out.write("latest", _latest(spark, root))
+    latest = out.read("latest")
+    out.write("resolved", _resolved(spark, root, passed, latest))
+    resolved = out.read("resolved")
+    out.write("pages", attach_pages(spark, root, latest, resolved).filter("has_page"))
     pages, terms = out.read("pages"), read_table(spark, root, "vocab_terms")
     return W.enrichment_funnel(R.csv_prospects(read_registry_rows(spark, root))["chosen"], {
-        "confirmed": passed_sites(spark, root),
-        "with_sitemap": _resolved(spark, root),
+        "confirmed": passed,
+        "with_sitemap": resolved,
         "with_pages": pages,
         "with_features": E.extract_program_features(pages.filter(F.col("bucket") == "PROGRAMS_CARE"), terms),
         "with_payers": E.extract_payers(pages.filter(F.col("bucket") == "ADMISSIONS_FINANCIAL"), terms),

@@ -13,6 +13,15 @@ def test_assembly_resolves_sitemaps_once(spark, sf001, monkeypatch):
     assert len(calls) == 1
 
 
+def test_funnel_finds_sites_fetches_and_sitemaps_once(spark, sf001, monkeypatch):
+    calls = []
+    for module, name in ((web_jobs.W, "gate_confirmations"), (web_jobs, "_latest"), (web_jobs.W, "resolve_sitemaps")):
+        step = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *a, name=name, step=step, **b: calls.append(name) or step(*a, **b))
+    assert web_jobs.enrichment_funnel(spark, sf001).columns[0] == "state"
+    assert sorted(calls) == ["_latest", "gate_confirmations", "resolve_sitemaps"]
+
+
 def test_linking_does_not_type_saved_confirmations_again(spark, sf001, monkeypatch):
     class Reached(Exception):
         pass
